@@ -61,10 +61,14 @@ def mean_decimal(total: F.Column, n: F.Column, precision: int = 22, scale: int =
 
 def daily_deposits(current: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per day with a deposit: total, number of deposits, unique depositors and mean amount."""
-    deps = deposits(in_day_range(current, "transaction_date", start, end))
+    return deposit_figures(deposits(in_day_range(current, "transaction_date", start, end)))
+
+
+def deposit_figures(deps: DataFrame, bucket: str = "day", name: str = "transaction_date") -> DataFrame:
+    """Per ``bucket`` of deposit rows: total, deposits, distinct players and mean amount."""
     return (
-        _per_day_player(deps)
-        .groupBy("day")
+        _per_day_player(deps, bucket)
+        .groupBy(bucket)
         .agg(
             F.sum("_s").cast("decimal(28,2)").alias("total_deposit_amount"),
             F.sum("_n").alias("number_of_deposits"),
@@ -73,7 +77,7 @@ def daily_deposits(current: DataFrame, start: DateLike, end: DateLike) -> DataFr
             F.sum("_na").alias("_na"),
         )
         .select(
-            F.col("day").alias("transaction_date"),
+            F.col(bucket).alias(name),
             "total_deposit_amount",
             "number_of_deposits",
             "unique_depositors",
