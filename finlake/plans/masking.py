@@ -24,7 +24,12 @@ def mask_pii(spark: SparkSession, root: str, dataset_name: str = PLAYERS) -> Dat
     return masking.mask_tagged(read_table(spark, root, entry.source), entry)
 
 
-def role_view(spark: SparkSession, root: str, principal: str, dataset_name: str = PLAYERS) -> DataFrame:
+ANALYST = "risk-analysts@iam.test"
+
+
+def role_view(
+    spark: SparkSession, root: str, principal: str = ANALYST, dataset_name: str = PLAYERS
+) -> DataFrame:
     """The dataset in clear or masked form for ``principal``; raises for a principal without a role."""
     entry = masking.catalog_entry(catalog(spark, root), dataset_name)
     return masking.view_for(read_table(spark, root, entry.source), entry, principal)
