@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from finlake.functions.amounts import MONEY_TYPE, parse_amount
 from finlake.functions.dates import DateLike, as_date, month_of
 
-ZERO = F.lit(0).cast(MONEY_TYPE)
+
+
+def zero() -> F.Column:
+    """A DECIMAL(38,8) zero."""
+    return F.lit(0).cast(MONEY_TYPE)
 
 
 def money_diff(a: F.Column, b: F.Column) -> F.Column:
@@ -77,7 +81,7 @@ def installment_status(
     )
     out = (
         inst.join(paid, "installmentId", "left")
-        .withColumn("amountPaid", F.coalesce("amountPaid", ZERO))
+        .withColumn("amountPaid", F.coalesce("amountPaid", zero()))
         .withColumn("status", status)
     )
     cols = ["originationId", "installmentId", "dueDate", "amountDue", "amountPaid", "status"]
@@ -93,11 +97,11 @@ def outstanding_balance(status_rows: DataFrame, as_of: DateLike) -> DataFrame:
     due = F.col("amountDue")
     agg = status_rows.groupBy("originationId").agg(
         F.first("clientId").alias("clientId"),
-        F.coalesce(F.sum(due).cast(MONEY_TYPE), ZERO).alias("scheduled"),
-        F.coalesce(F.sum(F.when(F.col("dueDate") <= F.lit(d), due)).cast(MONEY_TYPE), ZERO).alias(
+        F.coalesce(F.sum(due).cast(MONEY_TYPE), zero()).alias("scheduled"),
+        F.coalesce(F.sum(F.when(F.col("dueDate") <= F.lit(d), due)).cast(MONEY_TYPE), zero()).alias(
             "dueToDate"
         ),
-        F.coalesce(F.sum("amountPaid").cast(MONEY_TYPE), ZERO).alias("paidToDate"),
+        F.coalesce(F.sum("amountPaid").cast(MONEY_TYPE), zero()).alias("paidToDate"),
     )
     return agg.withColumn("balance", money_diff(F.col("scheduled"), F.col("paidToDate")))
 
@@ -126,7 +130,7 @@ def delinquency_buckets(status_rows: DataFrame, as_of: DateLike) -> DataFrame:
         per_loan.groupBy(bucket.alias("bucket"))
         .agg(
             F.count(F.lit(1)).alias("loans"),
-            F.coalesce(F.sum("_unpaid").cast(MONEY_TYPE), ZERO).alias("unpaid"),
+            F.coalesce(F.sum("_unpaid").cast(MONEY_TYPE), zero()).alias("unpaid"),
         )
     )
 
@@ -181,8 +185,8 @@ def monthly_collections(current_loans: DataFrame, payments_latest: DataFrame) ->
     )
     return expected.join(collected, "month", "full").select(
         "month",
-        F.coalesce(F.col("expected").cast(MONEY_TYPE), ZERO).alias("expected"),
-        F.coalesce(F.col("collected").cast(MONEY_TYPE), ZERO).alias("collected"),
+        F.coalesce(F.col("expected").cast(MONEY_TYPE), zero()).alias("expected"),
+        F.coalesce(F.col("collected").cast(MONEY_TYPE), zero()).alias("collected"),
     )
 
 
