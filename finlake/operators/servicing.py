@@ -14,7 +14,6 @@ from finlake.functions.amounts import MONEY_TYPE, parse_amount
 from finlake.functions.dates import DateLike, as_date, month_of
 
 
-
 def zero() -> F.Column:
     """A DECIMAL(38,8) zero."""
     return F.lit(0).cast(MONEY_TYPE)

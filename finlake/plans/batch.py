@@ -51,8 +51,7 @@ def write_counted(
 
 def ensure_audit_table(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     """Create the empty five-column audit table at ``path`` unless a table is already there."""
-    if not path_exists(spark, path, fmt):
-        spark.createDataFrame([], AUDIT).write.format(fmt).mode("ignore").save(path)
+    spark.createDataFrame([], AUDIT).write.format(fmt).mode("ignore").save(path)
 
 
 def append_audit(spark: SparkSession, path: str, rows: Sequence[tuple], fmt: str = "parquet") -> None:
@@ -97,16 +96,14 @@ def load_originations(
 ) -> DataFrame:
     """Load loan records into ``fact_installments`` and ``fact_originations`` and audit both writes.
 
-    The loan totals are computed from the installment rows just written (a columnar read of
-    four columns, restricted to this batch) instead of parsing the landed records again.
+    The loan totals are computed again from the landed records rather than read back from
+    the installment table: the scan prunes to the keys and amounts, and it avoids listing
+    one folder per due date.
     Returns one row per table written: tableName, batchId, ingestionTimestamp, noOfRecords.
     """
     flat = loans.flatten_installments(records)
     inst = write_fact(flat, out_root, FACT_INSTALLMENTS, "dueDate", mode, clock, fmt)
-    written = read_path(
-        spark, f"{out_root}/{FACT_INSTALLMENTS}", fmt, schema=loans.stamp_lineage(flat).schema
-    ).where(F.col("batchId") == inst[1])
-    totals = loans.origination_totals(written.select(*flat.columns))
+    totals = loans.origination_totals(flat)
     orig = write_fact(totals, out_root, FACT_ORIGINATIONS, "registerDate", mode, clock, fmt)
     append_audit(
         spark,
@@ -218,7 +215,7 @@ def incremental_load(
     """
     state_path = f"{out_root}/{LOAD_STATE}"
     mark = None
-    if path_exists(spark, state_path, fmt):
+    if path_exists(spark, state_path):
         mark = read_path(spark, state_path, fmt).agg(F.max(F.unix_micros("runEnd"))).first()[0]
     cut_micros = int(round(cut.timestamp() * 1_000_000))
     if mark is not None and cut_micros <= mark:

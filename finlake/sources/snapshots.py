@@ -23,7 +23,7 @@ class SnapshotTable:
         self.log_path = f"{self.path}/_log"
 
     def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path, self.fmt):
+        if not path_exists(self.spark, self.log_path):
             return None
         return self.spark.read.format(self.fmt).load(self.log_path)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -34,13 +33,15 @@ def read_path(
     return reader.load(path)
 
 
-def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table is stored at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a committed batch write is stored at ``path`` (its ``_SUCCESS`` marker exists).
+
+    Asks the path's Hadoop file system directly, so it works for any storage Spark can write
+    to and needs no failed read to find out.
+    """
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
 
 
 def read_json_records(
