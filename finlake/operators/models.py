@@ -26,12 +26,14 @@ FEATURES = [
     "installment_number",
     "installments_in_loan",
     "due_month",
-    "due_weekday",
     "days_since_register",
-    "prior_known",
-    "prior_late",
-    "prior_late_rate",
-    "prior_mean_days_late",
+    "loan_known",
+    "loan_late_rate",
+    "loan_mean_days_late",
+    "client_known",
+    "client_late_rate",
+    "client_mean_days_late",
+    "client_loans",
 ]
 
 
@@ -42,10 +44,11 @@ def installment_labels(current_loans: DataFrame, payments_latest: DataFrame) ->
     due date plus ``GRACE_DAYS``. ``days_late`` is the delay of its first payment.
     """
     inst = (
-        current_loans.select("originationId", "registerDate", F.explode("installments").alias("_i"))
+        current_loans.select("originationId", "clientId", "registerDate", F.explode("installments").alias("_i"))
         .where(F.col("_i").isNotNull() & F.col("_i.installmentId").isNotNull() & F.col("_i.dueDate").isNotNull())
         .select(
             "originationId",
+            "clientId",
             "registerDate",
             F.col("_i.installmentId").alias("installmentId"),
             F.col("_i.dueDate").alias("dueDate"),
@@ -65,37 +68,74 @@ def installment_labels(current_loans: DataFrame, payments_latest: DataFrame) ->
     )
 
 
-def late_payment_features(labelled: DataFrame, known_until: DateLike) -> DataFrame:
-    """Add model features to labelled installments, using payment facts known by then.
+def yearly_history(labelled: DataFrame, entity: str, prefix: str, last_year: int) -> DataFrame:
+    """Payment history of each ``entity`` as known on January 1 of every year up to ``last_year``.
 
-    History features of an installment count the same loan's installments whose outcome was
-    settled at least a grace period before both its own due date and ``known_until``. Window
-    frames per loan hold one loan's installments, never a whole borrower's.
+    An installment's outcome is known once its grace period is over. Every (entity, year)
+    row counts installments settled before that year began, their late share and the mean
+    delay of those paid in time. Rows are per entity and year, so a borrower with many loans
+    adds rows per year, not one large group.
+    """
+    settled = F.year(F.date_add("dueDate", GRACE_DAYS + 1))
+    on_time_delay = F.when(F.col("late") == 0, F.col("days_late"))
+    per_year = labelled.where(F.col(entity).isNotNull()).groupBy(entity, settled.alias("_settled")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("late").alias("_late"),
+        F.count(on_time_delay).alias("_paid"),
+        F.sum(on_time_delay).alias("_delay"),
+    )
+    spread = per_year.where(F.col("_settled") < last_year).select(
+        "*", F.explode(F.sequence(F.col("_settled") + 1, F.lit(last_year))).alias("year")
+    )
+    known = spread.groupBy(entity, "year").agg(
+        F.sum("_n").alias("_n"), F.sum("_late").alias("_late"),
+        F.sum("_paid").alias("_paid"), F.sum("_delay").alias("_delay"),
+    )
+    return known.select(
+        entity,
+        "year",
+        F.col("_n").cast("double").alias(f"{prefix}_known"),
+        (F.col("_late") / F.col("_n")).alias(f"{prefix}_late_rate"),
+        F.when(F.col("_paid") > 0, F.col("_delay") / F.col("_paid")).alias(f"{prefix}_mean_days_late"),
+    )
+
+
+def late_payment_features(labelled: DataFrame, last_year: int) -> DataFrame:
+    """Add model features to labelled installments.
+
+    History features use only outcomes known on January 1 of the installment's due year, so
+    installments scored for a year see what training rows saw for theirs: the loan's and the
+    borrower's earlier installments, settled before the year began. ``labelled`` needs
+    ``clientId``. Missing histories become -1.
     """
-    cutoff = F.date_sub(F.lit(as_date(known_until)), GRACE_DAYS)
-    settled = F.col("dueDate") <= cutoff
-    day = F.unix_date("dueDate")
     per_loan = Window.partitionBy("originationId")
-    earlier = per_loan.orderBy(day).rangeBetween(Window.unboundedPreceding, -(GRACE_DAYS + 1))
     numbered = per_loan.orderBy("dueDate", "installmentId")
-    known_late = F.when(settled, F.col("late"))
-    known_delay = F.when(settled & (F.col("late") == 0), F.col("days_late").cast("double"))
-    out = labelled.select(
-        "*",
-        F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
-        F.row_number().over(numbered).cast("double").alias("installment_number"),
-        F.count(F.lit(1)).over(per_loan).cast("double").alias("installments_in_loan"),
-        F.month("dueDate").cast("double").alias("due_month"),
-        F.dayofweek("dueDate").cast("double").alias("due_weekday"),
-        F.datediff("dueDate", "registerDate").cast("double").alias("days_since_register"),
-        F.count(known_late).over(earlier).cast("double").alias("prior_known"),
-        F.coalesce(F.sum(known_late).over(earlier), F.lit(0)).cast("double").alias("prior_late"),
-        F.coalesce(F.avg(known_delay).over(earlier), F.lit(0.0)).alias("prior_mean_days_late"),
+    year = F.year("dueDate").alias("year")
+    loans_per_client = (
+        labelled.select("clientId", "originationId", F.year("registerDate").alias("_ry"))
+        .where(F.col("clientId").isNotNull())
+        .distinct()
+        .groupBy("clientId", "_ry")
+        .agg(F.count(F.lit(1)).alias("_loans"))
+        .select("clientId", "_loans", F.explode(F.sequence(F.col("_ry") + 1, F.lit(last_year))).alias("year"))
+        .groupBy("clientId", "year")
+        .agg(F.sum("_loans").cast("double").alias("client_loans"))
+    )
+    out = (
+        labelled.select(
+            "*",
+            year,
+            F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
+            F.row_number().over(numbered).cast("double").alias("installment_number"),
+            F.count(F.lit(1)).over(per_loan).cast("double").alias("installments_in_loan"),
+            F.month("dueDate").cast("double").alias("due_month"),
+            F.datediff("dueDate", "registerDate").cast("double").alias("days_since_register"),
+        )
+        .join(yearly_history(labelled, "originationId", "loan", last_year), ["originationId", "year"], "left")
+        .join(yearly_history(labelled, "clientId", "client", last_year), ["clientId", "year"], "left")
+        .join(loans_per_client, ["clientId", "year"], "left")
     )
-    return out.withColumn(
-        "prior_late_rate",
-        F.when(F.col("prior_known") > 0, F.col("prior_late") / F.col("prior_known")).otherwise(F.lit(-1.0)),
-    ).fillna(0.0, subset=["log_amount", "days_since_register"])
+    return out.fillna(-1.0, subset=FEATURES)
 
 
 def train_late_payment_model(train: DataFrame, seed: int = 7) -> PipelineModel:
@@ -106,11 +146,15 @@ def train_late_payment_model(train: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def score_late_payments(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Probability that each installment is not paid within the grace period."""
-    return model.transform(rows).select(
-        "originationId",
-        "installmentId",
-        vector_to_array("probability")[1].alias("probability"),
+    """Probability that each installment is not paid within the grace period.
+
+    One row per (loan, installment); elements repeating that pair get their mean score.
+    """
+    return (
+        model.transform(rows)
+        .select("originationId", "installmentId", vector_to_array("probability")[1].alias("p"))
+        .groupBy("originationId", "installmentId")
+        .agg(F.avg("p").alias("probability"))
     )
 
 

@@ -13,7 +13,6 @@ from finlake.sources.tables import read_table
 
 TRAIN_START, TRAIN_END = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
 SCORE_START, SCORE_END = dt.date(2024, 1, 1), dt.date(2024, 10, 31)
-KNOWN_UNTIL = dt.date(2023, 12, 31)
 
 
 def duplicate_player_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +34,8 @@ def payment_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01,
 def late_payment_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Train on installments due in 2023, score those due 2024-01-01 .. 2024-10-31.
 
-    Features use loan and installment fields and payment facts known by 2023-12-31. The fitted
+    Features use loan and installment fields and outcomes known on January 1 of the due year,
+    so the 2024 scores use payments up to 2023-12-31 only. The fitted
     model and the scores are written under ``out_root`` (a fresh work folder by default);
     the scores are returned as read back.
     """
@@ -43,7 +43,7 @@ def late_payment_model(spark: SparkSession, root: str, out_root: str | None = No
     loans = upserts.current_originations(read_table(spark, root, "originations"))
     pays = upserts.latest_payments(read_table(spark, root, "loan_payments"))
     labelled = models.installment_labels(loans, pays)
-    features = models.late_payment_features(labelled, KNOWN_UNTIL).checkpoint()
+    features = models.late_payment_features(labelled, SCORE_END.year).checkpoint()
     model = models.train_late_payment_model(models.training_window(features, TRAIN_START, TRAIN_END))
     model.write().overwrite().save(f"{out}/model")
     scores = models.score_late_payments(model, models.training_window(features, SCORE_START, SCORE_END))
