@@ -1,10 +1,15 @@
 """Deposit reports over current player transactions.
 
-Reports start from current transactions (one row per transaction id, see
-``upserts.current_transactions``). Distinct-player counts are computed by first reducing to one
-row per (day, player) with partial aggregation, so a player who makes a large share of all
-deposits never concentrates raw rows in one task. Windows run only over per-day or per-month
-summary rows, whose number is bounded by the calendar, not by the data.
+Reports take deposit rows: the current version of each transaction (latest load wins) whose
+type is 'deposit'. ``current_deposits`` derives them from raw loads in one hash aggregation
+over fixed-width columns: the type text becomes a small code before the shuffle, and each
+column takes its value from the latest load with ``max_by``, so partial aggregation combines
+repeats inside each task. ``deposits`` derives them from an already current table.
+
+Distinct-player counts first reduce to one row per (day, player) with partial aggregation, so
+a player who makes a large share of all deposits never concentrates raw rows in one task.
+Windows run only over per-day or per-month summary rows, whose number is bounded by the
+calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -27,8 +32,43 @@ def of_type(current: DataFrame, *types: str) -> DataFrame:
 
 
 def deposits(current: DataFrame) -> DataFrame:
-    """Deposits among current transactions, with their calendar ``day``."""
-    return of_type(current, "deposit").withColumn("day", day_of("transaction_date"))
+    """Deposit rows of a current-transactions table, with their calendar ``day``."""
+    return of_type(current, "deposit").select(
+        "transaction_id", "player_id", "transaction_date", AMOUNT, day_of("transaction_date").alias("day")
+    )
+
+
+def current_of_types(transactions: DataFrame, *types: str) -> DataFrame:
+    """Current version of each transaction whose latest type is one of ``types``.
+
+    Returns transaction_id, player_id, transaction_date, the amount and ``kind`` (the matched
+    type). Only fixed-width values cross the shuffle, so the aggregation stays hash-based.
+    """
+    label = normalized_label("transaction_type")
+    code = F.lit(None).cast("int")
+    for i, t in reversed(list(enumerate(types))):
+        code = F.when(label == t, F.lit(i)).otherwise(code)
+    latest = transactions.groupBy("transaction_id").agg(
+        F.max_by("player_id", "loaded_at").alias("player_id"),
+        F.max_by("transaction_date", "loaded_at").alias("transaction_date"),
+        F.max_by(AMOUNT, "loaded_at").alias(AMOUNT),
+        F.max_by(code, "loaded_at").alias("_kind"),
+    )
+    names = F.array(*[F.lit(t) for t in types])
+    return latest.where(F.col("_kind").isNotNull()).select(
+        "transaction_id",
+        "player_id",
+        "transaction_date",
+        AMOUNT,
+        F.element_at(names, F.col("_kind") + 1).alias("kind"),
+    )
+
+
+def current_deposits(transactions: DataFrame) -> DataFrame:
+    """Deposit rows, with ``day``, of the current version of every transaction in raw loads."""
+    return current_of_types(transactions, "deposit").select(
+        "transaction_id", "player_id", "transaction_date", AMOUNT, day_of("transaction_date").alias("day")
+    )
 
 
 def in_day_range(df: DataFrame, column: str, start: DateLike, end: DateLike) -> DataFrame:
@@ -59,9 +99,9 @@ def mean_decimal(total: F.Column, n: F.Column, precision: int = 22, scale: int =
     return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast(f"decimal({precision},{scale})"))
 
 
-def daily_deposits(current: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def daily_deposits(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per day with a deposit: total, number of deposits, unique depositors and mean amount."""
-    return deposit_figures(deposits(in_day_range(current, "transaction_date", start, end)))
+    return deposit_figures(in_day_range(deps, "transaction_date", start, end))
 
 
 def deposit_figures(deps: DataFrame, bucket: str = "day", name: str = "transaction_date") -> DataFrame:
@@ -86,10 +126,10 @@ def deposit_figures(deps: DataFrame, bucket: str = "day", name: str = "transacti
     )
 
 
-def daily_deposits_filled(current: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def daily_deposits_filled(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Daily figures for every calendar day of the range; zero on days without deposits."""
-    daily = daily_deposits(current, start, end)
-    spine = date_spine(current.sparkSession, start, end, "transaction_date")
+    daily = daily_deposits(deps, start, end)
+    spine = date_spine(deps.sparkSession, start, end, "transaction_date")
     return (
         F.broadcast(spine)
         .join(daily, "transaction_date", "left")
@@ -106,13 +146,12 @@ def daily_deposits_filled(current: DataFrame, start: DateLike, end: DateLike) ->
     )
 
 
-def rolling_deposits(current: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def rolling_deposits(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per active day: deposits accumulated since ``start`` and distinct depositors seen so far.
 
     A distinct running count is the running sum of first-seen players per day.
     """
-    deps = deposits(in_day_range(current, "transaction_date", start, end))
-    per_day_player = _per_day_player(deps)
+    per_day_player = _per_day_player(in_day_range(deps, "transaction_date", start, end))
     daily = per_day_player.groupBy("day").agg(F.sum("_s").alias("_s"))
     first_seen = (
         per_day_player.where(F.col("player_id").isNotNull())
@@ -132,7 +171,7 @@ def rolling_deposits(current: DataFrame, start: DateLike, end: DateLike) -> Data
     )
 
 
-def month_to_date(current: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def month_to_date(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per calendar day of the range: deposits and distinct depositors since the first of its month.
 
     Quiet days carry the month's figures forward and figures restart each month. Deposits
@@ -142,8 +181,7 @@ def month_to_date(current: DataFrame, start: DateLike, end: DateLike) -> DataFra
     """
     s, e = as_date(start), as_date(end)
     month_start = s.replace(day=1)
-    deps = deposits(in_day_range(current, "transaction_date", month_start, e))
-    per_day_player = _per_day_player(deps)
+    per_day_player = _per_day_player(in_day_range(deps, "transaction_date", month_start, e))
     daily = per_day_player.groupBy("day").agg(
         F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
     )
@@ -155,7 +193,7 @@ def month_to_date(current: DataFrame, start: DateLike, end: DateLike) -> DataFra
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("_new"))
     )
-    spine = F.broadcast(date_spine(current.sparkSession, month_start, e, "day"))
+    spine = F.broadcast(date_spine(deps.sparkSession, month_start, e, "day"))
     running = (
         Window.partitionBy(F.trunc("day", "month"))
         .orderBy("day")
@@ -179,11 +217,10 @@ def month_to_date(current: DataFrame, start: DateLike, end: DateLike) -> DataFra
     )
 
 
-def new_depositors_daily(current: DataFrame) -> DataFrame:
+def new_depositors_daily(deps: DataFrame) -> DataFrame:
     """Per day: players whose first ever deposit falls on it, and the running total of such players."""
     first = (
-        deposits(current)
-        .where(F.col("player_id").isNotNull())
+        deps.where(F.col("player_id").isNotNull())
         .groupBy("player_id")
         .agg(F.min("day").alias("transaction_date"))
         .groupBy("transaction_date")
@@ -195,17 +232,19 @@ def new_depositors_daily(current: DataFrame) -> DataFrame:
     return first.withColumn("cumulative_depositors", F.sum("new_depositors").over(running))
 
 
-def net_cash_flow_daily(current: DataFrame) -> DataFrame:
-    """Per day with a deposit or withdrawal: deposits, withdrawals and the net inflow."""
-    label = normalized_label("transaction_type")
+def net_cash_flow_daily(flows: DataFrame) -> DataFrame:
+    """Per day with a deposit or withdrawal: deposits, withdrawals and the net inflow.
+
+    ``flows`` are current transactions with ``kind`` 'deposit' or 'withdrawal'
+    (``current_of_types(transactions, "deposit", "withdrawal")``).
+    """
     zero = F.lit(0).cast("decimal(28,2)")
     daily = (
-        of_type(current, "deposit", "withdrawal")
-        .withColumn("transaction_date", day_of("transaction_date"))
+        flows.withColumn("transaction_date", day_of("transaction_date"))
         .groupBy("transaction_date")
         .agg(
-            F.sum(F.when(label == "deposit", F.col(AMOUNT))).alias("_d"),
-            F.sum(F.when(label == "withdrawal", F.col(AMOUNT))).alias("_w"),
+            F.sum(F.when(F.col("kind") == "deposit", F.col(AMOUNT))).alias("_d"),
+            F.sum(F.when(F.col("kind") == "withdrawal", F.col(AMOUNT))).alias("_w"),
         )
     )
     d = F.coalesce(F.col("_d").cast("decimal(28,2)"), zero)
@@ -218,11 +257,10 @@ def net_cash_flow_daily(current: DataFrame) -> DataFrame:
     )
 
 
-def monthly_player_deposits(current: DataFrame) -> DataFrame:
+def monthly_player_deposits(deps: DataFrame) -> DataFrame:
     """One row per (month, non-NULL player): deposit total and deposit rows."""
     return (
-        deposits(current)
-        .where(F.col("player_id").isNotNull())
+        deps.where(F.col("player_id").isNotNull())
         .withColumn("month", month_of("transaction_date"))
         .groupBy("month", "player_id")
         .agg(
@@ -232,7 +270,7 @@ def monthly_player_deposits(current: DataFrame) -> DataFrame:
     )
 
 
-def top_depositors_monthly(current: DataFrame, k: int = 10) -> DataFrame:
+def top_depositors_monthly(deps: DataFrame, k: int = 10) -> DataFrame:
     """Each month's ``k`` players with the largest deposit totals.
 
     Ranked by total descending (NULLs last), then player id. The rank filter lets Spark keep
@@ -242,22 +280,21 @@ def top_depositors_monthly(current: DataFrame, k: int = 10) -> DataFrame:
         F.col("total").desc_nulls_last(), F.col("player_id").asc()
     )
     return (
-        monthly_player_deposits(current)
+        monthly_player_deposits(deps)
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("month", F.col("rank").cast("int").alias("rank"), "player_id", "total", "deposits")
     )
 
 
-def retention_cohorts(current: DataFrame) -> DataFrame:
+def retention_cohorts(deps: DataFrame) -> DataFrame:
     """Depositor cohorts by first deposit month and how many of them deposit in later months.
 
     One row per cohort and activity month from the cohort month through the last month with a
     deposit, zero-filled. Cohort-month pairs are few, so the spine is small.
     """
     active = (
-        deposits(current)
-        .where(F.col("player_id").isNotNull())
+        deps.where(F.col("player_id").isNotNull())
         .select("player_id", month_of("transaction_date").alias("activity_month"))
         .distinct()
     )
@@ -292,24 +329,22 @@ def retention_cohorts(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_depositors(current: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_depositors(deps: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct depositors per day (HyperLogLog++), for ranges where exact counts cost too much."""
     return (
-        deposits(current)
-        .groupBy(F.col("day").alias("transaction_date"))
+        deps.groupBy(F.col("day").alias("transaction_date"))
         .agg(F.approx_count_distinct("player_id", relative_sd).alias("approx_depositors"))
     )
 
 
-def deposit_amount_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
+def deposit_amount_quantiles(deps: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deposit amounts per month.
 
     Each returned value is one of the month's amounts; its rank error is at most n/accuracy.
     """
     q = F.percentile_approx(AMOUNT, [0.5, 0.9, 0.99], accuracy)
     return (
-        deposits(current)
-        .where(F.col(AMOUNT).isNotNull())
+        deps.where(F.col(AMOUNT).isNotNull())
         .groupBy(month_of("transaction_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select(
@@ -322,13 +357,13 @@ def deposit_amount_quantiles(current: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def deposit_anomalies(current: DataFrame, min_deposits: int = 5, sigmas: float = 3.0) -> DataFrame:
+def deposit_anomalies(deps: DataFrame, min_deposits: int = 5, sigmas: float = 3.0) -> DataFrame:
     """Deposits above their player's mean plus ``sigmas`` population standard deviations.
 
     Per-player statistics are a partial aggregate joined back to the deposits; adaptive
     execution splits the join partition of a player with a large share of deposits.
     """
-    deps = deposits(current).where(F.col("player_id").isNotNull() & F.col(AMOUNT).isNotNull())
+    deps = deps.where(F.col("player_id").isNotNull() & F.col(AMOUNT).isNotNull())
     amount = F.col(AMOUNT).cast("double")
     stats = (
         deps.groupBy("player_id")
@@ -352,13 +387,13 @@ def deposit_anomalies(current: DataFrame, min_deposits: int = 5, sigmas: float =
     )
 
 
-def masked_depositor_report(current: DataFrame, players_current: DataFrame) -> DataFrame:
+def masked_depositor_report(deps: DataFrame, players_current: DataFrame) -> DataFrame:
     """Monthly deposits per player, the player shown only as a SHA-256 digest, with current country."""
     countries = players_current.select(
         F.col("playerId").alias("player_id"), "country"
     )
     return (
-        monthly_player_deposits(current)
+        monthly_player_deposits(deps)
         .join(countries, "player_id", "left")
         .select(
             "month",

@@ -1,7 +1,9 @@
 """Latest-version-wins merges keyed by an id.
 
 Each merge is one aggregation keyed by the id: the partial aggregate keeps one candidate per
-key and task before the shuffle, so repeated ids never travel more than once per task.
+key and task before the shuffle, so repeated ids never travel more than once per task. That
+map-side combine is also what keeps a hot id safe: a window ordered per id would send every
+version of that id to one task, while the aggregate sends at most one row per task.
 """
 
 from __future__ import annotations

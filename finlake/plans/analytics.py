@@ -53,9 +53,7 @@ def late_payment_model(spark: SparkSession, root: str, out_root: str | None = No
 
 def deposit_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     """Daily deposit totals forecast for ``horizon_days`` after the last day with transactions."""
-    current = upserts.current_transactions(read_table(spark, root, "player_transactions"))
-    first, last = current.agg(
-        F.min(F.to_date("transaction_date")), F.max(F.to_date("transaction_date"))
-    ).first()
-    daily = deposits.daily_deposits_filled(current, first, last)
+    raw = read_table(spark, root, "player_transactions")
+    first, last = raw.agg(F.min(F.to_date("transaction_date")), F.max(F.to_date("transaction_date"))).first()
+    daily = deposits.daily_deposits_filled(deposits.current_deposits(raw), first, last)
     return models.deposit_forecast(daily, horizon_days)

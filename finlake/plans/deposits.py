@@ -1,7 +1,8 @@
 """Deposit reports over player transactions stored under a root folder.
 
 Every report starts from current transactions: one row per transaction id, the latest load
-winning, so repeated and corrected loads count once.
+winning, so repeated and corrected loads count once. Reports need only deposit rows, which
+``deposits.current_deposits`` derives with a hash aggregation over fixed-width columns.
 """
 
 from __future__ import annotations
@@ -34,59 +35,65 @@ def transactions_in_range(
     return deposits.in_day_range(transactions(spark, root), "transaction_date", start, end)
 
 
+def current_deposits(spark: SparkSession, root: str) -> DataFrame:
+    """Deposit rows of the current version of every transaction."""
+    return deposits.current_deposits(transactions(spark, root))
+
+
 def daily_deposits(
     spark: SparkSession, root: str, start: DateLike = APRIL_START, end: DateLike = APRIL_END
 ) -> DataFrame:
-    return deposits.daily_deposits(transactions_upsert(spark, root), start, end)
+    return deposits.daily_deposits(current_deposits(spark, root), start, end)
 
 
 def rolling_deposits(
     spark: SparkSession, root: str, start: DateLike = APRIL_START, end: DateLike = APRIL_END
 ) -> DataFrame:
-    return deposits.rolling_deposits(transactions_upsert(spark, root), start, end)
+    return deposits.rolling_deposits(current_deposits(spark, root), start, end)
 
 
 def month_to_date_deposits(
     spark: SparkSession, root: str, start: DateLike = APRIL_START, end: DateLike = APRIL_END
 ) -> DataFrame:
-    return deposits.month_to_date(transactions_upsert(spark, root), start, end)
+    return deposits.month_to_date(current_deposits(spark, root), start, end)
 
 
 def daily_deposits_filled(
     spark: SparkSession, root: str, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:
-    return deposits.daily_deposits_filled(transactions_upsert(spark, root), start, end)
+    return deposits.daily_deposits_filled(current_deposits(spark, root), start, end)
 
 
 def new_depositors_daily(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.new_depositors_daily(transactions_upsert(spark, root))
+    return deposits.new_depositors_daily(current_deposits(spark, root))
 
 
 def net_cash_flow_daily(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.net_cash_flow_daily(transactions_upsert(spark, root))
+    flows = deposits.current_of_types(transactions(spark, root), "deposit", "withdrawal")
+    return deposits.net_cash_flow_daily(flows)
 
 
 def top_depositors_monthly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return deposits.top_depositors_monthly(transactions_upsert(spark, root), k)
+    return deposits.top_depositors_monthly(current_deposits(spark, root), k)
 
 
 def deposit_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.retention_cohorts(transactions_upsert(spark, root))
+    return deposits.retention_cohorts(current_deposits(spark, root))
 
 
 def approx_daily_depositors(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.approx_daily_depositors(transactions_upsert(spark, root))
+    return deposits.approx_daily_depositors(current_deposits(spark, root))
 
 
 def deposit_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.deposit_amount_quantiles(transactions_upsert(spark, root))
+    return deposits.deposit_amount_quantiles(current_deposits(spark, root))
 
 
 def deposit_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return deposits.deposit_anomalies(transactions_upsert(spark, root))
+    return deposits.deposit_anomalies(current_deposits(spark, root))
 
 
 def masked_depositor_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly deposits per pseudonymised player with the player's current country."""
     players = upserts.current_players(read_table(spark, root, "players"))
-    return deposits.masked_depositor_report(transactions_upsert(spark, root), players)
+    return deposits.masked_depositor_report(current_deposits(spark, root), players)

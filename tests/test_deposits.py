@@ -9,7 +9,7 @@ from tests.inputs import transactions
 
 
 def current(spark):
-    return upserts.current_transactions(transactions(spark))
+    return deposits.current_deposits(transactions(spark))
 
 
 def rows(df, *cols):
@@ -17,12 +17,19 @@ def rows(df, *cols):
 
 
 def test_upsert_counts_versions_and_applies_corrections(spark):
-    cur = {r.transaction_id: (r.transaction_amount_EUR, r.versions) for r in current(spark).collect()}
+    cur = {r.transaction_id: (r.transaction_amount_EUR, r.versions)
+           for r in upserts.current_transactions(transactions(spark)).collect()}
     assert cur[2] == (Decimal("12.00"), 2)
     assert cur[5] == (Decimal("30.00"), 2)
     assert len(cur) == 9
 
 
+def test_both_ways_to_deposit_rows_agree(spark):
+    tx = transactions(spark)
+    via_table = deposits.deposits(upserts.current_transactions(tx))
+    assert sorted(map(repr, via_table.collect())) == sorted(map(repr, deposits.current_deposits(tx).collect()))
+
+
 def test_day_range_includes_the_last_microsecond(spark):
     got = deposits.in_day_range(transactions(spark), "transaction_date", "2024-04-30", "2024-04-30")
     assert [r.transaction_id for r in got.collect()] == [8]
@@ -68,8 +75,9 @@ def test_filled_days_are_zero(spark):
 def test_new_depositors_and_net_flow(spark):
     got = rows(deposits.new_depositors_daily(current(spark)), "transaction_date", "new_depositors", "cumulative_depositors")
     assert got == [("2024-03-31", "1", "1"), ("2024-04-04", "1", "2"), ("2024-04-30", "1", "3")]
+    flows = deposits.current_of_types(transactions(spark), "deposit", "withdrawal")
     flow = {r.transaction_date.isoformat(): (str(r.deposits), str(r.withdrawals), str(r.net))
-            for r in deposits.net_cash_flow_daily(current(spark)).collect()}
+            for r in deposits.net_cash_flow_daily(flows).collect()}
     assert flow["2024-04-02"] == ("32.00", "500.00", "-468.00")
 
 
@@ -98,7 +106,7 @@ def test_anomalies_use_population_deviation(spark):
         [(i, 7, dt.datetime(2024, 1, 1, 12), "deposit", Dd(a), loaded) for i, a in enumerate(amounts)],
         PLAYER_TRANSACTIONS,
     )
-    got = deposits.deposit_anomalies(upserts.current_transactions(df)).collect()
+    got = deposits.deposit_anomalies(deposits.current_deposits(df)).collect()
     import statistics
     assert [r.transaction_id for r in got] == [11]
     assert abs(got[0].player_std - statistics.pstdev(amounts)) < 1e-9
@@ -121,7 +129,7 @@ def test_quantiles_are_within_rank_tolerance(spark, data_dir):
     from finlake.plans import deposits as plans
     root = f"{data_dir}/sf0.01"
     q = plans.deposit_amount_quantiles(spark, root).collect()
-    deps = deposits.deposits(plans.transactions_upsert(spark, root)).where(F.col("transaction_amount_EUR").isNotNull())
+    deps = plans.current_deposits(spark, root).where(F.col("transaction_amount_EUR").isNotNull())
     by_month = {}
     for r in deps.select(F.trunc("day", "month").alias("m"), "transaction_amount_EUR").collect():
         by_month.setdefault(r.m, []).append(r.transaction_amount_EUR)

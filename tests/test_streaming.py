@@ -69,7 +69,7 @@ def test_streamed_transactions_report_equals_batch(spark, tmp_path):
     )
     loads.await_all([q])
     report = SnapshotTable(spark, str(tmp_path / "rep")).read()
-    batch = deposits.daily_deposits(upserts.current_transactions(tx), "2024-01-01", "2024-12-31")
+    batch = deposits.daily_deposits(deposits.current_deposits(tx), "2024-01-01", "2024-12-31")
     assert norm(report.select(*batch.columns)) == norm(batch)
     current = SnapshotTable(spark, str(tmp_path / "cur")).read()
     assert norm(current) == norm(upserts.current_transactions(tx).select(*current.columns))
