@@ -403,3 +403,39 @@ def masked_depositor_report(deps: DataFrame, players_current: DataFrame) -> Data
             "total",
         )
     )
+
+
+MOVEMENT_TYPES = ("deposit", "withdrawal", "bet", "win", "bonus")
+
+
+def player_money_summary(transactions: DataFrame) -> DataFrame:
+    """Per player: totals of each movement type over current transactions, and the net position.
+
+    net = deposits - withdrawals - bets + wins + bonuses. Rows of other or missing types are
+    left out; a player with a large share of rows is combined inside each task before the
+    shuffle.
+    """
+    moves = current_of_types(transactions, *MOVEMENT_TYPES).where(F.col("player_id").isNotNull())
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def total(kind: str) -> F.Column:
+        s = F.sum(F.when(F.col("kind") == kind, F.col(AMOUNT)))
+        return F.coalesce(s.cast("decimal(28,2)"), zero)
+
+    out = moves.groupBy("player_id").agg(
+        total("deposit").alias("deposits"),
+        total("withdrawal").alias("withdrawals"),
+        total("bet").alias("bets"),
+        total("win").alias("wins"),
+        total("bonus").alias("bonuses"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+    wide = "decimal(32,2)"
+    net = (
+        F.col("deposits").cast(wide) - F.col("withdrawals").cast(wide) - F.col("bets").cast(wide)
+        + F.col("wins").cast(wide) + F.col("bonuses").cast(wide)
+    )
+    return out.select(
+        "player_id", "deposits", "withdrawals", "bets", "wins", "bonuses",
+        net.cast("decimal(30,2)").alias("net"), "transactions",
+    )

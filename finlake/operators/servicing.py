@@ -200,3 +200,47 @@ def overpaid_installments(status_rows: DataFrame) -> DataFrame:
         "amountPaid",
         money_diff(F.col("amountPaid"), F.col("amountDue")).alias("excess"),
     )
+
+
+GRACE_DAYS = 30
+
+
+def vintage_delinquency(current_loans: DataFrame, payments_latest: DataFrame, as_of: DateLike) -> DataFrame:
+    """Share of settled installments paid late, per register month of the loan (its vintage).
+
+    An installment is settled once its due date plus ``GRACE_DAYS`` is on or before ``as_of``;
+    it was late when no payment naming it is dated within that grace period (payments after
+    ``as_of`` are not known). One row per vintage with at least one settled installment.
+    """
+    d = as_date(as_of)
+    inst = (
+        current_loans.select("originationId", "registerDate", F.explode("installments").alias("_i"))
+        .where(
+            F.col("registerDate").isNotNull()
+            & F.col("_i").isNotNull()
+            & F.col("_i.installmentId").isNotNull()
+            & (F.date_add(F.col("_i.dueDate"), GRACE_DAYS) <= F.lit(d))
+        )
+        .select(
+            "originationId",
+            F.trunc("registerDate", "month").alias("vintage_month"),
+            F.col("_i.installmentId").alias("installmentId"),
+            F.col("_i.dueDate").alias("dueDate"),
+        )
+    )
+    first_paid = (
+        payments_latest.where(F.col("paymentDate").isNotNull() & (F.col("paymentDate") <= F.lit(d)))
+        .groupBy("installmentId")
+        .agg(F.min("paymentDate").alias("_paid"))
+    )
+    late = F.col("_paid").isNull() | (F.col("_paid") > F.date_add("dueDate", GRACE_DAYS))
+    return (
+        inst.join(first_paid, "installmentId", "left")
+        .groupBy("vintage_month")
+        .agg(
+            F.countDistinct("originationId").alias("loans"),
+            F.count(F.lit(1)).alias("installments_due"),
+            F.count(F.when(late, 1)).alias("late_installments"),
+        )
+        .withColumn("late_rate", F.col("late_installments") / F.col("installments_due"))
+    )

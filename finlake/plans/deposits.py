@@ -97,3 +97,8 @@ def masked_depositor_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly deposits per pseudonymised player with the player's current country."""
     players = upserts.current_players(read_table(spark, root, "players"))
     return deposits.masked_depositor_report(current_deposits(spark, root), players)
+
+
+def player_money_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-player totals by movement type and net position over current transactions."""
+    return deposits.player_money_summary(transactions(spark, root))

@@ -67,3 +67,9 @@ def approx_distinct_clients_monthly(spark: SparkSession, root: str, relative_sd:
             F.approx_count_distinct("clientId", relative_sd).alias("approx_clients"),
         )
     )
+
+
+def loan_vintage_delinquency(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Late share of settled installments per loan register month, as of ``as_of``."""
+    loans, pays = _inputs(spark, root)
+    return servicing.vintage_delinquency(loans, pays, as_of)

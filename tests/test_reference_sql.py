@@ -36,6 +36,7 @@ MODULES = {
     "top_depositors_monthly": "deposits",
     "deposit_retention_cohorts": "deposits",
     "masked_depositor_report": "deposits",
+    "player_money_summary": "deposits",
     "installment_payment_status": "servicing",
     "loan_outstanding_balance": "servicing",
     "delinquency_buckets": "servicing",
@@ -43,6 +44,7 @@ MODULES = {
     "payment_lateness": "servicing",
     "monthly_collections": "servicing",
     "overpaid_installments": "servicing",
+    "loan_vintage_delinquency": "servicing",
     "mask_pii": "masking",
     "mask_transactions": "masking",
     "catalog_pii_columns": "masking",
