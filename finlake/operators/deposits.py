@@ -149,7 +149,8 @@ def daily_deposits_filled(deps: DataFrame, start: DateLike, end: DateLike) -> Da
 def rolling_deposits(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per active day: deposits accumulated since ``start`` and distinct depositors seen so far.
 
-    A distinct running count is the running sum of first-seen players per day.
+    A distinct running count is the running sum of first-seen players per day. Rows come in
+    ascending day order.
     """
     per_day_player = _per_day_player(in_day_range(deps, "transaction_date", start, end))
     daily = per_day_player.groupBy("day").agg(F.sum("_s").alias("_s"))
@@ -168,6 +169,7 @@ def rolling_deposits(deps: DataFrame, start: DateLike, end: DateLike) -> DataFra
             F.sum("_s").over(running).cast("decimal(38,2)").alias("rolling_total_deposits"),
             F.sum(F.coalesce("_new", F.lit(0))).over(running).alias("rolling_unique_depositors"),
         )
+        .orderBy("transaction_date")
     )
 
 
@@ -177,7 +179,8 @@ def month_to_date(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     Quiet days carry the month's figures forward and figures restart each month. Deposits
     before ``start`` in ``start``'s month count. Days before the month's first deposit give no
     row. No range join is used: daily and first-seen counts are joined to a day spine and
-    accumulated with a window per month, which holds at most 31 rows.
+    accumulated with a window per month, which holds at most 31 rows. Rows come in ascending
+    day order.
     """
     s, e = as_date(start), as_date(end)
     month_start = s.replace(day=1)
@@ -214,6 +217,7 @@ def month_to_date(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
             F.col("_total").cast("decimal(38,2)").alias("total_deposit_amount"),
             F.col("_players").cast("bigint").alias("unique_customers"),
         )
+        .orderBy("transaction_date")
     )
 
 

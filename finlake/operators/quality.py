@@ -37,13 +37,18 @@ def duplicate_report(checks: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def missing_installments(parents: DataFrame, children: DataFrame) -> DataFrame:
+def missing_installments(parents: DataFrame, children: DataFrame, childless_only: bool = False) -> DataFrame:
     """Loans without installments, and loan-installment pairs whose amount is unknown.
 
     One row per parent with no child of the same ``originationId``, and one row per
     (parent, child) pair whose child amount is NULL. Children are first reduced to per-loan
-    counts, and the pairs are rebuilt from the count of NULL amounts.
+    counts, and the pairs are rebuilt from the count of NULL amounts. With ``childless_only``
+    it is a plain anti join: parents without any child, whatever the amounts.
     """
+    if childless_only:
+        return parents.join(children.select("originationId"), "originationId", "left_anti").select(
+            *parents.columns, F.lit(None).cast(MONEY_TYPE).alias("installmentValue")
+        )
     per_loan = children.groupBy("originationId").agg(
         F.count(F.lit(1)).alias("_children"),
         F.count(F.when(F.col("installmentValue").isNull(), 1)).alias("_unknown"),

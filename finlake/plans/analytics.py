@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators import clusters, deposits, models, upserts
-from finlake.session import work_dir
+from finlake.session import checkpoint_root, work_dir
 from finlake.sources.tables import read_table
 
 TRAIN_START, TRAIN_END = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
@@ -39,6 +39,7 @@ def late_payment_model(spark: SparkSession, root: str, out_root: str | None = No
     model and the scores are written under ``out_root`` (a fresh work folder by default);
     the scores are returned as read back.
     """
+    checkpoint_root(spark)
     out = out_root or work_dir(spark, "late-payment-model")
     loans = upserts.current_originations(read_table(spark, root, "originations"))
     pays = upserts.latest_payments(read_table(spark, root, "loan_payments"))

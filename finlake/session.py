@@ -14,12 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that matter for every job in the library: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting, and no web UI or console progress bars.
+# partition coalescing and skew-join splitting, streaming state in RocksDB (off the JVM heap,
+# so large aggregation state does not pressure executors' memory), and no web UI or console
+# progress bars.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

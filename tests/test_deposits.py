@@ -46,6 +46,12 @@ def test_daily_deposits(spark):
     ]
 
 
+def test_cumulative_reports_come_in_day_order(spark):
+    for report in (deposits.rolling_deposits, deposits.month_to_date):
+        days = [r.transaction_date for r in report(current(spark), "2024-03-01", "2024-05-01").collect()]
+        assert days == sorted(days)
+
+
 def test_rolling_deposits_do_not_reset(spark):
     got = rows(deposits.rolling_deposits(current(spark), "2024-04-01", "2024-05-01"),
                "transaction_date", "rolling_total_deposits", "rolling_unique_depositors")

@@ -130,3 +130,10 @@ def test_merging_batches_in_any_order_gives_the_same_table(spark):
     whole = upserts.latest_by_key(recs, key, order)
     norm = lambda df: sorted(map(repr, df.collect()))
     assert norm(ab) == norm(ba) == norm(whole)
+
+
+def test_childless_only_is_an_anti_join(spark):
+    flat = loans.flatten_installments(originations(spark))
+    parents = originations(spark).select(*loans.LOAN_KEYS, F.lit(None).cast("decimal(38,8)").alias("value"))
+    got = sorted(str(r.originationId) for r in quality.missing_installments(parents, flat, childless_only=True).collect())
+    assert got == ["None", "o2", "o3"]

@@ -82,3 +82,29 @@ def test_deduplication_keeps_first_arrival(spark, tmp_path):
     loads.await_all([q])
     got = {r.paymentId: str(r.paymentValue) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got["p2"] == "1.50000000" and len(got) == 5
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_path):
+    import datetime as dt
+    from tests.inputs import ts
+
+    def rec(oid, reg, at):
+        # Made-up loan records for the test.
+        return (oid, "c", dt.date.fromisoformat(reg), [("i-" + oid, dt.date.fromisoformat(reg), "10")], ts(at), None)
+
+    batches = [
+        [rec("a", "2024-06-01", "2024-06-02 00:00:00")],
+        [rec("b", "2024-06-10", "2024-06-11 00:00:00")],
+        [rec("late", "2024-01-01", "2024-06-12 00:00:00"), rec("ok", "2024-06-05", "2024-06-12 00:00:00")],
+    ]
+    path = str(tmp_path / "in")
+    for rows in batches:
+        spark.createDataFrame(rows, ORIGINATIONS_LANDED).coalesce(1).write.mode("append").parquet(path)
+    src = loads.read_landing(spark, path, ORIGINATIONS_LANDED, "parquet", 1)
+    q = loads.start_snapshot(
+        loads.watermarked_totals_stream(src, "10 days"), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+        trigger=loads.DRAIN, output_mode="update", key=[*loans.LOAN_KEYS, "registerTimestamp"],
+    )
+    loads.await_all([q])
+    got = sorted(r.originationId for r in SnapshotTable(spark, str(tmp_path / "out")).read().collect())
+    assert got == ["a", "b", "ok"]
