@@ -45,7 +45,17 @@ def merge_latest(
     The newer version of each key wins and the version counts add up. Applying batches in
     any order gives the same table; skipping a replayed batch is the caller's job.
     """
-    incoming = latest_by_key(batch, key, order, count_col)
+    return combine_latest(current, latest_by_key(batch, key, order, count_col), key, order, count_col)
+
+
+def combine_latest(
+    current: DataFrame | None,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: str,
+    count_col: str = "versions",
+) -> DataFrame:
+    """Combine two tables built by ``latest_by_key``: the newer row wins, counts add up."""
     if current is None:
         return incoming
     values = [c for c in incoming.columns if c not in key and c != count_col]

@@ -44,6 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder (or file) exists at ``path`` on its Hadoop file system."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_json_records(
     spark: SparkSession,
     path: str,

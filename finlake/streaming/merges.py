@@ -1,46 +1,97 @@
-"""Streaming merges keyed by an id, and reports kept current as the merged table changes.
-
-Each micro-batch is merged into a ``SnapshotTable`` under its epoch id, so a micro-batch that
-is processed again after a restart changes nothing. Reports derived from the merged table are
-refreshed only for the buckets (days, hours) that the micro-batch touched: the buckets of its
-rows and of the versions those rows replaced.
+"""Streaming merges keyed by an id, and deposit reports kept current as the merge changes rows.
+
+Current transactions live in a table partitioned by transaction-id range. Transaction ids grow
+with time, so a micro-batch of new loads and recent corrections touches few ranges, and only
+those partitions are read and rewritten. Deposit reports are kept as a (day, bucket, player)
+state table partitioned by day: each micro-batch retracts the contribution of the versions it
+replaces and adds that of the new ones, rewriting only the days it touches. A report is read
+from that state by summing over players.
+
+Every rewritten partition records the epoch that wrote it. Report deltas are applied before
+the current table is replaced, so a micro-batch replayed after a restart still finds the
+replaced versions, and partitions it already wrote are left alone. A replay changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from finlake.functions.amounts import parse_amount
+from finlake.functions.dates import day_of
 from finlake.operators import deposits, upserts
-from finlake.sources.snapshots import SnapshotTable
+from finlake.schemas import PLAYER_TRANSACTIONS
+from finlake.session import checkpoint_root
+from finlake.sources.partitioned import PartitionedState, touched_values
 from finlake.sources.tables import path_exists
 from finlake.streaming.loads import DEFAULT_TRIGGER
 
 TX_KEY = ["transaction_id"]
+ID_RANGE = "id_range"
+DEFAULT_RANGE_WIDTH = 1_000_000
+AMOUNT = deposits.AMOUNT
 
+CURRENT_SCHEMA = T.StructType(
+    PLAYER_TRANSACTIONS.fields
+    + [T.StructField("versions", T.LongType()), T.StructField(ID_RANGE, T.LongType())]
+)
+REPORT_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket", T.TimestampNTZType()),
+        T.StructField("player_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("s", T.DecimalType(38, 2)),
+        T.StructField("na", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
-def merge_transactions(table: SnapshotTable, batch: DataFrame, batch_id: str) -> int:
-    """Merge raw transaction rows into the current-transactions table; returns the version."""
-    done = table.version_of(batch_id)
-    if done is not None:
-        return done
-    merged = upserts.merge_latest(table.read(), batch, TX_KEY, "loaded_at", "versions")
-    return table.commit(merged, batch_id)
 
+def current_table(spark: SparkSession, path: str) -> PartitionedState:
+    return PartitionedState(spark, path, ID_RANGE, CURRENT_SCHEMA)
 
-def _start(df: DataFrame, handler, checkpoint: str, name: str | None, trigger: dict | None) -> StreamingQuery:
-    writer = (
-        df.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
+
+def report_state(spark: SparkSession, path: str) -> PartitionedState:
+    return PartitionedState(spark, path, "day", REPORT_STATE_SCHEMA)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current-transactions table: one row per transaction id, plus ``versions``."""
+    table = current_table(spark, path).read()
+    return None if table is None else table.drop(ID_RANGE)
+
+
+def merge_transactions(
+    table: PartitionedState, batch: DataFrame, epoch: int, width: int = DEFAULT_RANGE_WIDTH
+) -> tuple[DataFrame | None, DataFrame] | None:
+    """Merge raw transaction rows into the id ranges they touch, lazily.
+
+    Returns (replaced, merged): the previous rows of the ranges still to update and their
+    merged content, or None when every touched range was already written by this epoch.
+    Both are materialised in the checkpoint folder, so replacing the ranges afterwards does
+    not read the files it overwrites.
+    """
+    checkpoint_root(batch.sparkSession)
+    incoming = (
+        upserts.latest_by_key(batch.select(*PLAYER_TRANSACTIONS.fieldNames()), TX_KEY, "loaded_at", "versions")
+        .withColumn(ID_RANGE, F.floor(F.col("transaction_id") / F.lit(width)).cast("long"))
+        .checkpoint()
     )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    ranges = touched_values(incoming, ID_RANGE)
+    previous = table.read_partitions(ranges)
+    todo = [r for r in ranges if r not in table.done_partitions(previous, epoch)]
+    if not todo:
+        return None
+    incoming = incoming.where(F.col(ID_RANGE).isin(todo))
+    replaced = None
+    if previous is not None:
+        replaced = previous.where(F.col(ID_RANGE).isin(todo)).drop("_epoch").checkpoint()
+    merged = upserts.combine_latest(replaced, incoming, TX_KEY, "loaded_at", "versions").checkpoint()
+    return replaced, merged
 
 
 def start_transactions_upsert(
@@ -49,108 +100,157 @@ def start_transactions_upsert(
     checkpoint: str,
     name: str | None = "transactions_upsert",
     trigger: dict | None = None,
+    width: int = DEFAULT_RANGE_WIDTH,
 ) -> StreamingQuery:
     """Merge a stream of player transactions into a current-transactions table at ``path``."""
-    table = SnapshotTable(transactions.sparkSession, path)
+    table = current_table(transactions.sparkSession, path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_transactions(table, batch, f"epoch-{epoch_id}")
+        result = merge_transactions(table, batch, epoch_id, width)
+        if result is not None:
+            table.replace(result[1], epoch_id)
 
     return _start(transactions, handle, checkpoint, name, trigger)
 
 
-Bucket = Callable[[DataFrame], F.Column]
+def _start(df: DataFrame, handler, checkpoint: str, name: str | None, trigger: dict | None) -> StreamingQuery:
+    writer = (
+        df.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
+Bucket = Callable[[F.Column], F.Column]
+
 
+def day_bucket(ts: F.Column) -> F.Column:
+    """Midnight of the wall-clock day, as TIMESTAMP_NTZ."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.lit(0), F.lit(0), F.lit(0))
 
-def day_bucket(df: DataFrame) -> F.Column:
-    return F.to_date("transaction_date")
 
+def hour_bucket(ts: F.Column) -> F.Column:
+    """Start of the wall-clock hour, as TIMESTAMP_NTZ."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
-def hour_bucket(df: DataFrame) -> F.Column:
-    """Start of the wall-clock hour of ``transaction_date``, kept as TIMESTAMP_NTZ."""
-    t = F.col("transaction_date")
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+
+def contributions(rows: DataFrame, sign: int, bucket: Bucket) -> DataFrame:
+    """What current-transaction rows add to (sign 1) or remove from (sign -1) the report state."""
+    deps = deposits.of_type(rows, "deposit")
+    amount = F.col(AMOUNT).cast("decimal(38,2)")
+    return deps.select(
+        day_of("transaction_date").alias("day"),
+        bucket(F.col("transaction_date")).alias("bucket"),
+        "player_id",
+        F.lit(sign).cast("long").alias("n"),
+        F.coalesce(amount if sign > 0 else -amount, F.lit(0).cast("decimal(38,2)")).alias("s"),
+        F.when(F.col(AMOUNT).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("na"),
     )
 
 
-def daily_report(deps: DataFrame) -> DataFrame:
-    """Daily deposit figures from deposit rows that carry a ``bucket`` column."""
-    return deposits.deposit_figures(deps, "bucket", "transaction_date")
+def apply_deltas(state: PartitionedState, delta: DataFrame, epoch: int) -> None:
+    """Add per (day, bucket, player) deltas to the report state, rewriting only touched days.
+
+    Rows whose counts drop to zero are kept, so a day whose deposits all moved away is still
+    rewritten (as zeros) rather than left with stale rows.
+    """
+    checkpoint_root(delta.sparkSession)
+    keys = ["day", "bucket", "player_id"]
+    delta = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("na").alias("na")).checkpoint()
+    days = touched_values(delta, "day")
+    previous = state.read_partitions(days)
+    todo = [d for d in days if d not in state.done_partitions(previous, epoch)]
+    if not todo:
+        return
+    parts = [delta.where(F.col("day").isin(todo))]
+    if previous is not None:
+        parts.append(previous.where(F.col("day").isin(todo)).drop("_epoch"))
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    state.replace(
+        combined.groupBy(*keys).agg(
+            F.sum("n").alias("n"), F.sum("s").cast("decimal(38,2)").alias("s"), F.sum("na").alias("na")
+        ),
+        epoch,
+    )
 
 
-def hourly_report(deps: DataFrame) -> DataFrame:
-    """One-hour tumbling windows of transaction time with deposit totals and distinct players."""
-    figures = deposits.deposit_figures(deps, "bucket", "window_start")
-    return figures.select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        F.col("total_deposit_amount").alias("total"),
-        F.col("number_of_deposits").alias("deposits"),
-        F.col("unique_depositors").alias("depositors"),
+def report_figures(state_rows: DataFrame) -> DataFrame:
+    """Per bucket: total (NULL without amounts), deposits, distinct depositors and mean amount."""
+    figures = state_rows.groupBy("bucket").agg(
+        F.sum("n").alias("deposits"),
+        F.sum("s").alias("_s"),
+        F.sum("na").alias("_na"),
+        F.count(F.when((F.col("n") > 0) & F.col("player_id").isNotNull(), 1)).alias("depositors"),
+    )
+    return figures.where(F.col("deposits") > 0).select(
+        "bucket",
+        F.when(F.col("_na") > 0, F.col("_s")).cast("decimal(28,2)").alias("total"),
+        "deposits",
+        "depositors",
+        deposits.mean_decimal(F.col("_s"), F.col("_na")).alias("average"),
     )
 
 
-def refresh_report(
-    previous: DataFrame | None,
-    current: DataFrame,
-    touched: DataFrame,
-    bucket: Bucket,
-    report: Callable[[DataFrame], DataFrame],
-    report_key: str,
-) -> DataFrame:
-    """Recompute the report rows of the ``touched`` buckets from ``current`` and keep the rest.
+def daily_report(state_rows: DataFrame) -> DataFrame:
+    """The daily deposit report from the report state."""
+    return report_figures(state_rows).select(
+        F.to_date("bucket").alias("transaction_date"),
+        F.col("total").alias("total_deposit_amount"),
+        F.col("deposits").alias("number_of_deposits"),
+        F.col("depositors").alias("unique_depositors"),
+        F.col("average").alias("average_deposit_amount"),
+    )
 
-    ``touched`` holds one ``bucket`` column. Its size is bounded by the calendar (days or hours
-    in the data), not by the number of transactions, so it is broadcast.
-    """
-    touched = F.broadcast(touched.distinct())
-    deps = deposits.of_type(current, "deposit").withColumn("bucket", bucket(current))
-    fresh = report(deps.join(touched, "bucket", "left_semi"))
-    if previous is None:
-        return fresh
-    kept = previous.join(
-        touched.withColumnRenamed("bucket", report_key), report_key, "left_anti"
+
+def hourly_report(state_rows: DataFrame) -> DataFrame:
+    """One-hour tumbling windows of transaction time from the report state."""
+    return report_figures(state_rows).select(
+        F.col("bucket").alias("window_start"),
+        (F.col("bucket") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "total",
+        "deposits",
+        "depositors",
     )
-    return kept.unionByName(fresh)
+
+
+def read_report(spark: SparkSession, state_path: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    rows = report_state(spark, state_path).read()
+    return None if rows is None else report(rows)
 
 
 def start_deposit_report(
     transactions: DataFrame,
     current_path: str,
-    report_path: str,
+    state_path: str,
     checkpoint: str,
     bucket: Bucket,
-    report: Callable[[DataFrame], DataFrame],
-    report_key: str,
     name: str | None = None,
     trigger: dict | None = None,
+    width: int = DEFAULT_RANGE_WIDTH,
 ) -> StreamingQuery:
-    """Keep a deposit report current while transactions stream in.
+    """Keep current transactions and a deposit report state up to date while transactions stream in.
 
-    Each micro-batch is merged into the current-transactions table, then the report rows of
-    the buckets it touched are recomputed from the merged table. Corrections and repeats are
-    applied once, whenever they arrive; a replayed micro-batch changes neither table.
+    Corrections and repeats are applied once, whenever they arrive: the version a correction
+    replaces is retracted from its old bucket and the new version added to its own.
     """
     spark = transactions.sparkSession
-    current_tbl = SnapshotTable(spark, current_path)
-    report_tbl = SnapshotTable(spark, report_path)
+    current = current_table(spark, current_path)
+    state = report_state(spark, state_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id}"
-        if report_tbl.applied(batch_id):
+        result = merge_transactions(current, batch, epoch_id, width)
+        if result is None:
             return
-        version = merge_transactions(current_tbl, batch, batch_id)
-        before = current_tbl.read_version(version - 1)
-        now = current_tbl.read_version(version)
-        touched = batch.select(bucket(batch).alias("bucket"))
-        if before is not None:
-            replaced = before.join(batch.select(*TX_KEY).distinct(), TX_KEY, "left_semi")
-            touched = touched.unionByName(replaced.select(bucket(replaced).alias("bucket")))
-        touched = touched.where(F.col("bucket").isNotNull())
-        report_tbl.commit(
-            refresh_report(report_tbl.read(), now, touched, bucket, report, report_key), batch_id
-        )
+        replaced, merged = result
+        changed = batch.select(*TX_KEY).distinct()
+        delta = contributions(merged.join(changed, TX_KEY, "left_semi"), 1, bucket)
+        if replaced is not None:
+            delta = delta.unionByName(contributions(replaced.join(changed, TX_KEY, "left_semi"), -1, bucket))
+        apply_deltas(state, delta, epoch_id)
+        current.replace(merged, epoch_id)
 
     return _start(transactions, handle, checkpoint, name, trigger)
 

@@ -65,16 +65,46 @@ def test_streamed_transactions_report_equals_batch(spark, tmp_path):
     src = loads.read_landing(spark, str(tmp_path / "in"), PLAYER_TRANSACTIONS, "parquet", 1)
     q = merges.start_deposit_report(
         src, str(tmp_path / "cur"), str(tmp_path / "rep"), str(tmp_path / "ckpt"),
-        merges.day_bucket, merges.daily_report, "transaction_date", trigger=loads.DRAIN,
+        merges.day_bucket, trigger=loads.DRAIN, width=4,
     )
     loads.await_all([q])
-    report = SnapshotTable(spark, str(tmp_path / "rep")).read()
+    report = merges.read_report(spark, str(tmp_path / "rep"), merges.daily_report)
     batch = deposits.daily_deposits(deposits.current_deposits(tx), "2024-01-01", "2024-12-31")
     assert norm(report.select(*batch.columns)) == norm(batch)
-    current = SnapshotTable(spark, str(tmp_path / "cur")).read()
+    current = merges.read_current(spark, str(tmp_path / "cur"))
     assert norm(current) == norm(upserts.current_transactions(tx).select(*current.columns))
 
 
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    tx = transactions(spark)
+    first, second = tx.where("loaded_at < '2024-04-03'"), tx.where("loaded_at >= '2024-04-03'")
+    cur = merges.current_table(spark, str(tmp_path / "cur"))
+    state = merges.report_state(spark, str(tmp_path / "rep"))
+
+    def apply(batch, epoch):
+        result = merges.merge_transactions(cur, batch, epoch, width=4)
+        if result is None:
+            return
+        replaced, merged = result
+        changed = batch.select("transaction_id").distinct()
+        delta = merges.contributions(merged.join(changed, "transaction_id", "left_semi"), 1, merges.hour_bucket)
+        if replaced is not None:
+            delta = delta.unionByName(
+                merges.contributions(replaced.join(changed, "transaction_id", "left_semi"), -1, merges.hour_bucket)
+            )
+        merges.apply_deltas(state, delta, epoch)
+        cur.replace(merged, epoch)
+
+    apply(first, 0)
+    apply(second, 1)
+    before = (norm(merges.read_current(spark, str(tmp_path / "cur"))), norm(state.read()))
+    apply(second, 1)
+    after = (norm(merges.read_current(spark, str(tmp_path / "cur"))), norm(state.read()))
+    assert before == after
+    hourly = merges.read_report(spark, str(tmp_path / "rep"), merges.hourly_report)
+    assert {str(r.window_start): str(r.total) for r in hourly.collect()}["2024-04-02 00:00:00"] == "12.00"
+
+
 def test_deduplication_keeps_first_arrival(spark, tmp_path):
     land(payments(spark), str(tmp_path / "in"), "arrivalTs")
     src = loads.read_landing(spark, str(tmp_path / "in"), PAYMENTS_LANDED, "parquet", 1)
