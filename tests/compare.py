@@ -47,11 +47,10 @@ def norm(v):
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
+        # A struct from DuckDB; Spark rows compare as tuples of their values in field order.
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
     return v
 
 

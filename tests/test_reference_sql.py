@@ -12,6 +12,9 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 # Query name -> module in finlake.plans holding the query function of the same name.
 MODULES = {
     "installments_flatten": "loans",
+    "installments_nest": "loans",
+    "originations_upsert": "loans",
+    "originations_json_export": "batch",
     "origination_totals": "loans",
     "payments_normalize": "loans",
     "originations_distinct": "loans",
@@ -36,6 +39,7 @@ MODULES = {
     "top_depositors_monthly": "deposits",
     "deposit_retention_cohorts": "deposits",
     "masked_depositor_report": "deposits",
+    "deposit_anomalies": "deposits",
     "player_money_summary": "deposits",
     "installment_payment_status": "servicing",
     "loan_outstanding_balance": "servicing",
@@ -46,6 +50,8 @@ MODULES = {
     "overpaid_installments": "servicing",
     "loan_vintage_delinquency": "servicing",
     "mask_pii": "masking",
+    "role_view": "masking",
+    "mask_dataset_csv": "masking",
     "mask_transactions": "masking",
     "catalog_pii_columns": "masking",
     "catalog_role_members": "masking",
