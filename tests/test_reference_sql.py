@@ -58,6 +58,7 @@ MODULES = {
     "players_upsert": "players",
     "players_history": "players",
     "partitioned_fact_roundtrip": "batch",
+    "incremental_batch_load": "batch",
 }
 
 
