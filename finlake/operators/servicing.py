@@ -234,13 +234,17 @@ def vintage_delinquency(current_loans: DataFrame, payments_latest: DataFrame, as
         .agg(F.min("paymentDate").alias("_paid"))
     )
     late = F.col("_paid").isNull() | (F.col("_paid") > F.date_add("dueDate", GRACE_DAYS))
-    return (
+    per_loan = (
         inst.join(first_paid, "installmentId", "left")
-        .groupBy("vintage_month")
+        .groupBy("vintage_month", "originationId")
+        .agg(F.count(F.lit(1)).alias("_due"), F.count(F.when(late, 1)).alias("_late"))
+    )
+    return (
+        per_loan.groupBy("vintage_month")
         .agg(
-            F.countDistinct("originationId").alias("loans"),
-            F.count(F.lit(1)).alias("installments_due"),
-            F.count(F.when(late, 1)).alias("late_installments"),
+            F.count(F.lit(1)).alias("loans"),
+            F.sum("_due").alias("installments_due"),
+            F.sum("_late").alias("late_installments"),
         )
         .withColumn("late_rate", F.col("late_installments") / F.col("installments_due"))
     )
