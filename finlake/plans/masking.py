@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from finlake.operators import masking
 from finlake.session import work_dir
 from finlake.sources.sinks import write_csv
-from finlake.sources.tables import read_csv_text, read_table
+from finlake.sources.tables import folder_exists, read_csv_text, read_table
 
 PLAYERS = "players"
 
@@ -78,18 +78,20 @@ def catalog_role_members(spark: SparkSession, root: str) -> DataFrame:
     return masking.catalog_role_members(catalog(spark, root))
 
 
-KNOWN_TABLES = ["players", "player_transactions", "originations", "loan_payments", "loan_terms"]
-
-
-def catalog_validation(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
+def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     """Tagged columns missing from their source, unknown sources and entries without permissions.
 
-    Only table schemas are consulted; no table data is read.
+    Each source the catalog names is looked up under ``root``; only the schemas of the tables
+    found are read, never their data. The catalog is configuration (one row per dataset), so
+    its list of sources is read on the driver.
     """
+    cat = catalog(spark, root)
+    sources = [r[0] for r in cat.select("source").where(F.col("source").isNotNull()).distinct().collect()]
     pairs = [
         (name, col)
-        for name in (tables or KNOWN_TABLES)
+        for name in sources
+        if folder_exists(spark, f"{root.rstrip('/')}/{name}.parquet")
         for col in read_table(spark, root, name).columns
     ]
     source_columns = spark.createDataFrame(pairs, "source string, column_name string")
-    return masking.catalog_problems(catalog(spark, root), source_columns)
+    return masking.catalog_problems(cat, source_columns)
