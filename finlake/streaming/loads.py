@@ -29,9 +29,20 @@ def read_landing(
     schema: T.StructType,
     fmt: str = "json",
     files_per_trigger: int | None = None,
+    corrupt_column: str | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over a landing folder; each new file is new input."""
+    """A streaming DataFrame over a landing folder; each new file is new input.
+
+    JSON is read permissively with the declared schema; with ``corrupt_column`` the raw text
+    of a line that does not parse is kept there, its other fields NULL.
+    """
+    if corrupt_column and corrupt_column not in schema.fieldNames():
+        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
     reader = spark.readStream.format(fmt).schema(schema)
+    if fmt == "json":
+        reader = reader.option("mode", "PERMISSIVE")
+        if corrupt_column:
+            reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(path)
