@@ -42,7 +42,7 @@ def test_batch_load_from_json(spark, tmp_path):
     recs = read_json_records(spark, write(tmp_path / "o", "a.json", LOANS), ORIGINATION_RECORD, corrupt_column="corruptRecord")
     assert recs.count() == 9
     # Spark refuses raw-JSON queries that reference only the corrupt-record column.
-    assert recs.where("corruptRecord is not null").select("originationId", "corruptRecord").count() == 1
+    assert len(recs.where("corruptRecord is not null").collect()) == 1
     audit = {r.tableName: r.noOfRecords for r in batch.load_originations(spark, recs, str(tmp_path / "out")).collect()}
     assert audit == {"fact_installments": 7, "fact_originations": 5}
     flat = loans.flatten_installments(recs)
