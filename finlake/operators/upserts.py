@@ -102,27 +102,48 @@ def current_players(players: DataFrame) -> DataFrame:
     return latest_by_key(versions, ["playerId"], "updatedAt", "versions")
 
 
+def next_in_order(df: DataFrame, key: str, order: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the next greater ``order`` value within the same ``key`` (NULL for the last).
+
+    Rows are range-partitioned on (key, order), so one key with a large share of the rows is
+    spread over several partitions instead of one task. The next value is found within each
+    (partition, key) group; a group's last row takes the first row of the next non-empty
+    partition when that row has the same key. That boundary table holds one row per
+    partition, so it is broadcast.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        name, F.lead(order).over(Window.partitionBy("_part", key).orderBy(order))
+    )
+    firsts = ranged.groupBy("_part").agg(F.min(F.struct(key, order)).alias("_first"))
+    following = firsts.select(
+        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_next")
+    )
+    joined = local.join(F.broadcast(following), "_part", "left")
+    boundary = F.when(
+        F.col(name).isNull() & (F.col("_next")[key] == F.col(key)), F.col("_next")[order]
+    ).otherwise(F.col(name))
+    return joined.withColumn(name, boundary).drop("_part", "_next")
+
+
 def players_history(players: DataFrame) -> DataFrame:
     """Every version of each player with its validity interval ``[valid_from, valid_to)``.
 
-    ``valid_to`` is the player's next version time, NULL for the current one.
+    ``valid_to`` is the player's next version time, NULL for the current one. The next
+    version is found without gathering a player's versions in one task (``next_in_order``).
     """
-    w = Window.partitionBy("playerId").orderBy("updatedAt")
-    return (
-        player_versions(players)
-        .withColumn("valid_to", F.lead("updatedAt").over(w))
-        .select(
-            "playerId",
-            "name",
-            "surname",
-            "email",
-            "phone",
-            "birthDate",
-            "country",
-            F.col("updatedAt").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
+    return next_in_order(player_versions(players), "playerId", "updatedAt", "valid_to").select(
+        "playerId",
+        "name",
+        "surname",
+        "email",
+        "phone",
+        "birthDate",
+        "country",
+        F.col("updatedAt").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 

@@ -113,3 +113,16 @@ def test_forecast_covers_the_weeks_after_the_data(spark, data_dir):
     last = read_table(spark, root, "player_transactions").agg(F.max(F.to_date("transaction_date"))).first()[0]
     assert len(fc) == 28 and fc[0].transaction_date > last
     assert all(r.lower <= r.forecast_total_deposit_amount <= r.upper for r in fc)
+
+
+def test_next_version_crosses_partitions_for_a_hot_player(spark):
+    import datetime as dt
+    from pyspark.sql import Window as W
+
+    # One made-up player with most of the versions, spread over several range partitions.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, base + dt.timedelta(hours=i)) for i in range(200)] + [(p, base) for p in range(2, 40)]
+    df = spark.createDataFrame(rows, "playerId long, updatedAt timestamp")
+    got = upserts.next_in_order(df, "playerId", "updatedAt", "valid_to", partitions=7)
+    want = df.withColumn("valid_to", F.lead("updatedAt").over(W.partitionBy("playerId").orderBy("updatedAt")))
+    assert multiset(got.select("playerId", "updatedAt", "valid_to")) == multiset(want)
