@@ -27,7 +27,6 @@ from finlake.operators import deposits, upserts
 from finlake.schemas import PLAYER_TRANSACTIONS
 from finlake.session import checkpoint_root
 from finlake.sources.partitioned import PartitionedState, touched_values
-from finlake.sources.tables import path_exists
 from finlake.streaming.loads import DEFAULT_TRIGGER
 
 TX_KEY = ["transaction_id"]
@@ -255,6 +254,52 @@ def start_deposit_report(
     return _start(transactions, handle, checkpoint, name, trigger)
 
 
+DEDUP_ROW = T.StructType(
+    [
+        T.StructField("paymentId", T.StringType()),
+        T.StructField("installmentId", T.StringType()),
+        T.StructField("paymentDate", T.DateType()),
+        T.StructField("paymentValue", T.StringType()),
+        T.StructField("arrivalTs", T.TimestampType()),
+    ]
+)
+SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """Streaming first arrival of every payment id; seen ids are kept in the state store.
+
+    Within a micro-batch the earliest arrival of an id wins; an id seen in an earlier
+    micro-batch emits nothing again. The state holds one flag per id, spread over the
+    cluster by id, and each micro-batch costs only its own rows.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that it is shipped to the Python workers by value, with no import of
+    # this package needed on the executors.
+    def first_arrival(key, batches, state):
+        """Emit the earliest arrival of a payment id the first time the id is seen, then nothing."""
+        if state.exists:
+            return
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True)
+        state.update((True,))
+        yield rows.loc[[rows["arrivalTs"].idxmin()]]
+
+    keyed = payments.where(F.col("paymentId").isNotNull()).select(*DEDUP_ROW.fieldNames())
+    firsts = keyed.groupBy("paymentId").applyInPandasWithState(
+        first_arrival, DEDUP_ROW, SEEN, "append", GroupStateTimeout.NoTimeout
+    )
+    return firsts.select(
+        "paymentId",
+        "installmentId",
+        "paymentDate",
+        parse_amount("paymentValue").alias("paymentValue"),
+        "arrivalTs",
+    )
+
+
 def start_payments_dedup(
     payments: DataFrame,
     path: str,
@@ -262,34 +307,18 @@ def start_payments_dedup(
     name: str | None = "payments_dedup",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append the first arrival of each payment id to a deduplicated table at ``path``.
+    """Append the first arrival of each payment id to a deduplicated file table at ``path``.
 
-    Within a micro-batch the earliest arrival of an id wins; ids already in the table are
-    dropped. A micro-batch replayed after a restart finds its own rows already there and
-    appends nothing, so no duplicate is let through however late it arrives.
+    The file sink's log and the checkpointed state make each micro-batch exactly-once, so no
+    duplicate is let through however late it arrives, also across restarts.
     """
-    spark = payments.sparkSession
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        firsts = (
-            batch.where(F.col("paymentId").isNotNull())
-            .groupBy("paymentId")
-            .agg(
-                F.min_by(
-                    F.struct("installmentId", "paymentDate", "paymentValue", "arrivalTs"), "arrivalTs"
-                ).alias("_r")
-            )
-            .select("paymentId", "_r.*")
-        )
-        if path_exists(spark, path):
-            seen = spark.read.parquet(path).select("paymentId")
-            firsts = firsts.join(seen, "paymentId", "left_anti")
-        firsts.select(
-            "paymentId",
-            "installmentId",
-            "paymentDate",
-            parse_amount("paymentValue").alias("paymentValue"),
-            "arrivalTs",
-        ).write.mode("append").parquet(path)
-
-    return _start(payments, handle, checkpoint, name, trigger)
+    writer = (
+        first_arrivals(payments)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.start(path)

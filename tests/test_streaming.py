@@ -138,3 +138,28 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_path):
     loads.await_all([q])
     got = sorted(r.originationId for r in SnapshotTable(spark, str(tmp_path / "out")).read().collect())
     assert got == ["a", "b", "ok"]
+
+
+def test_dedup_within_one_batch_and_across_restarts(spark, tmp_path):
+    from tests.inputs import ts
+
+    # Made-up payment records: two arrivals of p9 land in the same file, a third one later.
+    rows = [
+        ("p9", "i1", None, "3", ts("2024-05-02 00:00:00"), None),
+        ("p9", "i1", None, "2", ts("2024-05-01 00:00:00"), None),
+        ("p8", "i2", None, "1", ts("2024-05-01 00:00:00"), None),
+    ]
+    landing = str(tmp_path / "in")
+    spark.createDataFrame(rows, PAYMENTS_LANDED).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        src = loads.read_landing(spark, landing, PAYMENTS_LANDED, "parquet", 1)
+        loads.await_all([merges.start_payments_dedup(src, str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger=loads.DRAIN)])
+
+    run()
+    later = [("p9", "i1", None, "9", ts("2024-06-01 00:00:00"), None)]
+    spark.createDataFrame(later, PAYMENTS_LANDED).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    run()
+    got = sorted((r.paymentId, str(r.paymentValue)) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("p8", "1.00000000"), ("p9", "2.00000000")]
