@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.amounts import parse_amount
-from finlake.functions.dates import DateLike, as_date
 
 GRACE_DAYS = 30
 
