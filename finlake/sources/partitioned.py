@@ -1,8 +1,10 @@
 """Tables kept current by replacing only the partitions a change touches.
 
 The table is partitioned by one column. An update reads the partitions it touches (pruned by
-the partition filter), computes their new content, materialises it to the checkpoint folder
-and replaces exactly those partitions with a dynamic partition overwrite. Each row carries
+the partition filter), computes their new content and replaces exactly those partitions with
+a dynamic partition overwrite. The writer stages new files and swaps the partitions in at job
+commit, after every task has read the old ones, so an update may read the partitions it
+replaces. Each row carries
 the ``_epoch`` of the update that last wrote its partition, so an update replayed after a
 restart recognises partitions it already replaced and leaves them alone. Untouched
 partitions are never read or rewritten, so an update costs what it touches, not the table.
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.session import checkpoint_root
 from finlake.sources.tables import folder_exists
 
 EPOCH = "_epoch"
@@ -59,8 +60,7 @@ class PartitionedState:
 
     def replace(self, rows: DataFrame, epoch: int) -> None:
         """Replace the partitions present in ``rows`` with them, stamped with ``epoch``."""
-        checkpoint_root(self.spark)
-        staged = rows.withColumn(EPOCH, F.lit(epoch).cast("long")).select(*self.schema.fieldNames()).checkpoint()
+        staged = rows.withColumn(EPOCH, F.lit(epoch).cast("long")).select(*self.schema.fieldNames())
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

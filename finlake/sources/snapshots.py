@@ -4,7 +4,8 @@ Without a transactional table format, a merge is written as a complete new versi
 table in its own folder, followed by one log row (version, batchId). Readers take the latest
 logged version, so they never see a half-written table; a batch committed again after a
 restart finds its id in the log and is skipped; a version folder left by a failed commit is
-overwritten by the retry. Older versions stay on storage until removed by the operator.
+overwritten by the retry. A table object removes the versions it wrote itself once ``keep``
+newer ones exist; versions written by earlier runs are left for the operator.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from finlake.sources.tables import path_exists
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
+        self.keep = keep
         self.log_path = f"{self.path}/_log"
+        self._written: list[int] = []
 
     def _log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log_path):
@@ -67,4 +70,13 @@ class SnapshotTable:
         self.spark.createDataFrame([(version, batch_id)], "version long, batchId string").write.format(
             self.fmt
         ).mode("append").save(self.log_path)
+        self._written.append(version)
+        while len(self._written) > self.keep:
+            self._remove(self.version_path(self._written.pop(0)))
         return version
+
+    def _remove(self, path: str) -> None:
+        """Delete a version folder this object wrote earlier in the same run."""
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)

@@ -15,7 +15,9 @@ replaced versions, and partitions it already wrote are left alone. A replay chan
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,6 @@ from finlake.functions.amounts import parse_amount
 from finlake.functions.dates import day_of
 from finlake.operators import deposits, upserts
 from finlake.schemas import PLAYER_TRANSACTIONS
-from finlake.session import checkpoint_root
 from finlake.sources.partitioned import PartitionedState, touched_values
 from finlake.streaming.loads import DEFAULT_TRIGGER
 
@@ -64,33 +65,40 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.drop(ID_RANGE)
 
 
+class Merge(NamedTuple):
+    """One micro-batch merged into the id ranges it touches (all lazy but ``incoming``)."""
+
+    incoming: DataFrame
+    replaced: DataFrame | None
+    merged: DataFrame
+
+
 def merge_transactions(
     table: PartitionedState, batch: DataFrame, epoch: int, width: int = DEFAULT_RANGE_WIDTH
-) -> tuple[DataFrame | None, DataFrame] | None:
-    """Merge raw transaction rows into the id ranges they touch, lazily.
+) -> Merge | None:
+    """Merge raw transaction rows into the id ranges they touch.
 
-    Returns (replaced, merged): the previous rows of the ranges still to update and their
-    merged content, or None when every touched range was already written by this epoch.
-    Both are materialised in the checkpoint folder, so replacing the ranges afterwards does
-    not read the files it overwrites.
+    Returns the batch reduced to one row per id (persisted, to be released by the caller),
+    the previous rows of the ranges still to update and their merged content; None when
+    every touched range was already written by this epoch.
     """
-    checkpoint_root(batch.sparkSession)
     incoming = (
         upserts.latest_by_key(batch.select(*PLAYER_TRANSACTIONS.fieldNames()), TX_KEY, "loaded_at", "versions")
         .withColumn(ID_RANGE, F.floor(F.col("transaction_id") / F.lit(width)).cast("long"))
-        .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranges = touched_values(incoming, ID_RANGE)
     previous = table.read_partitions(ranges)
     todo = [r for r in ranges if r not in table.done_partitions(previous, epoch)]
     if not todo:
+        incoming.unpersist()
         return None
-    incoming = incoming.where(F.col(ID_RANGE).isin(todo))
     replaced = None
     if previous is not None:
-        replaced = previous.where(F.col(ID_RANGE).isin(todo)).drop("_epoch").checkpoint()
-    merged = upserts.combine_latest(replaced, incoming, TX_KEY, "loaded_at", "versions").checkpoint()
-    return replaced, merged
+        replaced = previous.where(F.col(ID_RANGE).isin(todo)).drop("_epoch")
+    fresh = incoming.where(F.col(ID_RANGE).isin(todo))
+    merged = upserts.combine_latest(replaced, fresh, TX_KEY, "loaded_at", "versions")
+    return Merge(incoming, replaced, merged)
 
 
 def start_transactions_upsert(
@@ -107,7 +115,8 @@ def start_transactions_upsert(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         result = merge_transactions(table, batch, epoch_id, width)
         if result is not None:
-            table.replace(result[1], epoch_id)
+            table.replace(result.merged, epoch_id)
+            result.incoming.unpersist()
 
     return _start(transactions, handle, checkpoint, name, trigger)
 
@@ -156,9 +165,19 @@ def apply_deltas(state: PartitionedState, delta: DataFrame, epoch: int) -> None:
     Rows whose counts drop to zero are kept, so a day whose deposits all moved away is still
     rewritten (as zeros) rather than left with stale rows.
     """
-    checkpoint_root(delta.sparkSession)
     keys = ["day", "bucket", "player_id"]
-    delta = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("na").alias("na")).checkpoint()
+    delta = (
+        delta.groupBy(*keys)
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("na").alias("na"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        _apply(state, delta, keys, epoch)
+    finally:
+        delta.unpersist()
+
+
+def _apply(state: PartitionedState, delta: DataFrame, keys: list[str], epoch: int) -> None:
     days = touched_values(delta, "day")
     previous = state.read_partitions(days)
     todo = [d for d in days if d not in state.done_partitions(previous, epoch)]
@@ -243,13 +262,17 @@ def start_deposit_report(
         result = merge_transactions(current, batch, epoch_id, width)
         if result is None:
             return
-        replaced, merged = result
-        changed = batch.select(*TX_KEY).distinct()
-        delta = contributions(merged.join(changed, TX_KEY, "left_semi"), 1, bucket)
-        if replaced is not None:
-            delta = delta.unionByName(contributions(replaced.join(changed, TX_KEY, "left_semi"), -1, bucket))
-        apply_deltas(state, delta, epoch_id)
-        current.replace(merged, epoch_id)
+        try:
+            changed = result.incoming.select(*TX_KEY)
+            delta = contributions(result.merged.join(changed, TX_KEY, "left_semi"), 1, bucket)
+            if result.replaced is not None:
+                delta = delta.unionByName(
+                    contributions(result.replaced.join(changed, TX_KEY, "left_semi"), -1, bucket)
+                )
+            apply_deltas(state, delta, epoch_id)
+            current.replace(result.merged, epoch_id)
+        finally:
+            result.incoming.unpersist()
 
     return _start(transactions, handle, checkpoint, name, trigger)
 

@@ -85,8 +85,8 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
         result = merges.merge_transactions(cur, batch, epoch, width=4)
         if result is None:
             return
-        replaced, merged = result
-        changed = batch.select("transaction_id").distinct()
+        replaced, merged = result.replaced, result.merged
+        changed = result.incoming.select("transaction_id")
         delta = merges.contributions(merged.join(changed, "transaction_id", "left_semi"), 1, merges.hour_bucket)
         if replaced is not None:
             delta = delta.unionByName(
@@ -163,3 +163,13 @@ def test_dedup_within_one_batch_and_across_restarts(spark, tmp_path):
     run()
     got = sorted((r.paymentId, str(r.paymentValue)) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [("p8", "1.00000000"), ("p9", "2.00000000")]
+
+
+def test_snapshot_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "t"), keep=2)
+    for i in range(4):
+        table.commit(spark.createDataFrame([(i,)], "v int"), f"b{i}")
+    assert [r.v for r in table.read().collect()] == [3]
+    folders = sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v"))
+    assert folders == [table.version_path(3).rsplit("/", 1)[1], table.version_path(4).rsplit("/", 1)[1]]
+    assert table.applied("b0") and not table.applied("b9")
