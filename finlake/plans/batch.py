@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -96,15 +97,19 @@ def load_originations(
 ) -> DataFrame:
     """Load loan records into ``fact_installments`` and ``fact_originations`` and audit both writes.
 
-    The loan totals are computed again from the landed records rather than read back from
-    the installment table: the scan prunes to the keys and amounts, and it avoids listing
-    one folder per due date.
+    The loan totals are computed from the landed records rather than read back from the
+    installment table: the scan prunes to the keys and amounts, and the two writes do not
+    depend on each other, so they run as concurrent jobs.
     Returns one row per table written: tableName, batchId, ingestionTimestamp, noOfRecords.
     """
     flat = loans.flatten_installments(records)
-    inst = write_fact(flat, out_root, FACT_INSTALLMENTS, "dueDate", mode, clock, fmt)
     totals = loans.origination_totals(flat)
-    orig = write_fact(totals, out_root, FACT_ORIGINATIONS, "registerDate", mode, clock, fmt)
+    # The two writes are independent Spark jobs; submitting them together lets the scheduler
+    # run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        inst_job = pool.submit(write_fact, flat, out_root, FACT_INSTALLMENTS, "dueDate", mode, clock, fmt)
+        orig_job = pool.submit(write_fact, totals, out_root, FACT_ORIGINATIONS, "registerDate", mode, clock, fmt)
+        inst, orig = inst_job.result(), orig_job.result()
     append_audit(
         spark,
         f"{out_root}/{TABLE_AUDIT}",
