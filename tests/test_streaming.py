@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from finlake.operators import deposits, loans, upserts
@@ -173,3 +175,21 @@ def test_snapshot_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     folders = sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v"))
     assert folders == [table.version_path(3).rsplit("/", 1)[1], table.version_path(4).rsplit("/", 1)[1]]
     assert table.applied("b0") and not table.applied("b9")
+
+
+def test_totals_grow_when_a_redelivery_arrives_after_a_restart(spark, tmp_path):
+    recs = originations(spark).where("originationId = 'o5'").orderBy("arrivalTs").collect()
+    landing = str(tmp_path / "in")
+
+    def run():
+        src = loads.read_landing(spark, landing, ORIGINATIONS_LANDED, "parquet", 1)
+        q = loads.start_snapshot(
+            loads.origination_totals_stream(src), str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger=loads.DRAIN
+        )
+        loads.await_all([q])
+        return [r.value for r in SnapshotTable(spark, str(tmp_path / "out")).read().collect()]
+
+    spark.createDataFrame([recs[0]], ORIGINATIONS_LANDED).write.mode("append").parquet(landing)
+    assert run() == [Decimal("50")]
+    spark.createDataFrame([recs[1]], ORIGINATIONS_LANDED).write.mode("append").parquet(landing)
+    assert run() == [Decimal("100")]
