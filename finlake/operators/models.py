@@ -1,7 +1,8 @@
 """Learned reports: late-payment scoring of installments and a daily deposit forecast.
 
-Features are built with DataFrame operations (window frames per loan, joins on ids) and the
-models are Spark ML estimators, so training and scoring are distributed like the rest.
+Features are built with DataFrame operations (per-loan windows, per-year histories joined on
+ids) and the classifier is a Spark ML estimator, so training and scoring are distributed like
+the rest. The forecast is a robust statistic over the recent daily totals.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,44 +157,29 @@ def score_late_payments(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def deposit_forecast(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
+def deposit_forecast(daily: DataFrame, horizon_days: int = 28, window_days: int = 56) -> DataFrame:
     """Forecast daily deposit totals for ``horizon_days`` after the last observed day.
 
     ``daily`` has one row per calendar day (zero-filled) with ``transaction_date`` and
-    ``total_deposit_amount``. A linear trend plus day-of-week effects is fitted by least
-    squares; the band is the forecast plus or minus twice the residual standard deviation.
+    ``total_deposit_amount``. Daily totals are heavy-tailed: a few very large deposits
+    dominate some days, and a least-squares trend chases them. The forecast is the median
+    total of the last ``window_days`` days, which minimises absolute error, with the 10th and
+    90th percentiles of the same days as the band. In backtests over the last quarter it
+    beat a linear trend with weekday effects, and weekday medians. The input has one row per
+    day, so the window is small.
     """
-    base = daily.select(
-        "transaction_date",
-        F.col("total_deposit_amount").cast("double").alias("y"),
-        F.unix_date("transaction_date").cast("double").alias("t"),
-        F.dayofweek("transaction_date").alias("dow"),
+    with_last = daily.withColumn("last", F.max("transaction_date").over(Window.partitionBy()))
+    recent = with_last.where(F.col("transaction_date") > F.date_sub("last", window_days))
+    q = recent.agg(
+        F.max("last").alias("last"),
+        F.percentile(F.col("total_deposit_amount").cast("double"), [0.1, 0.5, 0.9]).alias("_q"),
     )
-
-    def design(df: DataFrame) -> DataFrame:
-        dows = [(F.col("dow") == d).cast("double").alias(f"dow_{d}") for d in range(2, 8)]
-        return df.select("*", *dows)
-
-    cols = ["t"] + [f"dow_{d}" for d in range(2, 8)]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    train = assembler.transform(design(base))
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0).fit(train)
-    spread = 2.0 * float(model.summary.rootMeanSquaredError)
-    last = base.agg(F.max("transaction_date").alias("last"))
-    future = last.select(
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("transaction_date")
-    ).select(
-        "transaction_date",
-        F.unix_date("transaction_date").cast("double").alias("t"),
-        F.dayofweek("transaction_date").alias("dow"),
-    )
-    predicted = model.transform(assembler.transform(design(future)))
     money = "decimal(28,2)"
-    return predicted.select(
-        "transaction_date",
-        F.greatest(F.col("prediction"), F.lit(0.0)).cast(money).alias("forecast_total_deposit_amount"),
-        F.greatest(F.col("prediction") - spread, F.lit(0.0)).cast(money).alias("lower"),
-        (F.col("prediction") + spread).cast(money).alias("upper"),
+    return q.select(
+        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("transaction_date"),
+        F.col("_q")[1].cast(money).alias("forecast_total_deposit_amount"),
+        F.col("_q")[0].cast(money).alias("lower"),
+        F.col("_q")[2].cast(money).alias("upper"),
     )
 
 

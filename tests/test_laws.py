@@ -107,6 +107,26 @@ def test_late_payment_model_ranks_better_than_chance(spark, data_dir, tmp_path):
     assert (tmp_path / "model").is_dir()
 
 
+def test_forecast_beats_the_mean_on_held_out_weeks(spark, data_dir):
+    import datetime as dt
+    import statistics
+
+    from finlake.operators import deposits
+
+    deps = deposits.current_deposits(read_table(spark, f"{data_dir}/sf0.01", "player_transactions"))
+    daily = deposits.daily_deposits_filled(deps, "2024-01-01", "2024-12-31")
+    rows = {r.transaction_date: float(r.total_deposit_amount) for r in daily.collect()}
+    for cut in (dt.date(2024, 10, 8), dt.date(2024, 11, 5), dt.date(2024, 12, 3)):
+        train = daily.where(F.col("transaction_date") <= F.lit(cut))
+        fc = {r.transaction_date: float(r.forecast_total_deposit_amount)
+              for r in models.deposit_forecast(train, 28).collect()}
+        held_out = {d: v for d, v in rows.items() if cut < d <= cut + dt.timedelta(days=28)}
+        mean = statistics.mean(v for d, v in rows.items() if d <= cut)
+        model_error = statistics.mean(abs(v - fc[d]) for d, v in held_out.items())
+        mean_error = statistics.mean(abs(v - mean) for v in held_out.values())
+        assert model_error < mean_error
+
+
 def test_forecast_covers_the_weeks_after_the_data(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     fc = analytics.deposit_forecast(spark, root).orderBy("transaction_date").collect()

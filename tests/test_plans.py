@@ -25,7 +25,7 @@ QUERIES = [
     ("servicing", "installment_payment_status"), ("servicing", "delinquency_buckets"),
     ("servicing", "client_exposure"), ("servicing", "monthly_collections"),
     ("servicing", "loan_vintage_delinquency"), ("masking", "mask_pii"), ("masking", "catalog_role_members"),
-    ("players", "players_history"),
+    ("players", "players_history"), ("analytics", "deposit_forecast"),
 ]
 
 
