@@ -228,14 +228,17 @@ def incremental_load(
     window = F.col("arrivalTs") <= F.timestamp_micros(F.lit(cut_micros))
     if mark is not None:
         window = window & (F.col("arrivalTs") > F.timestamp_micros(F.lit(mark)))
-    results = []
-    for table, frame, part in (
+    jobs = [
         (FACT_INSTALLMENTS, loans.flatten_installments(originations.where(window)), "dueDate"),
         (FACT_PAYMENTS, loans.normalize_payments(payments.where(window)), "paymentDate"),
-    ):
-        part = part if by_date else None
-        _, batch_id, at, n = write_fact(frame, out_root, table, part, "append", clock, fmt)
-        results.append((cut, table, n, batch_id, at))
+    ]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [
+            pool.submit(write_fact, frame, out_root, table, part if by_date else None, "append", clock, fmt)
+            for table, frame, part in jobs
+        ]
+        written = [f.result() for f in futures]
+    results = [(cut, table, n, batch_id, at) for table, batch_id, at, n in written]
     spark.createDataFrame(
         results, "runEnd timestamp, tableName string, noOfRecords bigint, batchId string, ingestionTimestamp timestamp"
     ).write.format(fmt).mode("append").save(state_path)
