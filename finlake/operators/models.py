@@ -26,12 +26,17 @@ FEATURES = [
     "installments_in_loan",
     "due_month",
     "days_since_register",
+    "installments_left",
     "loan_known",
     "loan_late_rate",
+    "loan_slow_rate",
     "loan_mean_days_late",
+    "loan_max_days_late",
     "client_known",
     "client_late_rate",
+    "client_slow_rate",
     "client_mean_days_late",
+    "client_max_days_late",
     "client_loans",
 ]
 
@@ -77,25 +82,30 @@ def yearly_history(labelled: DataFrame, entity: str, prefix: str, last_year: int
     """
     settled = F.year(F.date_add("dueDate", GRACE_DAYS + 1))
     on_time_delay = F.when(F.col("late") == 0, F.col("days_late"))
+    slow = (F.col("late") == 1) | (F.col("days_late") > 0)
     per_year = labelled.where(F.col(entity).isNotNull()).groupBy(entity, settled.alias("_settled")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("late").alias("_late"),
+        F.count(F.when(slow, 1)).alias("_slow"),
         F.count(on_time_delay).alias("_paid"),
         F.sum(on_time_delay).alias("_delay"),
+        F.max(on_time_delay).alias("_max_delay"),
     )
     spread = per_year.where(F.col("_settled") < last_year).select(
         "*", F.explode(F.sequence(F.col("_settled") + 1, F.lit(last_year))).alias("year")
     )
     known = spread.groupBy(entity, "year").agg(
-        F.sum("_n").alias("_n"), F.sum("_late").alias("_late"),
-        F.sum("_paid").alias("_paid"), F.sum("_delay").alias("_delay"),
+        F.sum("_n").alias("_n"), F.sum("_late").alias("_late"), F.sum("_slow").alias("_slow"),
+        F.sum("_paid").alias("_paid"), F.sum("_delay").alias("_delay"), F.max("_max_delay").alias("_max_delay"),
     )
     return known.select(
         entity,
         "year",
         F.col("_n").cast("double").alias(f"{prefix}_known"),
         (F.col("_late") / F.col("_n")).alias(f"{prefix}_late_rate"),
+        (F.col("_slow") / F.col("_n")).alias(f"{prefix}_slow_rate"),
         F.when(F.col("_paid") > 0, F.col("_delay") / F.col("_paid")).alias(f"{prefix}_mean_days_late"),
+        F.col("_max_delay").cast("double").alias(f"{prefix}_max_days_late"),
     )
 
 
@@ -127,6 +137,9 @@ def late_payment_features(labelled: DataFrame, last_year: int) -> DataFrame:
             F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
             F.row_number().over(numbered).cast("double").alias("installment_number"),
             F.count(F.lit(1)).over(per_loan).cast("double").alias("installments_in_loan"),
+            (F.count(F.lit(1)).over(per_loan) - F.row_number().over(numbered)).cast("double").alias(
+                "installments_left"
+            ),
             F.month("dueDate").cast("double").alias("due_month"),
             F.datediff("dueDate", "registerDate").cast("double").alias("days_since_register"),
         )
@@ -138,9 +151,14 @@ def late_payment_features(labelled: DataFrame, last_year: int) -> DataFrame:
 
 
 def train_late_payment_model(train: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the feature columns, predicting ``late``."""
+    """Gradient-boosted trees on the feature columns, predicting ``late``.
+
+    Shallow trees on row subsamples generalised best from one training year to the next.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="late", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
+    gbt = GBTClassifier(
+        labelCol="late", featuresCol="features", maxIter=60, maxDepth=3, subsamplingRate=0.8, seed=seed
+    )
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
