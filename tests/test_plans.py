@@ -74,3 +74,9 @@ def test_month_to_date_on_the_last_day_equals_the_monthly_aggregate(spark, data_
         .collect()
     }
     assert mtd == monthly
+
+
+def test_deposit_reports_use_hash_aggregation_with_map_side_combine(spark, data_dir):
+    text = plan_text(deposit_plans.daily_deposits(spark, f"{data_dir}/sf0.001"))
+    assert "SortAggregate" not in text
+    assert "partial_max_by" in text
