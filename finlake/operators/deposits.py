@@ -22,6 +22,7 @@ from finlake.functions.dates import DateLike, as_date, date_spine, day_of, month
 from finlake.functions.text import normalized_label, sha256_hex
 
 AMOUNT = "transaction_amount_EUR"
+AMOUNT_TYPE = "decimal(18,2)"
 
 
 def of_type(current: DataFrame, *types: str) -> DataFrame:
@@ -443,3 +444,28 @@ def player_money_summary(transactions: DataFrame) -> DataFrame:
         "player_id", "deposits", "withdrawals", "bets", "wins", "bonuses",
         net.cast("decimal(30,2)").alias("net"), "transactions",
     )
+
+
+MONEY_IN = ("deposit", "win", "bonus")
+
+
+def player_balance_daily(transactions: DataFrame) -> DataFrame:
+    """Each player's net money movement per day and running balance, over current transactions.
+
+    Deposits, wins and bonuses add; withdrawals and bets subtract; unknown amounts count as
+    zero. Rows are first reduced to one per (player, day), so the running window per player
+    holds at most one row per calendar day, however active the player is.
+    """
+    moves = current_of_types(transactions, *MOVEMENT_TYPES).where(F.col("player_id").isNotNull())
+    amount = F.coalesce(F.col(AMOUNT), F.lit(0).cast(AMOUNT_TYPE))
+    signed = F.when(F.col("kind").isin(*MONEY_IN), amount).otherwise(-amount)
+    daily = moves.groupBy("player_id", day_of("transaction_date").alias("transaction_date")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(signed).cast("decimal(30,2)").alias("net_movement"),
+    )
+    running = (
+        Window.partitionBy("player_id")
+        .orderBy("transaction_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return daily.withColumn("balance", F.sum("net_movement").over(running).cast("decimal(38,2)"))

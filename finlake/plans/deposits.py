@@ -102,3 +102,8 @@ def masked_depositor_report(spark: SparkSession, root: str) -> DataFrame:
 def player_money_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-player totals by movement type and net position over current transactions."""
     return deposits.player_money_summary(transactions(spark, root))
+
+
+def player_balance_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and active day: movements, net movement and running balance."""
+    return deposits.player_balance_daily(transactions(spark, root))

@@ -41,6 +41,7 @@ MODULES = {
     "masked_depositor_report": "deposits",
     "deposit_anomalies": "deposits",
     "player_money_summary": "deposits",
+    "player_balance_daily": "deposits",
     "installment_payment_status": "servicing",
     "loan_outstanding_balance": "servicing",
     "delinquency_buckets": "servicing",
