@@ -22,6 +22,7 @@ QUERIES = [
     ("deposits", "daily_deposits_filled"), ("deposits", "top_depositors_monthly"),
     ("deposits", "deposit_retention_cohorts"), ("deposits", "deposit_anomalies"),
     ("deposits", "masked_depositor_report"), ("deposits", "player_money_summary"),
+    ("deposits", "player_balance_daily"),
     ("servicing", "installment_payment_status"), ("servicing", "delinquency_buckets"),
     ("servicing", "client_exposure"), ("servicing", "monthly_collections"),
     ("servicing", "loan_vintage_delinquency"), ("masking", "mask_pii"), ("masking", "catalog_role_members"),
