@@ -60,6 +60,9 @@ MODULES = {
     "players_history": "players",
     "partitioned_fact_roundtrip": "batch",
     "incremental_batch_load": "batch",
+    "originations_quarantine": "batch",
+    "payments_quarantine": "batch",
+    "catalog_validation": "masking",
 }
 
 
