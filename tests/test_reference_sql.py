@@ -58,6 +58,7 @@ MODULES = {
     "catalog_role_members": "masking",
     "players_upsert": "players",
     "players_history": "players",
+    "duplicate_player_clusters": "analytics",
     "partitioned_fact_roundtrip": "batch",
     "incremental_batch_load": "batch",
     "originations_quarantine": "batch",
