@@ -33,6 +33,7 @@ Clock = Callable[[], dt.datetime]
 
 
 def utc_now() -> dt.datetime:
+    """The current instant in UTC; the default clock of the loads."""
     return dt.datetime.now(dt.timezone.utc)
 
 

@@ -12,10 +12,12 @@ from finlake.sources.tables import read_table
 
 
 def originations(spark: SparkSession, root: str) -> DataFrame:
+    """The landed loan records under ``root``."""
     return read_table(spark, root, "originations")
 
 
 def loan_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The landed payment records under ``root``."""
     return read_table(spark, root, "loan_payments")
 
 

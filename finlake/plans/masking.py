@@ -15,6 +15,7 @@ PLAYERS = "players"
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The data catalog under ``root``: datasets, tagged fields and roles."""
     return read_table(spark, root, "data_catalog")
 
 
@@ -71,10 +72,12 @@ def mask_dataset_csv(spark: SparkSession, root: str, dataset_name: str = PLAYERS
 
 
 def catalog_pii_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogued field tagged PII, per dataset."""
     return masking.catalog_tagged_columns(catalog(spark, root))
 
 
 def catalog_role_members(spark: SparkSession, root: str) -> DataFrame:
+    """Effective access (clear or masked) of every principal, per dataset."""
     return masking.catalog_role_members(catalog(spark, root))
 
 

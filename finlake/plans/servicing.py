@@ -27,31 +27,38 @@ def _status(spark: SparkSession, root: str, as_of: DateLike, keep_client: bool =
 
 
 def installment_payment_status(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Due, paid and status of every installment of current loans as of ``as_of``."""
     return _status(spark, root, as_of)
 
 
 def loan_outstanding_balance(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Per current loan: scheduled, due so far, paid so far and remaining balance."""
     return servicing.outstanding_balance(_status(spark, root, as_of, keep_client=True), as_of)
 
 
 def delinquency_buckets(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Current loans and their unpaid due amounts by days past due."""
     return servicing.delinquency_buckets(_status(spark, root, as_of), as_of)
 
 
 def client_exposure(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Per borrower: loans, scheduled total, paid to date and remaining balance."""
     return servicing.client_exposure(loan_outstanding_balance(spark, root, as_of))
 
 
 def overpaid_installments(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Installments paid beyond their amount due, with the excess."""
     return servicing.overpaid_installments(_status(spark, root, as_of))
 
 
 def payment_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Days between due date and payment date for every payment matched to an installment."""
     loans, pays = _inputs(spark, root)
     return servicing.payment_lateness(loans, pays)
 
 
 def monthly_collections(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: installment amounts falling due against payments collected."""
     loans, pays = _inputs(spark, root)
     return servicing.monthly_collections(loans, pays)
 

@@ -52,10 +52,12 @@ REPORT_STATE_SCHEMA = T.StructType(
 
 
 def current_table(spark: SparkSession, path: str) -> PartitionedState:
+    """The current-transactions table at ``path``, partitioned by transaction-id range."""
     return PartitionedState(spark, path, ID_RANGE, CURRENT_SCHEMA)
 
 
 def report_state(spark: SparkSession, path: str) -> PartitionedState:
+    """The deposit report state at ``path``: (day, bucket, player) counts and sums, by day."""
     return PartitionedState(spark, path, "day", REPORT_STATE_SCHEMA)
 
 
@@ -235,6 +237,7 @@ def hourly_report(state_rows: DataFrame) -> DataFrame:
 
 
 def read_report(spark: SparkSession, state_path: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """A deposit report computed from the report state, or None before the first update."""
     rows = report_state(spark, state_path).read()
     return None if rows is None else report(rows)
 
