@@ -25,6 +25,7 @@ EPOCH = "_epoch"
 
 class PartitionedState:
     """A Parquet table updated one partition at a time, with replay detection per partition."""
+
     def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType):
         """``schema`` lists the data columns and ``column``; ``_epoch`` is added by the table."""
         self.spark = spark

@@ -18,6 +18,7 @@ from finlake.sources.tables import path_exists
 
 class SnapshotTable:
     """A Parquet table replaced whole by each commit, with a log of committed batch ids."""
+
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
