@@ -111,28 +111,34 @@ def reconcile_totals(parents: DataFrame, children: DataFrame) -> DataFrame:
 def conflicting_originations(originations: DataFrame) -> DataFrame:
     """Loan ids delivered more than once with differing content.
 
-    Content is (clientId, registerDate, installments), compared exactly and NULL-safe.
-    Deliveries are first grouped per (id, content), then per id.
+    Content is (clientId, registerDate, installments), compared exactly and NULL-safe. Only
+    ids delivered at least twice can conflict, so deliveries are first counted over the id
+    and arrival columns alone; the contents, which hold the bulk of the bytes, are grouped
+    only for those ids. Adaptive execution broadcasts the set of repeated ids when it is
+    small, so single deliveries are never shuffled. Otherwise the semi join's partitioning by
+    id already serves the content grouping.
     """
-    per_content = (
-        originations.where(F.col("originationId").isNotNull())
-        .groupBy("originationId", "clientId", "registerDate", "installments")
+    keyed = originations.where(F.col("originationId").isNotNull())
+    repeated = (
+        keyed.groupBy("originationId")
         .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("arrivalTs").alias("_first"),
-            F.max("arrivalTs").alias("_last"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("arrivalTs").alias("firstArrival"),
+            F.max("arrivalTs").alias("lastArrival"),
         )
+        .where(F.col("deliveries") >= 2)
     )
-    return (
-        per_content.groupBy("originationId")
-        .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.sum("_n").alias("deliveries"),
-            F.min("_first").alias("firstArrival"),
-            F.max("_last").alias("lastArrival"),
-        )
+    versions = (
+        keyed.join(repeated.select("originationId"), "originationId", "left_semi")
+        .groupBy("originationId", "clientId", "registerDate", "installments")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("originationId")
+        .agg(F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") >= 2)
     )
+    return repeated.join(versions, "originationId").select(
+        "originationId", "versions", "deliveries", "firstArrival", "lastArrival"
+    )
 
 
 def installment_ids(originations: DataFrame) -> DataFrame:
