@@ -74,9 +74,11 @@ def missing_installments(parents: DataFrame, children: DataFrame, childless_only
 def childless_originations(originations: DataFrame) -> DataFrame:
     """Loan ids none of whose deliveries has a non-empty installment list.
 
-    A list holding only NULL elements counts as non-empty.
+    A list holding only NULL elements counts as non-empty. Only the list sizes matter, so
+    one field of the elements stands for the list: a NULL element still gives an entry, and
+    the scan reads that one field instead of whole elements.
     """
-    lst = F.col("installments")
+    lst = F.col("installments.installmentId")
     return (
         originations.where(F.col("originationId").isNotNull())
         .groupBy("originationId")
@@ -142,15 +144,22 @@ def conflicting_originations(originations: DataFrame) -> DataFrame:
 
 
 def installment_ids(originations: DataFrame) -> DataFrame:
-    """Distinct non-NULL installment ids of every element of every loan record."""
+    """Distinct non-NULL installment ids of every element of every loan record.
+
+    Exploding the id field alone lets the scan read just that field of the elements.
+    """
     return (
-        originations.select(F.explode("installments").alias("_i"))
-        .select(F.col("_i.installmentId").alias("installmentId"))
+        originations.select(F.explode("installments.installmentId").alias("installmentId"))
         .where(F.col("installmentId").isNotNull())
         .distinct()
     )
 
 
+def installment_id_rows(originations: DataFrame) -> DataFrame:
+    """One row per installment element with its id (NULL for a NULL element or id), repeats kept."""
+    return originations.select(F.explode("installments.installmentId").alias("installmentId"))
+
+
 def orphan_payments(payments: DataFrame, originations: DataFrame) -> DataFrame:
     """Valid payments naming an installment that no delivered loan contains (exact text)."""
     valid = payments.where(F.col("corruptRecord").isNull() & F.col("installmentId").isNotNull())

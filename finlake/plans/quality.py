@@ -22,8 +22,10 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_installment_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Installment ids found more than once among flat installments."""
-    return quality.duplicate_keys(installments_flatten(spark, root), "installmentId", "fact_installments")
+    """Installment ids found more than once among flat installments (one row per element)."""
+    return quality.duplicate_keys(
+        quality.installment_id_rows(originations(spark, root)), "installmentId", "fact_installments"
+    )
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
