@@ -12,7 +12,7 @@ from finlake.operators import loans
 from finlake.plans import batch
 from finlake.schemas import AUDIT, ORIGINATION_RECORD
 from finlake.sources.sinks import write_json_records, write_table
-from finlake.sources.tables import read_json_records, read_path
+from finlake.sources.tables import read_json_records, read_path, read_table
 from tests.inputs import originations, payments, ts
 
 
@@ -104,3 +104,26 @@ def test_quarantine_splits_every_row(spark, tmp_path):
     accepted = read_path(spark, f"{path}/outcome=accepted")
     assert sorted(r.originationId for r in accepted.collect()) == ["o1", "o5", "o5", "o6", "o6"]
     assert stored.where(F.col("reason").isNotNull() & F.col("rawRecord").isNull()).count() == 0
+
+
+def test_registered_loads_count_what_the_tables_hold(spark, data_dir):
+    import datetime as dt
+
+    root = f"{data_dir}/odd"
+    recs = read_table(spark, root, "originations")
+    flat = loans.flatten_installments(recs)
+    audit = {r.tableName: r.noOfRecords for r in batch.batch_load_originations(spark, root).collect()}
+    assert audit == {"fact_installments": flat.count(), "fact_originations": loans.origination_totals(flat).count()}
+    pays = {r.tableName: r.noOfRecords for r in batch.batch_load_payments(spark, root).collect()}
+    assert pays == {"fact_payments": read_table(spark, root, "loan_payments").count()}
+
+    split = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    got = {(r.tableName, r.load): r.noOfRecords for r in batch.audit_counts(spark, root, split).collect()}
+    early = recs.where(F.col("arrivalTs") < F.lit(split))
+    late = recs.where(F.col("arrivalTs") >= F.lit(split))
+    want = {}
+    for load, part in ((1, early), (2, late)):
+        part_flat = loans.flatten_installments(part)
+        want[("fact_installments", load)] = part_flat.count()
+        want[("fact_originations", load)] = loans.origination_totals(part_flat).count()
+    assert got == want
