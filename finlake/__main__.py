@@ -2,7 +2,8 @@
 
     python -m finlake load --root LANDING --out WAREHOUSE [--mode append]
     python -m finlake mask --root TABLES --dataset players --out EXPORTS
-    python -m finlake report daily_deposits --root TABLES [--out PATH --format parquet] [--show 20]
+    python -m finlake report daily_deposits --root TABLES [--start 2024-01-01 --end 2024-01-31]
+        [--out PATH --format parquet] [--show 20]
 
 Spark settings come from the environment (``spark-submit`` or ``--master``).
 """
@@ -10,6 +11,7 @@ Spark settings come from the environment (``spark-submit`` or ``--master``).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -75,6 +77,9 @@ def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     report.add_argument("--out", help="write the report here instead of showing it")
     report.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     report.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    report.add_argument("--start", help="first day of the range (ISO date), for ranged reports")
+    report.add_argument("--end", help="last day of the range (ISO date), for ranged reports")
+    report.add_argument("--as-of", dest="as_of", help="reporting date (ISO date), for servicing reports")
     return parser.parse_args(argv)
 
 
@@ -89,7 +94,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif args.command == "mask":
         print(masking.mask_dataset(spark, args.root, args.dataset, args.out))
     else:
-        result = REPORTS[args.name](spark, args.root)
+        query = REPORTS[args.name]
+        accepted = inspect.signature(query).parameters
+        options = {k: v for k, v in (("start", args.start), ("end", args.end), ("as_of", args.as_of)) if v}
+        unknown = [k for k in options if k not in accepted]
+        if unknown:
+            raise SystemExit(f"report {args.name} does not take {', '.join(unknown)}")
+        result = query(spark, args.root, **options)
         if args.out:
             writer = result.write.mode("overwrite").format(args.format)
             if args.format == "csv":
