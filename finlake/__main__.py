@@ -17,10 +17,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finlake.plans import analytics, deposits, loans, masking, players, quality, servicing
+from finlake.plans import analytics, batch, deposits, loans, masking, players, quality, servicing
 from finlake.session import build_session
 
-# Reports that take only the session and the folder of landed tables.
+# Reports over the folder of landed tables; their date parameters are optional.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "origination_totals": loans.origination_totals,
     "installments_flatten": loans.installments_flatten,
@@ -87,8 +87,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(args.master)
     if args.command == "load":
-        from finlake.plans import batch
-
         batch.load_originations(spark, loans.originations(spark, args.root), args.out, args.mode).show(truncate=False)
         batch.load_payments(spark, loans.loan_payments(spark, args.root), args.out, args.mode).show(truncate=False)
     elif args.command == "mask":
