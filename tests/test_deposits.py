@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from finlake.operators import deposits, upserts
 from tests.inputs import transactions
 
@@ -118,9 +120,10 @@ def test_anomalies_use_population_deviation(spark):
     assert abs(got[0].player_std - statistics.pstdev(amounts)) < 1e-9
 
 
-def test_approximate_counts_are_close(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approximate_counts_are_close(spark, data_dir, tables):
     from finlake.plans import deposits as plans
-    root = f"{data_dir}/sf0.01"
+    root = f"{data_dir}/{tables}"
     approx = {r.transaction_date: r.approx_depositors for r in plans.approx_daily_depositors(spark, root).collect()}
     exact = {r.transaction_date: r.unique_depositors
              for r in plans.daily_deposits(spark, root, "2024-01-01", "2024-12-31").collect()}
