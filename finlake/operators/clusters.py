@@ -1,12 +1,10 @@
 """Linking player accounts that share contact data, transitively (connected components).
 
-The graph is bipartite: players link to their contact keys, never to each other, so a key
-shared by many players adds one edge per player rather than one per pair. Components are
-found by min-label propagation with pointer jumping: each round, every key takes the
-smallest label among its players, every player takes the smallest label among its keys, and
-then the label of its label. Labels only decrease and rounds needed grow with the logarithm
-of the chain length. Each round's labels are checkpointed to the shared checkpoint folder,
-so the plan does not grow with the rounds and a lost executor does not replay them.
+A key shared by many players links each of them to the smallest one, never to each other, so
+it adds one link per player rather than one per pair. Components are then found by moving
+links towards smaller players until every player is linked to the smallest of its component.
+Each round is written to the shared work folder, so the plan does not grow with the rounds and
+a lost executor does not replay them.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.text import strip
-from finlake.session import checkpoint_root
+from finlake.sources.scratch import ScratchTables
 
 
 def contact_keys(players: DataFrame) -> DataFrame:
@@ -36,30 +34,63 @@ def contact_keys(players: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "playerId", key: str = "key", max_rounds: int = 64) -> DataFrame:
-    """(node, component) where component is the smallest node reachable through shared keys."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = edges.select("n").distinct().withColumn("l", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
-        via_keys = edges.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("l2"))
-        stepped = labels.join(via_keys, "n", "left").select(
-            "n", F.least("l", F.coalesce("l2", "l")).alias("l")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.l") == F.col("b.n"), "left")
-            .select(F.col("a.n").alias("n"), F.least(F.col("a.l"), F.coalesce(F.col("b.l"), F.col("a.l"))).alias("l"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("l", "old"), "n").where(F.col("l") < F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+def smaller_links(links: DataFrame, keep_forward: bool) -> DataFrame:
+    """Point the neighbours of every node at the smallest of them (the node itself included).
+
+    With ``keep_forward`` this is done for neighbours above the node, else for those below it.
+    The smallest neighbour is an aggregate with a map-side combine, and it comes back by a join
+    that adaptive execution can split, so a node with very many links is spread over tasks.
+    """
+    if keep_forward:
+        links = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = links.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("low"))
+    joined = links.join(lowest, "a")
+    if keep_forward:
+        out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
+        out = joined.where(F.col("b") > F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        out = out.unionAll(lowest.select("a", F.col("low").alias("b")))
+    return out.where(F.col("a") > F.col("b")).distinct()
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node in ``links``; component is the smallest node reachable.
+
+    Each round first moves the links of a node's larger neighbours to its smallest neighbour,
+    then does the same for the smaller ones, until all links point at their component's
+    smallest node. The rounds needed grow with the logarithm of the longest chain. Links with a
+    null end are ignored.
+    """
+    tables = ScratchTables(links.sparkSession, "components")
+    low, high = F.least(a, b), F.greatest(a, b)
+    whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    every = whole.select(high.alias("a"), low.alias("b")).distinct()
+    current, before = tables.save(every), None
+    alone = current.where("a = b").select("a", "b")
+    links = current.where("a > b")
+    while True:
+        moved = tables.save(smaller_links(smaller_links(links, True), False))
+        state = moved.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if len(tables.paths) > 2:
+            tables.drop(-2)
+        links = moved
+        if state == before:
+            break
+        before = state
+    roots = links.select(F.col("b").alias("a"), "b").unionAll(alone).distinct()
+    joined = links.unionAll(roots).groupBy("a").agg(F.min("b").alias("b"))
+    return joined.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def connected_components(edges: DataFrame, node: str = "playerId", key: str = "key") -> DataFrame:
+    """(node, component) where component is the smallest node reachable through shared keys.
+
+    Every key links its nodes to its smallest one.
+    """
+    edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+    smallest = edges.groupBy("k").agg(F.min("n").alias("m"))
+    found = linked_components(edges.join(smallest, "k"), "n", "m")
+    return found.select(F.col("node").alias(node), "component")
 
 
 def player_clusters(players_current: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def test_long_chain_and_hub(spark):
     assert got[200] == 200
 
 
+def test_chain_out_of_order_settles_in_few_rounds(spark, monkeypatch):
+    # The path 2, 3, ..., 200, 1: the smallest node is at the far end.
+    path = [*range(2, 201), 1]
+    links = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
+    saved = []
+    save = clusters.ScratchTables.save
+    monkeypatch.setattr(clusters.ScratchTables, "save", lambda self, df: saved.append(1) or save(self, df))
+    got = {tuple(r) for r in clusters.linked_components(links, "a", "b").collect()}
+    assert got == {(i, 1) for i in range(1, 201)}
+    assert len(saved) <= 12
+
+
+def test_self_links_nulls_and_no_links(spark):
+    links = spark.createDataFrame([(5, 5), (7, None), (9, 8), (8, 9), (8, 9)], "a long, b long")
+    got = {tuple(r) for r in clusters.linked_components(links, "a", "b").collect()}
+    assert got == {(5, 5), (8, 8), (9, 8)}
+    assert clusters.linked_components(links.limit(0), "a", "b").count() == 0
+
+
 def test_player_clusters_match_brute_force(spark, data_dir):
     players = upserts.current_players(read_table(spark, f"{data_dir}/odd", "players"))
     keys = [(r.playerId, r.key) for r in clusters.contact_keys(players).collect()]
