@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import credentials, decontamination, packing, quality, similarity, templates
+from finlake.llm import credentials, decontamination, fingerprints, packing, quality, similarity, templates
 from finlake.sources.tables import read_table
 
 
@@ -72,3 +72,20 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their runs of four words."""
     return similarity.similar_components(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every text and of an edited one, and how alike they are.
+
+    The edit replaces the last quarter of the text by the beginning of the next document.
+    """
+    pairs = fingerprints.with_next(read_table(spark, root, "documents"))
+    n, text = F.length("text"), F.col("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), n - quarter), F.substring(F.col("next_text"), F.lit(1), quarter))
+    texts = pairs.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        text.alias("fingerprint"), edited.alias("edited"), F.col("next_text").alias("next"),
+    )
+    found = fingerprints.compare_texts(texts, "fingerprint", ["edited", "next"])
+    return found.drop("next").withColumnRenamed("edited", "edited_fingerprint")
