@@ -15,10 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from finlake.llm.ordering import expand, ranges_of_ids, real_id
 from finlake.llm.words import WINDOW_BYTES, byte_values, mix
 
 K, S, BUCKETS = 10, 4, 64
@@ -93,47 +92,15 @@ def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text) where the next document has the next greater doc_id.
 
     The last document is followed by the first. Null ids come first, rows that share an id stand
-    in any order, and a null text is empty. Documents are dealt out by ranges of ids, compressed;
-    each range also gets the first document of the next one.
+    in any order, and a null text is empty.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ends = docs.approxQuantile("doc_id", [k / count for k in range(1, count)], 0.1 / count) or []
-    bounds = np.unique(np.array(ends, np.float64)).astype(np.int64)  # one per partition at most
-
-    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.sort(batch["doc_id"].to_numpy())
-            part, first = np.unique(np.searchsorted(bounds, ids, "right"), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(ids[first])], names=["part", "doc_id"])
-
-    firsts = docs.select("doc_id").mapInArrow(smallest, "part long, doc_id long").groupBy("part").agg(F.min("doc_id")).collect()
-    firsts = sorted(map(tuple, firsts))
-    follows = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            texts = [compress(t.as_buffer()) for t in batch["text"].cast(pa.binary())]
-            guests = [i for i, doc in enumerate(ids.tolist()) if doc in follows]
-            part = np.append(np.searchsorted(bounds, ids, "right"), [follows[int(ids[i])] for i in guests]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(part), pa.array(np.arange(len(part)) >= len(ids)), pa.array(np.append(ids, ids[guests])),
-                    pa.array(texts + [texts[i] for i in guests], pa.binary()),
-                ],
-                names=["part", "guest", "doc_id", "text"],
-            )
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
         held = None  # the row before, waiting for its next
         for batch in batches:
             rows = []
             for part, guest, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                text = expand(text).decode() if text else ""
+                text = expand(text)
                 if held and held[0] == part and not held[1]:
                     rows.append((held[2], held[3], text))
                 held = (part, guest, doc, text)
@@ -143,10 +110,8 @@ def with_next(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "text", "next_text"],
             )
 
-    dealt = docs.mapInArrow(deal, "part long, guest boolean, doc_id long, text binary")
-    ordered = dealt.repartition(count, "part").sortWithinPartitions("part", "guest", "doc_id")
-    found = ordered.mapInArrow(follow, "doc_id long, text string, next_text string")
-    return found.withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id")))
+    found = ranges_of_ids(docs, guests=True).mapInArrow(follow, "doc_id long, text string, next_text string")
+    return found.withColumn("doc_id", real_id())
 
 
 def compare_texts(pairs: DataFrame, text: str, others: list[str]) -> DataFrame:

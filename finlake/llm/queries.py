@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import credentials, decontamination, fingerprints, packing, quality, similarity, templates
+from finlake.llm import credentials, decontamination, fingerprints, idfiles, packing, quality, similarity, surrogates, templates, warc
+from finlake.session import work_dir
 from finlake.sources.tables import read_table
 
 
@@ -89,3 +90,37 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     )
     found = fingerprints.compare_texts(texts, "fingerprint", ["edited", "next"])
     return found.drop("next").withColumnRenamed("edited", "edited_fingerprint")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written to WARC archives and read back: responses with their payloads, revisits by header.
+
+    Length and digest of a response are those of the payload that was read.
+    """
+    warc.register(spark)
+    folder = work_dir(spark, "archives")
+    warc.capture_records(read_table(spark, root, "pages"), "page_id", "url", "html").write.format("warc").mode("append").save(folder)
+    archives = spark.read.format("warc")
+    responses = archives.load(folder).where("record_type = 'response'").withColumns(
+        {"payload_bytes": F.coalesce(F.length("payload"), F.lit(0)).cast("long"), "payload_digest": F.sha2(F.coalesce("payload", F.lit(b"")), 256)}
+    )
+    revisits = archives.option("payload", "false").load(folder).where("record_type = 'revisit'")
+    found = responses.drop("payload").unionByName(revisits.drop("payload"))
+    return found.select(
+        warc.id_of("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.id_of("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def documents_without_personal_data(spark: SparkSession, root: str, key: bytes = b"corpus") -> DataFrame:
+    """Documents with personal data replaced by surrogates. Use a secret ``key`` for data to publish."""
+    return surrogates.replace_personal_data(read_table(spark, root, "documents"), key)
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents, written to compressed files in the order of doc_id and read back."""
+    folder = work_dir(spark, "token-ids")
+    files = idfiles.write_ids(read_table(spark, root, "documents"), folder, end_id=2)
+    found = idfiles.read_ids(spark, files)
+    length = (F.length("ids") / 4).cast("long")
+    return found.select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
