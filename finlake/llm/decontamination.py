@@ -16,13 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.llm import prefilter
 from finlake.llm.words import hash_words, mix
 from finlake.sources.scratch import ScratchTables
 
 SEED_WORDS = 3
-# A filter of fixed size tells n-grams of texts that cannot be seeds. It lets more pass as
-# benchmarks grow, but costs no more memory; a join then finds the true seeds.
-FILTER_BITS = 25
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -52,14 +50,6 @@ def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def seed_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of the filter that a task's n-grams take, each once."""
-    taken = np.zeros(1 << FILTER_BITS, bool)
-    for batch in batches:
-        taken[batch["gram"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)] = True
-    yield pa.RecordBatch.from_arrays([pa.array([np.packbits(taken).tobytes()], pa.binary())], names=["bits"])
-
-
 def best_alignments(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman score of each passage with its item, all pairs side by side."""
     wide, long = max(map(len, passages)), max(map(len, items))
@@ -107,20 +97,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
         .mapInArrow(item_words, f"item_id {id_type}, words {longs}, grams {longs}")
     )
     item_grams = items.select("item_id", F.explode("grams").alias("gram"))
-    parts = item_grams.select("gram").coalesce(8).mapInArrow(seed_filter, "bits binary").toLocalIterator()
-    taken = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for (bits,) in parts:  # at most eight, each of the filter's fixed size
-        taken |= np.frombuffer(bits, np.uint8)
     reach = items.agg(F.max(F.size("words"))).first()[0] or 0
-    shared = spark.sparkContext.broadcast(taken)
+    shared = spark.sparkContext.broadcast(prefilter.build(item_grams, "gram"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Passages around possible seeds; seeds closer than an item's length share one."""
-        maybe = np.unpackbits(shared.value).view(bool)
+        maybe = prefilter.unpack(shared.value)
         for batch in batches:
             words = hash_words(batch["text"])
             grams = ngrams(words.hashes)
-            hits = np.flatnonzero(maybe[grams >> np.uint64(64 - FILTER_BITS)])
+            hits = np.flatnonzero(maybe[prefilter.places(grams)])
             doc = np.searchsorted(words.bounds, hits, "right") - 1
             inside = hits + SEED_WORDS <= words.bounds[doc + 1]
             hits, doc = hits[inside], doc[inside]

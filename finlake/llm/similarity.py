@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.llm import prefilter
 from finlake.llm.words import hash_words, mix, shingles
 from finlake.operators.clusters import linked_components
 from finlake.sources.scratch import ScratchTables
@@ -310,7 +311,9 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     parts = F.ceil(F.col("n") / PART_DOCS).cast("long")
     placed = blocks.join(large, "block").select("doc_id", "block", "pivot", parts.alias("parts"))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    members = tables.save(placed.join(docs, "doc_id"))
+    placed = tables.save(placed)
+    texts = prefilter.semi_filter(docs, "doc_id", prefilter.build(placed, "doc_id"))
+    members = tables.save(placed.join(texts, "doc_id"))
 
     everywhere = members.where("doc_id = pivot and parts > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     once = members.where("doc_id <> pivot or parts = 1").unionByName(everywhere)
