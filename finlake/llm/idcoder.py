@@ -27,6 +27,8 @@ REFRESH = 64
 HEAD = struct.Struct("<III?")
 U64 = np.uint64
 SETTLED, SMALL = U64(1 << 48), U64(1 << 32)
+# A step of the coder settles no more words than this; damaged data could seem to go on forever.
+MOST_WORDS = 8
 MAGNITUDE = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.int64)
 
 
@@ -102,7 +104,7 @@ def encode(ids: np.ndarray) -> bytes:
     out, filled = np.zeros((count, size * 3 + 8), "<u2"), np.zeros(count, np.int64)
 
     def settle() -> None:
-        while True:
+        for _ in range(MOST_WORDS):
             ready, words = narrow(low, width)
             if not len(ready):
                 return
@@ -148,7 +150,7 @@ def decode(data: bytes) -> np.ndarray:
         at += 1
 
     def settle() -> None:
-        while True:
+        for _ in range(MOST_WORDS):
             ready, _ = narrow(low, width)
             if not len(ready):
                 return

@@ -338,12 +338,18 @@ def across_parts(split: DataFrame, links: DataFrame, tables: ScratchTables, word
     labelled = split.join(found, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).drop("component")
     labelled = tables.save(labelled)
     pivots = labelled.where("doc_id = pivot").select("block", F.col("label").alias("main"))
-    apart = labelled.join(pivots, "block").where("label <> main").drop("main").withColumn("active", F.lit(True))
-    portions = apart.select("block", "part").distinct().withColumnRenamed("part", "portion")
-    own = labelled.withColumn("active", F.lit(False)).join(portions, "block")
-    guests = apart.withColumn("portion", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pairs = own.unionByName(guests).withColumn("part", F.col("part") * F.col("parts") + F.col("portion")).drop("portion")
-    pairs = pairs.groupBy("block", "part", "doc_id").agg(F.first("text").alias("text"), F.first("label").alias("label"), F.max("active").alias("active"))
+    others = labelled.select("block", "doc_id", "label").join(pivots, "block").where("label <> main")
+    counts = others.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PART_DOCS).cast("long").alias("portions"))
+    rows = labelled.join(counts, "block").join(pivots, "block").withColumns(
+        {"active": F.col("label") != F.col("main"), "portion": F.pmod(F.xxhash64("doc_id", F.lit(1)), "portions")}
+    )
+    # Every document in its part, once per portion of guests, unless it is a guest there itself.
+    own = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("portions") - 1))).where("not (active and portion = with)")
+    guests = rows.where("active").withColumns(
+        {"with": F.col("portion"), "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))}
+    )
+    pairs = own.withColumn("active", F.lit(False)).unionByName(guests)
+    pairs = pairs.withColumn("part", F.col("part") * F.col("portions") + F.col("with"))
     return tables.save(compare_parts(pairs, words, percent))
 
 

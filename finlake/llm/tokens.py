@@ -2,28 +2,31 @@
 
 The vocabulary's own rules split a text into pieces (runs of letters, digits, runs of marks)
 that are encoded one by one. The same words and pieces come again and again, so their ids are
-remembered, up to a fixed number, and only new pieces go through the library, many in one call.
+remembered, up to a fixed number, and only new pieces go through the library.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Callable
-from itertools import chain
-
-import numpy as np
+from itertools import chain, filterfalse
 
 VOCABULARY = "word_bpe_49k.json"
-WORD_END = "</w>"
 CLOSING_MARKS = ".,;:!?"
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+REMEMBERED_PIECES = 900_000
 # Separators that count as white space here but as marks in the vocabulary's rules, and letters
 # whose lower case depends on their neighbours or takes two characters.
 ODD_CHARACTERS = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "İ")
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """Path of the default vocabulary, in ``folder`` or the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -33,37 +36,38 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, and their names in a text are ordinary text. A null text has
-    no ids. The vocabulary must fold case, compose characters, drop white space and mark the
-    ends of pieces with ``WORD_END``.
+    no ids. The vocabulary must fold case, compose characters, drop white space and spell pieces by
+    their bytes.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import regex
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     rules = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
     pieces_of = regex.compile(next(r["pattern"]["Regex"] for r in rules if r["type"] == "Split")).findall
-    vocabulary = tokenizer.get_vocab()
-    closing = np.zeros(max(vocabulary.values()) + 1, bool)
-    closing[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+    spelling, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), tokenizer.model
+    letters: dict[int, str] = {}
     words_known: dict[str, bytes] = {}
     pieces_known: dict[str, bytes] = {}
 
     def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn_pieces(pieces: list[str]) -> None:
-        """Encode new pieces in one call; each has one closing token, its last."""
-        ids = np.array(tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(closing[ids]) + 1
-        if len(ends) == len(pieces):
-            joined, at = ids.tobytes(), 0
-            for piece, end in zip(pieces, (ends * 4).tolist(), strict=True):
-                pieces_known[piece] = joined[at:end]
-                at = end
+        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def byte_letters(character: str) -> str:
+        """A character as the vocabulary spells its bytes."""
+        return "".join(part for part, _ in spelling.pre_tokenize_str(character))
+
+    def learn_piece(piece: str) -> None:
+        """The vocabulary's merges, without splitting and folding again what is split and folded."""
+        if not (piece.isascii() and piece.isprintable()):
+            for c in set(piece).difference(map(chr, letters)):
+                letters[ord(c)] = byte_letters(c)
+            piece_letters = piece.translate(letters)
         else:
-            pieces_known.update((piece, whole(piece)) for piece in pieces)
+            piece_letters = piece
+        pieces_known[piece] = pack_ids([t.id for t in model.tokenize(piece_letters)])
 
     def ids_of(words: list[str]) -> dict[str, bytes]:
         """Ids of words that are not remembered, from those of their pieces."""
@@ -74,10 +78,10 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
                 split.append((stem, word[len(stem) :]) if len(stem) < len(word) else (stem,))
             else:
                 split.append(pieces_of(word))
-        if len(pieces_known) > REMEMBERED:
+        if len(pieces_known) > REMEMBERED_PIECES:
             pieces_known.clear()
-        if new := set(chain.from_iterable(split)).difference(pieces_known):
-            learn_pieces(list(new))
+        for piece in set(chain.from_iterable(split)).difference(pieces_known):
+            learn_piece(piece)
         return {w: b"".join(map(pieces_known.__getitem__, p)) for w, p in zip(words, split, strict=True)}
 
     def encode(text: str | None) -> bytes:
@@ -86,13 +90,12 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
         if any(c in text for c in ODD_CHARACTERS):
             return whole(text)
         words = unicodedata.normalize("NFC", text).lower().split()
-        try:
-            return b"".join(map(words_known.__getitem__, words))
-        except KeyError:
-            found = ids_of(list(set(words).difference(words_known)))
-        if len(words_known) < REMEMBERED:
-            words_known.update(found)
-            return b"".join(map(words_known.__getitem__, words))
-        return b"".join([words_known[w] if w in words_known else found[w] for w in words])
+        found = ids_of(list(set(filterfalse(words_known.__contains__, words))))
+        words_known.update(found)
+        out = b"".join(map(words_known.__getitem__, words))
+        if len(words_known) > REMEMBERED:
+            for word in found:
+                del words_known[word]
+        return out
 
     return encode
