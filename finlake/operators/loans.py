@@ -100,7 +100,7 @@ def installment_schedule(terms: DataFrame) -> DataFrame:
             "clientId",
             "registerDate",
             n.cast("int").alias("installmentNumber"),
-            F.concat_ws("-", "originationId", F.lpad(n.cast("string"), 3, "0")).alias(
+            F.concat_ws("-", "originationId", F.format_string("%03d", n)).alias(
                 "installmentId"
             ),
             F.add_months("registerDate", n - 1).alias("dueDate"),

@@ -122,7 +122,7 @@ def late_payment_features(labelled: DataFrame, last_year: int) -> DataFrame:
     year = F.year("dueDate").alias("year")
     loans_per_client = (
         labelled.select("clientId", "originationId", F.year("registerDate").alias("_ry"))
-        .where(F.col("clientId").isNotNull())
+        .where(F.col("clientId").isNotNull() & (F.col("_ry") < last_year))
         .distinct()
         .groupBy("clientId", "_ry")
         .agg(F.count(F.lit(1)).alias("_loans"))

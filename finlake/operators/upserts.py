@@ -102,29 +102,21 @@ def current_players(players: DataFrame) -> DataFrame:
     return latest_by_key(versions, ["playerId"], "updatedAt", "versions")
 
 
-def next_in_order(df: DataFrame, key: str, order: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the next greater ``order`` value within the same ``key`` (NULL for the last).
-
-    Rows are range-partitioned on (key, order), so one key with a large share of the rows is
-    spread over several partitions instead of one task. The next value is found within each
-    (partition, key) group; a group's last row takes the first row of the next non-empty
-    partition when that row has the same key. That boundary table holds one row per
-    partition, so it is broadcast.
+def next_in_order(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the next greater ``order`` timestamp within the same ``key`` (NULL for the last).
+
+    The next value is found within each calendar month of a key; a month's last row takes the
+    first value of the key's next month. So one key with a large share of the rows is spread
+    over its months, and which rows stand together depends on the data alone. The second step
+    sees one row per key and month.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        name, F.lead(order).over(Window.partitionBy("_part", key).orderBy(order))
-    )
-    firsts = ranged.groupBy("_part").agg(F.min(F.struct(key, order)).alias("_first"))
-    following = firsts.select(
-        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_next")
-    )
-    joined = local.join(F.broadcast(following), "_part", "left")
-    boundary = F.when(
-        F.col(name).isNull() & (F.col("_next")[key] == F.col(key)), F.col("_next")[order]
-    ).otherwise(F.col(name))
-    return joined.withColumn(name, boundary).drop("_part", "_next")
+    rows = df.withColumn("_month", F.trunc(order, "month"))
+    within = F.lead(order).over(Window.partitionBy(key, "_month").orderBy(order))
+    firsts = rows.groupBy(key, "_month").agg(F.min(order).alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy(key).orderBy("_month"))
+    following = firsts.select(key, "_month", later.alias("_next"))
+    joined = rows.withColumn(name, within).join(following, [key, "_month"], "left")
+    return joined.withColumn(name, F.coalesce(name, "_next")).select(*df.columns, name)
 
 
 def players_history(players: DataFrame) -> DataFrame:

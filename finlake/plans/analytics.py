@@ -24,11 +24,15 @@ def duplicate_player_clusters(spark: SparkSession, root: str) -> DataFrame:
 def payment_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """About ``fraction`` of valid payment records, each kept independently; same seed, same sample.
 
-    Bernoulli sampling inside each task: no shuffle, no count, and no row cap. The sample is
-    reproducible for the same files and seed.
+    A record is kept if the hash of its content, its number among equal records and the seed
+    falls below ``fraction``. So the sample doesn't depend on how the records are stored or read.
     """
-    valid = read_table(spark, root, "loan_payments").where(F.col("corruptRecord").isNull())
-    return valid.sample(withReplacement=False, fraction=fraction, seed=seed)
+    records = read_table(spark, root, "loan_payments")
+    counted = records.where(F.col("corruptRecord").isNull()).groupBy(*records.columns).count()
+    each = counted.withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in records.columns]
+    draw = F.pmod(F.xxhash64(F.lit(seed), "nth", *fields), F.lit(1 << 53)) / float(1 << 53)
+    return each.where(draw < fraction).select(*records.columns)
 
 
 def late_payment_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

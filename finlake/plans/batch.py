@@ -42,7 +42,7 @@ def write_counted(
 ) -> int:
     """Write ``df`` and return the number of rows written, observed during the write itself."""
     obs = Observation()
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, mode, fmt)
+    write_table(df, path, partition_by, mode, fmt, counter=obs)
     try:
         return int(obs.get.get("rows", 0) or 0)
     except Py4JJavaError:
@@ -288,30 +288,29 @@ def read_month(spark: SparkSession, path: str, schema, column: str, month: dt.da
     )
 
 
-VALIDATED = "validated"
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+# What validation adds to a record.
+VERDICT_COLUMNS = ("reason", "rawRecord")
 
 
-def quarantine(validated: DataFrame, out_root: str, fmt: str = "parquet") -> str:
-    """Write validated records in one pass, split into ``outcome=accepted`` and ``outcome=quarantined``.
+def quarantine(validated: DataFrame, out_root: str, fmt: str = "parquet") -> tuple[str, str]:
+    """Write validated records to two tables and return their paths: accepted, quarantined.
 
-    The accepted folder holds accepted rows as they came; the quarantined folder adds the
-    reason and the raw record text. Returns the table path.
+    Accepted rows are stored as they came; quarantined ones also with the reason and the raw
+    record text.
     """
-    path = f"{out_root}/{VALIDATED}"
-    tagged = validated.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    )
-    write_table(tagged, path, "outcome", "errorifexists", fmt)
-    return path
+    accepted, quarantined = f"{out_root}/{ACCEPTED}", f"{out_root}/{QUARANTINED}"
+    write_table(validated.where(F.col("reason").isNull()).drop(*VERDICT_COLUMNS), accepted, fmt=fmt)
+    write_table(validated.where(F.col("reason").isNotNull()), quarantined, fmt=fmt)
+    return accepted, quarantined
 
 
 def originations_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Validate loan records, write accepted and quarantined rows, return the quarantined ones."""
     records = read_table(spark, root, "originations")
-    path = quarantine(quality.validate_originations(records), work_dir(spark, "orig-quarantine"))
+    _, path = quarantine(quality.validate_originations(records), work_dir(spark, "orig-quarantine"))
     return (
         read_path(spark, path)
-        .where(F.col("outcome") == "quarantined")
         .select("originationId", "arrivalTs", "reason")
     )
 
@@ -321,9 +320,8 @@ def payments_quarantine(spark: SparkSession, root: str) -> DataFrame:
     validated = quality.validate_payments(
         read_table(spark, root, "loan_payments"), read_table(spark, root, "originations")
     )
-    path = quarantine(validated, work_dir(spark, "pay-quarantine"))
+    _, path = quarantine(validated, work_dir(spark, "pay-quarantine"))
     return (
         read_path(spark, path)
-        .where(F.col("outcome") == "quarantined")
         .select("paymentId", "arrivalTs", "reason")
     )

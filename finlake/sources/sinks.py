@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,9 +13,12 @@ def write_table(
     partition_by: str | list[str] | None = None,
     mode: str = "errorifexists",
     fmt: str = "parquet",
+    counter: Observation | None = None,
 ) -> None:
     """Write a table by path, optionally partitioned.
 
+    ``counter`` observes the number of ``rows`` in the tasks that write them, behind any shuffle.
+
     The default mode refuses to replace an existing table; pass ``append`` or ``overwrite``.
     Before a partitioned write, rows are rebalanced on the partition columns so that each
     task writes few partition folders instead of one file per folder per task.
@@ -23,6 +26,8 @@ def write_table(
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     if cols:
         df = df.hint("rebalance", *cols)
+    if counter is not None:
+        df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     writer = df.write.format(fmt).mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)

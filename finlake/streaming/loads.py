@@ -8,8 +8,10 @@ checkpoint and resumes where it stopped.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,7 +174,8 @@ def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> N
                 raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
             pending.remove(q)
         if pending:
-            pending[0].awaitTermination(poll_seconds)
+            with contextlib.suppress(StreamingQueryException):  # the loop finds out and stops the others
+                pending[0].awaitTermination(poll_seconds)
     return None
 
 

@@ -98,12 +98,13 @@ def test_lineage_stamp_is_one_value_per_write(spark):
 def test_quarantine_splits_every_row(spark, tmp_path):
     from finlake.operators import quality
     recs = originations(spark)
-    path = batch.quarantine(quality.validate_originations(recs), str(tmp_path))
-    stored = read_path(spark, path)
-    assert stored.count() == recs.count()
-    accepted = read_path(spark, f"{path}/outcome=accepted")
+    accepted, rejected = (
+        read_path(spark, path) for path in batch.quarantine(quality.validate_originations(recs), str(tmp_path))
+    )
+    assert accepted.count() + rejected.count() == recs.count()
+    assert accepted.columns == recs.columns
     assert sorted(r.originationId for r in accepted.collect()) == ["o1", "o5", "o5", "o6", "o6"]
-    assert stored.where(F.col("reason").isNotNull() & F.col("rawRecord").isNull()).count() == 0
+    assert rejected.where(F.col("reason").isNull() | F.col("rawRecord").isNull()).count() == 0
 
 
 def test_registered_loads_count_what_the_tables_hold(spark, data_dir):

@@ -67,14 +67,20 @@ def test_json_export_round_trip_on_odd_rows(spark, data_dir):
 def test_quarantine_accounts_for_every_row(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     recs = read_table(spark, root, "originations")
-    path = batch.quarantine(quality.validate_originations(recs), str(tmp_path / "o"))
-    stored = read_path(spark, path)
-    assert stored.count() == recs.count()
-    accepted = read_path(spark, f"{path}/outcome=accepted").select(*recs.columns)
+    paths = batch.quarantine(quality.validate_originations(recs), str(tmp_path / "o"))
+    accepted, rejected = (read_path(spark, path) for path in paths)
+    assert accepted.count() + rejected.count() == recs.count()
     assert not (multiset(accepted) - multiset(recs))
     pays = read_table(spark, root, "loan_payments")
-    ppath = batch.quarantine(quality.validate_payments(pays, recs), str(tmp_path / "p"))
-    assert read_path(spark, ppath).count() == pays.count()
+    paths = batch.quarantine(quality.validate_payments(pays, recs), str(tmp_path / "p"))
+    assert sum(read_path(spark, path).count() for path in paths) == pays.count()
+
+
+def test_audit_sample_does_not_depend_on_file_splits(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    read_table(spark, root, "loan_payments").repartition(7, "paymentId").write.parquet(str(tmp_path / "loan_payments.parquet"))
+    a = multiset(analytics.payment_audit_sample(spark, root))
+    assert a and a == multiset(analytics.payment_audit_sample(spark, str(tmp_path)))
 
 
 def test_preview_rows_come_from_the_totals(spark, data_dir):
@@ -135,6 +141,24 @@ def test_forecast_covers_the_weeks_after_the_data(spark, data_dir):
     assert all(r.lower <= r.forecast_total_deposit_amount <= r.upper for r in fc)
 
 
+def test_history_of_many_players_is_right(spark, tmp_path):
+    from pyspark.sql import Window as W
+
+    # 200,000 made-up versions; player 0 has a third of them.
+    text = [F.lit("x").alias(c) for c in ("name", "surname", "email", "phone", "birthDate", "country")]
+    player = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("playerId")
+    at = F.timestamp_seconds(F.lit(1_600_000_000) + F.pmod(F.xxhash64("id"), F.lit(90_000_000))).alias("updatedAt")
+    players = spark.range(200_000).select(player, *text, at)
+    upserts.players_history(players).write.parquet(str(tmp_path / "h"))
+    got = spark.read.parquet(str(tmp_path / "h"))
+    plain = players.select("playerId", "updatedAt").distinct().withColumn(
+        "next", F.lead("updatedAt").over(W.partitionBy("playerId").orderBy("updatedAt"))
+    )
+    same = got.join(plain, (got.playerId == plain.playerId) & (got.valid_from == plain.updatedAt) & got.valid_to.eqNullSafe(plain.next))
+    assert got.count() == plain.count() == same.count()
+    assert got.where("is_current").groupBy("playerId").count().where("count > 1").count() == 0
+
+
 def test_next_version_crosses_partitions_for_a_hot_player(spark):
     import datetime as dt
     from pyspark.sql import Window as W
@@ -143,6 +167,6 @@ def test_next_version_crosses_partitions_for_a_hot_player(spark):
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(1, base + dt.timedelta(hours=i)) for i in range(200)] + [(p, base) for p in range(2, 40)]
     df = spark.createDataFrame(rows, "playerId long, updatedAt timestamp")
-    got = upserts.next_in_order(df, "playerId", "updatedAt", "valid_to", partitions=7)
+    got = upserts.next_in_order(df, "playerId", "updatedAt", "valid_to")
     want = df.withColumn("valid_to", F.lead("updatedAt").over(W.partitionBy("playerId").orderBy("updatedAt")))
     assert multiset(got.select("playerId", "updatedAt", "valid_to")) == multiset(want)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from finlake.operators import deposits, loans, upserts
@@ -49,15 +50,15 @@ def test_streaming_load_equals_batch_and_restart_adds_nothing(spark, tmp_path):
     assert norm(totals.select(*loans.LOAN_KEYS, "value")) == norm(loans.origination_totals(flat))
 
 
-def test_failing_stream_stops_the_others(spark, tmp_path):
-    import pytest
+@pytest.mark.parametrize("first", [True, False])
+def test_failing_stream_stops_the_others(spark, tmp_path, first):
     land(payments(spark), str(tmp_path / "in_p"), "arrivalTs")
     src = loads.read_landing(spark, str(tmp_path / "in_p"), PAYMENTS_LANDED, "parquet", 1)
     bad = src.select(F.raise_error(F.lit("boom")).alias("x"))
     slow = loads.start_append(src, str(tmp_path / "ok"), str(tmp_path / "c1"), trigger={"processingTime": "1 second"})
     failing = loads.start_append(bad, str(tmp_path / "bad"), str(tmp_path / "c2"), trigger=loads.DRAIN)
     with pytest.raises(RuntimeError):
-        loads.await_all([slow, failing])
+        loads.await_all([failing, slow] if first else [slow, failing])
     assert not slow.isActive
 
 
