@@ -18,6 +18,7 @@ through it, and only those that don't are compared across parts.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -39,16 +40,24 @@ FANOUT = 8
 class Segments:
     """How sets are cut so that similar ones share a segment.
 
-    Sets are cut for every range of sizes from one power of two to the next, and again for
-    pairs on both sides of a power. ``differing`` is the most elements that two similar sets in
-    a range can have outside their intersection. There are more segments than that by a slack.
-    Equal empty segments say nothing; a set with as many of them as the slack is cut once more
-    with another hash, until it has fewer. Two similar sets meet at the latest when one of them
-    stops: then it has fewer empty segments than the pair has equal ones.
+    Sets are cut for every range of sizes, and again for pairs on both sides of a range's end.
+    ``differing`` is the most elements that two similar sets in a range can have outside their
+    intersection. There are more segments than that by a slack. Segments with fewer than ``least``
+    elements say little and are left out; a set with as many of them as the slack is cut once more
+    with another hash and more slack, until it has fewer. Two similar sets meet at the latest when one of them
+    stops: then it has fewer small segments than the pair has equal ones.
+
+    At 85 % and more, segments are large enough on average to leave out those of one element,
+    which unlike documents often share.
     """
 
     def __init__(self, percent: int):
         self.percent = percent
+        self.least = 2 if percent >= 85 else 1
+        # Ranges must be wide enough that similar sets are in the same or in neighbouring ones.
+        self.ends = [1]
+        while self.ends[-1] < 1 << 50:
+            self.ends.append(-(-self.ends[-1] * max(135, 10_200 // percent) // 100))
 
     def differing(self, a: int, b: int) -> int:
         """Most elements outside the intersection of similar sets of sizes up to ``a`` and ``b``."""
@@ -56,29 +65,31 @@ class Segments:
 
     def ranges(self, size: int) -> Iterator[tuple[int, int]]:
         """(number of the range, ``differing``) for each range that a set of this size is in."""
-        low = 1 << (size.bit_length() - 1)
-        top = 2 * low - 1
-        yield 2 * size.bit_length(), self.differing(top, top)
-        if size * 100 >= (top + 1) * self.percent:
-            yield 2 * size.bit_length() + 1, self.differing(top, top * 100 // self.percent)
+        k = bisect_right(self.ends, size)
+        low, end = self.ends[k - 1], self.ends[k]
+        yield 2 * k, self.differing(end - 1, end - 1)
+        if size * 100 >= end * self.percent:
+            yield 2 * k + 1, self.differing(end - 1, (end - 1) * 100 // self.percent)
         if size * self.percent <= (low - 1) * 100:
-            yield 2 * size.bit_length() - 1, self.differing(low - 1, (low - 1) * 100 // self.percent)
+            yield 2 * k - 1, self.differing(low - 1, (low - 1) * 100 // self.percent)
 
     def keys(self, elements: np.ndarray) -> Iterator[np.ndarray]:
-        """Hashes of the set's non-empty segments. Equal keys mean equal segments."""
+        """Hashes of the set's segments. Equal keys mean equal segments."""
         for number, differing in self.ranges(len(elements)):
-            slack = 1 + differing // 16
-            count, turn = differing + slack, 0
+            turn = 0
             while True:
+                slack = 1 + differing * (turn + 2) // 10
+                count, least = differing + slack, self.least if turn < 3 else 1
                 salt = mix(np.array([number * 1_000_003 + turn], np.uint64))
                 spread = mix(elements ^ salt)
                 place = (spread >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
                 order = np.argsort(place, kind="stable")
                 placed = place[order]
-                first = np.flatnonzero(np.diff(placed, prepend=-1 if len(placed) else 0) != 0)
+                first = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+                full = np.diff(first, append=len(placed)) >= min(least, len(elements))
                 sums = np.add.reduceat(mix(spread + salt)[order], first)
-                yield mix(sums + placed[first] * salt)
-                if count - len(first) < slack:
+                yield mix(sums + placed[first] * salt)[full]
+                if count - np.count_nonzero(full) < slack:
                     break
                 turn += 1
 
