@@ -96,8 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> np.n
     sample = chosen[0].unionAll(chosen[1])  # bounded by sample_rows, so it may be broadcast
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     ordered = texts.repartition(1).sortWithinPartitions(order, "label").select("text", "label")
-    weights = ordered.mapInArrow(fit_batches, "weights binary").first()[0]
-    return np.frombuffer(weights, np.float32) if weights else None
+    fitted = ordered.mapInArrow(fit_batches, "weights binary").first()
+    return np.frombuffer(fitted.weights, np.float32) if fitted and fitted.weights else None
 
 
 def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:

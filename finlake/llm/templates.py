@@ -20,7 +20,11 @@ from finlake.sources.scratch import ScratchTables
 # Records end after a line break and after a sentence; the mark is set there to split by it.
 RECORD_ENDS = ("\n", ". ")
 MARK = "\x01"
+# Tokens with digits give way to one character, and so do several in a row: a row of figures has
+# nothing in common with another.
 VARIABLE_FIELD = r"\S*\d\S*"
+FIELD = "\x02"
+FIELDS = "[ \x02]*\x02[ \x02]*"
 
 
 def records(text: Column) -> Column:
@@ -43,7 +47,7 @@ def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
     """
 
     def fields(record: Column) -> Column:
-        masked = F.when(record.rlike(r"\d"), F.regexp_replace(record, VARIABLE_FIELD, "<*>")).otherwise(record)
+        masked = F.when(record.rlike(r"\d"), F.regexp_replace(F.regexp_replace(record, VARIABLE_FIELD, FIELD), FIELDS, FIELD)).otherwise(record)
         return F.struct(F.length(record).alias("size"), F.rtrim(masked).alias("text"))
 
     def halves(r: Column) -> Column:
