@@ -58,7 +58,9 @@ PATTERN = re.compile(
     |\b(?:{'|'.join(TITLES)})\b\.?[ ](?P<titled>{SURNAME})""",
     re.VERBOSE,
 )
-PERSONAL_WORDS = frozenset([*GENDERED, *TITLES, *(f"{t}." for t in TITLES)])
+# Every entity holds a digit, an @, a listed name or a title. Names also count inside of words, so
+# this finds each text that PATTERN finds.
+SIGNS = "|".join([r"\p{Nd}", "@", *GENDERED, *TITLES])
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
@@ -162,11 +164,7 @@ def draw_distinct(found: DataFrame, key: bytes, tables: ScratchTables) -> DataFr
 
 def may_have_entities(texts: pa.Array) -> np.ndarray:
     """A quick test that spares most texts the full search."""
-    found = np.asarray(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)).copy()
-    for i in np.flatnonzero(~found):
-        text = texts[int(i)].as_py()
-        found[i] = bool(text) and not PERSONAL_WORDS.isdisjoint(text.split())
-    return found
+    return np.asarray(pc.fill_null(pc.match_substring_regex(texts, SIGNS), False))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:

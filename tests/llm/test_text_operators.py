@@ -41,6 +41,14 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert [got[i].n_replaced for i in range(5)] == [2, 2, 3, 0, 0] and got[3].text is None and got[4].text == "no data"
 
 
+def test_names_beside_punctuation_are_replaced(spark):
+    texts = ["Thanks, Anna.", "(Mr Smith)", "Anna-Lena", "Ask Ольга!", "nothing here"]  # made-up people
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(frame(spark, texts), b"key").collect()}
+    assert [got[i].n_replaced for i in range(5)] == [1, 1, 1, 1, 0]
+    assert "Anna" not in got[0].text and "Smith" not in got[1].text and "Ольга" not in got[3].text
+    assert got[0].text[8:-1] == got[2].text.split("-")[0]
+
+
 def test_edited_benchmark_items_are_found(spark):
     words = PROSE[3].split()[:30]
     edited = " ".join("changed" if k % 9 == 4 else w for k, w in enumerate(words))
