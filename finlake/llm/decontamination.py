@@ -1,19 +1,19 @@
 """Finding benchmark items in training texts, also edited or paraphrased ones.
 
-Word n-grams of the items are seeds. Each item keeps the half of its n-grams that is rarest in
-the corpus, so a seed says something about the item, and an item copied into very many documents
-keeps seeds all the same. Passages around seeds are then aligned with the item, word by word, by
+All word n-grams of the items are seeds, so a passage that shares any n-gram with an item is a
+candidate, however often the n-gram occurs elsewhere. Candidates that share too few words with the
+item to reach the score are left out; the others are aligned with it, word by word, by
 Smith-Waterman. The alignment score tells a copy with edits from a chance match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm import prefilter
@@ -69,16 +69,25 @@ def best_alignments(passages: list[np.ndarray], items: list[np.ndarray]) -> np.n
     return best
 
 
-def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for at in range(0, len(rows), 256):
-            part = rows.iloc[at : at + 256]
-            if len(part):
+def align(min_score: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scores of pairs of a passage and an item, without pairs that can't reach ``min_score``.
+
+    A score is at most the share of the item's words that the passage has.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            near = [np.isin(item, passage).mean() >= min_score for passage, item in zip(rows["passage"], rows["words"], strict=True)]
+            rows = rows[np.array(near, bool)]
+            for at in range(0, len(rows), 256):
+                part = rows.iloc[at : at + 256]
                 best = best_alignments(list(part["passage"]), list(part["words"]))
                 out = part[["doc_id", "item_id", "start"]].copy()
                 out["score"] = best / part["words"].map(len).to_numpy()
                 yield out
 
+    return run
+
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) -> DataFrame:
     """Documents' passages that match benchmark items.
@@ -131,15 +140,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
     found = tables.save(
         docs.select("doc_id", "text").mapInArrow(passages, f"doc_id {doc_type}, start long, passage {longs}, grams {longs}")
     )
-    counts = found.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("count"))
-    seeds = tables.save(item_grams.join(counts, "gram").withColumn("rank", rank).where("rank <= 0.5").select("gram", "item_id"))
     pairs = (
         found.select("doc_id", "start", "passage", F.explode("grams").alias("gram"))
-        .join(seeds, "gram").drop("gram").distinct()
+        .join(item_grams, "gram").drop("gram").distinct()
     )
     scored = pairs.join(items.select("item_id", "words"), "item_id").mapInPandas(
-        align, f"doc_id {doc_type}, item_id {id_type}, start long, score double"
+        align(min_score), f"doc_id {doc_type}, item_id {id_type}, start long, score double"
     )
     return scored.where(F.col("score") >= min_score)
 

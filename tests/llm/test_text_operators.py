@@ -49,6 +49,15 @@ def test_names_beside_punctuation_are_replaced(spark):
     assert got[0].text[8:-1] == got[2].text.split("-")[0]
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    words = PROSE[3].split()[:38]
+    edited = " ".join("changed" if k % 6 == 5 else w for k, w in enumerate(words))
+    texts = [f"{PROSE[6]} {' '.join(words)} {PROSE[7]}", f"{PROSE[8]} {edited} {PROSE[9]}", PROSE[10]]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    scores = {r.doc_id: r.score for r in decontamination.find_items(frame(spark, texts), items).collect()}
+    assert scores.keys() == {0, 1} and scores[0] == 1 and 0.7 < scores[1] < 0.8
+
+
 def test_edited_benchmark_items_are_found(spark):
     words = PROSE[3].split()[:30]
     edited = " ".join("changed" if k % 9 == 4 else w for k, w in enumerate(words))
