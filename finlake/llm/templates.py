@@ -6,6 +6,9 @@ are variable, and so is whatever differs between records that otherwise agree: a
 template with another if the first half of its tokens agrees, or the last half. One differing
 field, wherever it is, leaves one of the two the same.
 
+Copies of a document share all their records, which doesn't make these boilerplate. So a template
+counts only where it stands beside other text, in documents that have a passage of their own.
+
 Everything is built-in Spark SQL. The tree is a hash of the path, so counting the documents of
 each template is one aggregation with a map-side combine, and no leaf is gathered anywhere.
 """
@@ -74,43 +77,61 @@ def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
 
 
 def drop_recurring(
-    docs: DataFrame, min_docs: int = 3, min_chars: int = 16, min_half: int = 48, copy_share: float = 0.5
+    docs: DataFrame, min_docs: int = 3, min_chars: int = 16, min_half: int = 48, copy_share: float = 0.5, own_share: float = 0.15
 ) -> DataFrame:
     """Documents without the records whose template occurs in ``min_docs`` or more of them.
 
-    Only ``text`` (and ``n_chars``, where there is one) changes. A document that consists of
-    recurring records for more than ``copy_share`` of its characters is a copy of others, not a
-    text with boilerplate in it; it stays whole, for near-duplicate removal to judge. Every row
-    counts as a document, also where rows share an id or have none. Null and empty texts stay as
-    they are.
+    Only ``text`` (and ``n_chars``, where there is one) changes. Copies of a document don't make
+    its text recur: a document counts if records shared with others are at most ``copy_share`` of
+    its characters, or if it has ``own_share`` of them in one passage of its own. Copies with
+    scattered edits have neither. What recurs is dropped from every document, copies too, whatever
+    its share. Null and empty texts stay as they are.
     """
     tables = ScratchTables(docs.sparkSession, "templates")
+    row = ["_row", "_check"]
     found = docs.where(F.length("text") >= min_chars).select(
         F.xxhash64("doc_id", "text").alias("_row"),
         F.crc32(F.col("text").cast("binary")).alias("_check"),
+        F.length("text").alias("_chars"),
         keyed_records(F.col("text"), min_chars, min_half).alias("_records"),
     )
     found = tables.save(found)
 
-    each = found.select(F.explode(F.array_distinct(F.flatten("_records.keys"))).alias("_key"))
-    recurring = tables.save(each.groupBy("_key").count().where(F.col("count") >= min_docs).select("_key"))
+    def frequent(keys: Column, rows: DataFrame) -> DataFrame:
+        each = rows.select(F.explode(F.array_distinct(keys)).alias("_key"))
+        return tables.save(each.groupBy("_key").count().where(F.col("count") >= min_docs).select("_key"))
+
+    shared = (
+        found.select(*row, "_chars", F.explode("_records").alias("_r"))
+        .select(*row, "_chars", "_r.place", "_r.size", F.explode("_r.keys").alias("_key"))
+        .join(frequent(F.flatten("_records.keys"), found), "_key")
+        .groupBy(*row, "_chars")
+        .agg(F.collect_set(F.struct("place", "size")).alias("_hits"), F.collect_set(F.struct("place", "_key")).alias("_keys"))
+        .withColumn("_size", F.aggregate("_hits.size", F.lit(0), lambda a, b: a + b))
+        .select(*row, "_chars", F.col("_hits.place").alias("_places"), "_keys", "_size")
+    )
+    shared = tables.save(shared)
+
+    def longer(run: Column, record: Column) -> Column:
+        now = F.when(F.array_contains("_places", record["place"]), 0).otherwise(run["now"] + record["size"])
+        return F.struct(now.alias("now"), F.greatest(run["longest"], now).alias("longest"))
 
+    is_host = F.col("_size") <= F.col("_chars") * copy_share
+    own = F.aggregate("_records", F.struct(F.lit(0).alias("now"), F.lit(0).alias("longest")), longer)["longest"]
+    others = found.drop("_chars").join(shared.where(~is_host), row).where(own >= F.col("_chars") * own_share)
+    hosts = shared.where(is_host).select("_keys").unionAll(others.select("_keys"))
     hits = (
-        found.select("_row", "_check", F.explode("_records").alias("_r"))
-        .select("_row", "_check", "_r.place", "_r.size", F.explode("_r.keys").alias("_key"))
-        .join(recurring, "_key")
-        .groupBy("_row", "_check")
-        .agg(F.collect_set(F.struct("place", "size")).alias("_hits"))
-        .select("_row", "_check", F.col("_hits.place").alias("_places"),
-                F.aggregate("_hits.size", F.lit(0), lambda a, b: a + b).alias("_size"))
+        shared.select(*row, F.inline("_keys"))
+        .join(frequent(F.col("_keys._key"), hosts), "_key")
+        .groupBy(*row).agg(F.collect_set("place").alias("_places"))
     )
     marked = docs.withColumns(
         {"_row": F.xxhash64("doc_id", "text"), "_check": F.crc32(F.col("text").cast("binary"))}
-    ).join(tables.save(hits), ["_row", "_check"], "left")
+    ).join(tables.save(hits), row, "left")
     rest = F.concat_ws("", F.filter(records(F.col("text")), lambda _, i: ~F.array_contains("_places", i)))
-    is_host = F.col("_places").isNotNull() & (F.col("_size") <= F.length("text") * copy_share)
-    out = marked.withColumn("text", F.when(is_host, rest).otherwise(F.col("text")))
+    changed = F.col("_places").isNotNull()
+    out = marked.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(is_host, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)

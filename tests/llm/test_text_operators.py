@@ -22,6 +22,18 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got == {i: f"{PROSE[i]}.\n" if i < 5 else t for i, t in enumerate(texts)}
 
 
+def test_boilerplate_goes_from_documents_that_hardly_have_more(spark):
+    prose = [p.translate(str.maketrans("0123456789", "abcdefghij")).split() for p in PROSE]
+    passage = "".join(f"{' '.join(prose[11][k : k + 12])}.\n" for k in range(0, 60, 12))
+    own = [f"{' '.join(p[:20])}.\n" for p in prose[:5]]
+    lines = [f"{' '.join(p[20:32])}.\n" for p in prose[:10]]
+    copies = ["".join([*lines[:k], f"{' '.join(prose[k][40:52])}.\n", *lines[k + 1 :]]) for k in (2, 4, 6, 8)]  # one line changed in each
+    kept = [*own, *copies, *["".join(lines)] * 3]
+    texts = [t + passage if i < 9 else t for i, t in enumerate(kept)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring(frame(spark, texts)).collect()}
+    assert got == dict(enumerate(kept))
+
+
 def test_secrets_have_places_and_owners(spark):
     example, live = "abcdef123456", "zyxwvu987654"
     texts = [f"é token={example} end" for _ in range(4)] + [f'API_KEY: "{live}"', "token=abc", None]
