@@ -28,16 +28,69 @@ from pyspark.sql import types as T
 
 from finlake.sources.scratch import ScratchTables
 
-# Given names by (script, gender).
+# Given names by (script, gender). No name is in two groups.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Carmen Charlotte Claire Elena Emma Eva Hannah Isabel Julia Laura Lucia Maria Marie Nina Paula Sarah Sofia Sophie",
-    ("latin", "m"): "Adam Antonio Carlos Daniel David Felix Henry Jack James Jean John Juan Lukas Martin Max Michael Paul Peter Pierre Thomas",
-    ("cyrillic", "f"): "Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
-    ("cyrillic", "m"): "Алексей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей",
+    ("latin", "f"): """
+        Abigail Adriana Agnes Aisha Alexandra Alice Alicia Alison Amanda Amelia Amy Ana Andrea Angela Angelika
+        Anita Anja Anke Ann Anna Anne Annette Antonia Ashley Astrid Audrey Barbara Beatrice Beatriz Bettina
+        Betty Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Catherine Cecilia Charlotte Chiara
+        Chloe Christina Christine Cindy Claire Clara Claudia Cristina Cynthia Deborah Denise Diana Diane Donna
+        Doris Dorothy Elena Elisabeth Elizabeth Ella Elsa Emily Emma Erika Esther Eva Evelyn Fatima Fiona
+        Florence Francesca Franziska Frida Gabriela Gabriele Giulia Gloria Hanna Hannah Heather Heidi Heike
+        Helen Helena Helga Ines Inga Ingrid Inés Irene Irina Isabel Isabella Jacqueline Jana Jane Janet Janice
+        Jennifer Jessica Joan Johanna Joyce Judith Judy Julia Julie Karen Karin Katharina Katherine Kathleen
+        Katja Kelly Kimberly Kristin Larissa Laura Lea Lena Leonie Linda Lisa Lucia Lucy Luisa Lynn Madeleine
+        Magdalena Manuela Margaret Margarita Maria Marie Marina Marion Marta Martha Martina Mary Megan Melanie
+        Melissa Michelle Monika Mónica Nadia Nancy Natalia Natalie Nicole Nina Nora Olga Olivia Pamela Patricia
+        Paula Petra Pilar Priya Rachel Rebecca Regina Renate Rita Rosa Ruth Sabine Samantha Sandra Sara Sarah
+        Sharon Shirley Silvia Simone Sofia Sonja Sophie Stefanie Stephanie Susan Susanne Svetlana Sylvia Tanja
+        Tatiana Teresa Theresa Tina Ursula Valentina Valerie Vanessa Vera Veronica Victoria Virginia Wendy
+        Yvonne Zoe
+    """,
+    ("latin", "m"): """
+        Aaron Adam Adrian Ahmed Alan Albert Alejandro Alessandro Alex Alexander Alexandre Alfred Ali Andreas
+        Andrew André Andrés Angelo Anthony Antoine Anton Antonio Arnold Arthur Axel Ben Benjamin Bernard Bernd
+        Bernhard Björn Boris Brandon Brian Bruce Bruno Carl Carlos Charles Christoph Christopher Claude Claus
+        Craig Cristian Daniel David Dennis Diego Dieter Dirk Dmitri Dominik Donald Douglas Dylan Edgar Eduardo
+        Edward Emil Emmanuel Enrique Eric Erich Erik Ernst Ethan Eugene Fabian Federico Felix Ferdinand Fernando
+        Florian Francesco Francisco Franz François Fred Frederick Friedrich Gabriel Gary Georg George Georges
+        Gerald Gerhard Gilbert Giovanni Giuseppe Greg Gregory Guillaume Gustav Günter Hans Harald Harold Harry
+        Hassan Heinrich Heinz Helmut Henry Herbert Hermann Howard Hugo Ian Igor Ivan Jack Jacob Jacques Jakob
+        James Jan Jason Javier Jean Jeff Jeffrey Jens Jeremy Jerry Jesús Jim Joachim Joe Joel Johann Johannes
+        John Jonas Jonathan Jorge Josef Joseph Joshua José Juan Julian Julien Justin Jürgen Karl Keith Kenneth
+        Kevin Klaus Konrad Kurt Kyle Larry Lars Laurent Lawrence Leo Leon Leonardo Louis Luc Luca Lucas Luis
+        Lukas Manfred Manuel Marc Marcel Marco Marcus Mario Markus Martin Mateo Matteo Matthew Matthias Maurice
+        Max Maximilian Michael Michel Miguel Mike Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Nikolai Noah
+        Norbert Oliver Olivier Oscar Oskar Otto Pablo Paolo Pascal Patrick Paul Pedro Peter Philip Philipp
+        Philippe Pierre Rafael Rainer Ralf Ralph Ramón Raymond Reinhard René Ricardo Richard Robert Roberto
+        Roger Roland Rolf Ronald Roy Rudolf Russell Ryan Samuel Santiago Scott Sean Sebastian Sergei Sergio
+        Simon Stefan Stephen Steve Steven Sven Theo Theodor Thierry Thomas Tim Timothy Tobias Tom Tony Ulrich
+        Uwe Victor Vincent Vladimir Walter Werner Wilhelm William Wolfgang Yusuf Zachary
+    """,
+    ("cyrillic", "f"): """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Диана Евгения
+        Екатерина Елена Елизавета Зоя Инна Ирина Карина Кира Ксения Лариса Лидия Любовь Людмила Маргарита Марина
+        Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Раиса Светлана София Софья Тамара Татьяна Ульяна
+        Юлия Яна
+    """,
+    ("cyrillic", "m"): """
+        Александр Алексей Анатолий Андрей Антон Аркадий Артур Артём Борис Вадим Валентин Валерий Василий Виктор
+        Виталий Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван
+        Игорь Илья Кирилл Константин Леонид Максим Марк Матвей Михаил Никита Николай Олег Павел Пётр Роман
+        Руслан Семён Сергей Станислав Степан Тимофей Фёдор Юрий Яков Ярослав
+    """,
 }
 GENDERED = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
 # Titles that announce a surname.
 TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Г-н Г-жа".split()
+# What stands before a full name, also one that isn't listed. Behind Herr and Frau, a second
+# capitalised word is mostly a common noun.
+INTRODUCTIONS = [
+    "name is", "Name:", "I am", "signed by", "Name ist", "ich heiße", "Ich heiße", "m'appelle", "me llamo", "Me llamo", "nombre es", "зовут",
+    *(t for t in TITLES if t not in ("Herr", "Frau")),
+]
+# Given names that are also common words count only before a surname.
+COMMON_WORDS = "Bill Frank Grace Mark Rose".split()
 # Parts of which surrogate surnames are made, by script: beginnings, middles, ends. Women's
 # Cyrillic surnames have endings of their own.
 SURNAME_PARTS = {
@@ -46,7 +99,22 @@ SURNAME_PARTS = {
     "cyrillic": ("Бар Вол Гор Дан Зар Кар Лоб Мор Нов Рос Сав Тар".split(), "а е и о у ад ел ин ол ор".split(), "енко ин ич ко ов ский".split()),
 }
 CYRILLIC = re.compile("[Ѐ-ӿ]")
-SURNAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+SURNAME = r"(?!(?:The|This|That|These|They|And|But|Der|Die|Und|Les|Los|Las)\b)[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+CAPITALISED = re.compile(rf"\b{SURNAME}")
+BETWEEN_HYPHENS = re.compile("[^-]+")
+
+
+def any_of(words: list[str]) -> str:
+    """A pattern for a choice of words that looks at each letter once."""
+    ends = {first: [w[1:] for w in words if w[:1] == first] for first in sorted({w[0] for w in words if w})}
+    choice = "|".join(re.escape(first) + any_of(rest) for first, rest in ends.items())
+    return f"(?:{choice})" + "?" * ("" in words) if choice else ""
+
+
+GIVEN = any_of([*GENDERED])
+# Between given name and surname: initials, and words such as "van der".
+BETWEEN = r"(?:[ ][^\W\d_]\.){0,2}[ ](?:(?:von|van|de|del|della|di|da|du|dos|la|der|den)[ ]){0,2}"
+FULL_NAME = rf"{GIVEN}\b{BETWEEN}{SURNAME}"
 PATTERN = re.compile(
     rf"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d.]*\d))
@@ -54,21 +122,40 @@ PATTERN = re.compile(
     |(?P<number>(?<![\w.-])(?:\d{{4}}[ -]?){{3}}\d{{1,7}}(?![\w-]))
     |(?P<iban>\b[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
     |(?P<identity>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-    |\b(?P<given>{'|'.join(GENDERED)})\b(?:[ ](?P<surname>{SURNAME}))?
-    |\b(?:{'|'.join(TITLES)})\b\.?[ ](?P<titled>{SURNAME})""",
+    |\b(?P<given>{GIVEN})\b(?:{BETWEEN}(?!{FULL_NAME})(?P<surname>{SURNAME}))?
+    |\b(?:{any_of(INTRODUCTIONS)}\.?[ ](?!{GIVEN}\b)|(?={any_of(COMMON_WORDS)}\b))(?P<first>{SURNAME}){BETWEEN}(?P<last>{SURNAME})
+    |\b{any_of(TITLES)}\b\.?[ ](?!{FULL_NAME})(?:(?:von|van|de|der|la)[ ]){{0,2}}(?P<titled>{SURNAME})""",
     re.VERBOSE,
 )
-# Every entity holds a digit, an @, a listed name or a title. Names also count inside of words, so
+# Every entity holds a digit or an @, or a listed name, or follows a title or another introduction. Names also count inside of words, so
 # this finds each text that PATTERN finds.
-SIGNS = "|".join([r"\p{Nd}", "@", *GENDERED, *TITLES])
+SIGNS = "|".join([r"\p{Nd}", "@", *GENDERED, *COMMON_WORDS, *TITLES, *INTRODUCTIONS])
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of every entity; the parts of a name are entities of their own."""
+    """(start, end, kind, value) of every entity in order; the parts of a name are entities of their own.
+
+    A surname found anywhere in the text is also found where it stands alone.
+    """
+    found, surnames, given = [], set(), set()
     for m in PATTERN.finditer(text):
         for group, value in m.groupdict().items():
             if value:
-                yield (*m.span(group), "surname" if group == "titled" else group, value)
+                kind = "surname" if group in ("first", "last", "titled") else group
+                found.append((*m.span(group), kind, value))
+                if kind == "surname":
+                    surnames.update([value, *(p for p in value.split("-") if p[:1].isupper())])
+        if m["given"] and m["surname"]:
+            given.add(m["given"])
+    at, only_surnames = 0, surnames - given
+    for start, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for m in CAPITALISED.finditer(text, at, start) if surnames else ():
+            for part in [m] if m[0] in surnames else BETWEEN_HYPHENS.finditer(text, *m.span()):
+                if part[0] in surnames:
+                    yield (*part.span(), "surname", part[0])
+        if kind:
+            yield start, end, "surname" if kind == "given" and value in only_surnames else kind, value
+        at = end
 
 
 def random_digits(key: bytes, *parts: str) -> Iterator[int]:

@@ -56,11 +56,27 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
 def test_names_beside_punctuation_are_replaced(spark):
     texts = ["Thanks, Anna.", "(Mr Smith)", "Anna-Lena", "Ask Ольга!", "nothing here"]  # made-up people
     got = {r.doc_id: r for r in surrogates.replace_personal_data(frame(spark, texts), b"key").collect()}
-    assert [got[i].n_replaced for i in range(5)] == [1, 1, 1, 1, 0]
+    assert [got[i].n_replaced for i in range(5)] == [1, 1, 2, 1, 0]
     assert "Anna" not in got[0].text and "Smith" not in got[1].text and "Ольга" not in got[3].text
     assert got[0].text[8:-1] == got[2].text.split("-")[0]
 
 
+def test_people_are_replaced_wherever_they_are_named(spark):
+    texts = [  # made-up people
+        "Schmidt rang. Anna Schmidt called. Schmidt's car left.", "Robert Miller wrote.", "My name is Zebulon Pikeson.",
+        "Dr. Anna Maria Schmidt and Robert J. van Miller", "Elena Martin spoke. Martin left.", "Mark the date. The Baker shop",
+    ]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(frame(spark, texts), b"key").collect()}
+    assert [got[i].n_replaced for i in range(6)] == [4, 2, 2, 5, 2 + 1, 0]
+    new = got[0].text.split()[0]
+    assert got[0].text.count(new) == 3 and new in got[3].text and "Schmidt" not in got[0].text + got[3].text
+    assert got[1].text.split()[1] == got[3].text.split()[-1] != "Miller"
+    assert "Zebulon" not in got[2].text and "Pikeson" not in got[2].text
+    assert got[4].text.split()[1] == got[4].text.split()[3] != "Martin"
+    names = [n for group in surrogates.GIVEN_NAMES.values() for n in group.split()]
+    assert len(names) == len(set(names))
+
+
 def test_edited_copies_are_found_beside_verbatim_ones(spark):
     words = PROSE[3].split()[:38]
     edited = " ".join("changed" if k % 6 == 5 else w for k, w in enumerate(words))
