@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm import prefilter
-from finlake.llm.words import hash_words, mix
+from finlake.llm.words import hash_words, mix, text_batches
 from finlake.sources.scratch import ScratchTables
 
+# Words of passages aligned side by side, padding included.
+ALIGNED_WORDS = 1 << 18
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
@@ -79,8 +81,14 @@ def align(min_score: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
         for rows in batches:
             near = [np.isin(item, passage).mean() >= min_score for passage, item in zip(rows["passage"], rows["words"], strict=True)]
             rows = rows[np.array(near, bool)]
-            for at in range(0, len(rows), 256):
-                part = rows.iloc[at : at + 256]
+            rows = rows.iloc[np.argsort(rows["passage"].map(len).to_numpy(int), kind="stable")]
+            lengths = rows["passage"].map(len).to_numpy(int)
+            at = end = 0
+            while at < len(rows):
+                # The longest passage comes last, and others are padded to its length.
+                while end < len(rows) and (end == at or (end + 1 - at) * lengths[end] <= ALIGNED_WORDS):
+                    end += 1
+                part, at = rows.iloc[at:end], end
                 best = best_alignments(list(part["passage"]), list(part["words"]))
                 out = part[["doc_id", "item_id", "start"]].copy()
                 out["score"] = best / part["words"].map(len).to_numpy()
@@ -112,7 +120,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Passages around possible seeds; seeds closer than an item's length share one."""
         maybe = prefilter.unpack(shared.value)
-        for batch in batches:
+        for batch in text_batches(batches):
             words = hash_words(batch["text"])
             grams = ngrams(words.hashes)
             hits = np.flatnonzero(maybe[prefilter.places(grams)])

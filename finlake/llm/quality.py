@@ -5,8 +5,8 @@ pairs of a word with itself, which mark stuttering text), and
 the outlines of words (kind of the first two characters, last character), all hashed into a
 fixed number of weights.
 Training follows the regularised leader (FTRL-proximal): one pass over a bounded sample of
-labelled texts, one update per text. Scoring is a sparse dot product, done for whole Arrow
-batches at once. Only the text is ever a feature.
+labelled texts, one update per text. Scoring is a sparse dot product, done for about 1 MB of
+text at once. Only the text is ever a feature.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.llm.words import BASE, hash_words, mix
+from finlake.llm.words import BASE, hash_words, mix, text_batches
 
 WEIGHT_BITS = 18
 BIAS = 0
@@ -61,7 +61,7 @@ def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 1 << WEIGHT_BITS
     z, squares, weights = np.zeros(size), np.zeros(size), np.zeros(size)
     seen = 0
-    for batch in batches:
+    for batch in text_batches(batches):
         features, bounds = text_features(batch["text"])
         labels = batch["label"].to_numpy(zero_copy_only=False)
         for a, b, label in zip(bounds[:-1], bounds[1:], labels, strict=True):
@@ -113,9 +113,7 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     names = rest.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_batches(batches):
             features, bounds = text_features(batch["text"])
             total = np.add.reduceat(shared.value[features].astype(np.float64), bounds[:-1])
             odds = np.clip(total / np.sqrt(np.diff(bounds)), -30, 30)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm import prefilter
-from finlake.llm.words import hash_words, mix, shingles
+from finlake.llm.words import hash_words, mix, portions, shingles
 from finlake.operators.clusters import linked_components
 from finlake.sources.scratch import ScratchTables
 
@@ -96,7 +96,8 @@ class Segments:
 
 def document_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Distinct shingles of every text, sorted."""
-    yield from map(np.unique, shingles(hash_words(texts), words))
+    for at, count in portions(texts):
+        yield from map(np.unique, shingles(hash_words(texts.slice(at, count)), words))
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:

@@ -15,12 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WINDOW_BYTES = 1 << 20
+PORTION_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-FOLDED = np.arange(256, dtype=np.uint64)
+UNFOLDED = np.arange(256, dtype=np.uint64)
+FOLDED = UNFOLDED.copy()
 FOLDED[65:91] += np.uint64(32)
 
 
@@ -63,8 +65,32 @@ def byte_values(texts: pa.Array, end: str = "\n") -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text. A null text has no words."""
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of consecutive texts of about 1 MB together.
+
+    What is computed for each word takes many times the memory of the text, so callers work on
+    one portion after the other. A longer text is a portion of its own.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + PORTION_BYTES, "right")))
+        yield at, end - at
+        at = end
+
+
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into portions of their column ``text``; empty ones are left out."""
+    for batch in batches:
+        for at, count in portions(batch["text"]):
+            yield batch.slice(at, count)
+
+
+def hash_words(texts: pa.Array, fold: bool = True) -> Words:
+    """Hash every word of every text. A null text has no words. Without ``fold``, A-Z differ from a-z."""
+    values = FOLDED if fold else UNFOLDED
     data, offsets = byte_values(texts)
     starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     forward = backward = np.zeros(0, np.uint64)
@@ -82,7 +108,7 @@ def hash_words(texts: pa.Array) -> Words:
         if len(part) > len(forward):
             forward, backward = powers(BASE, len(part) + 1), powers(BASE_INVERSE, len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((FOLDED[part] + np.uint64(1)) * forward[: len(part)], out=sums[1:])
+        np.cumsum((values[part] + np.uint64(1)) * forward[: len(part)], out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * backward[first]))
         starts.append(first + at)
         ends.append(last + at)
