@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import credentials, decontamination, fingerprints, idfiles, packing, quality, similarity, surrogates, templates, warc
+from finlake.llm import credentials, decontamination, fingerprints, idfiles, neighbours, packing, quality, similarity, surrogates, templates, warc
 from finlake.session import work_dir
 from finlake.sources.tables import read_table
 
@@ -124,3 +124,9 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     found = idfiles.read_ids(spark, files)
     length = (F.length("ids") / 4).cast("long")
     return found.select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
