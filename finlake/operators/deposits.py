@@ -14,7 +14,7 @@ calendar, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -469,3 +469,63 @@ def player_balance_daily(transactions: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return daily.withColumn("balance", F.sum("net_movement").over(running).cast("decimal(38,2)"))
+
+
+def limit_breaches(deps: DataFrame, limit: float | str = "300.00") -> DataFrame:
+    """Deposits that bring their player's total over the preceding 24 hours above ``limit``.
+
+    A deposit's window holds the player's deposits after the same time a day earlier, up to its
+    own instant, others at that instant included. Deposits without a player or amount are left out.
+
+    Windows are computed per player and calendar day. Each day also gets the deposits of the day
+    before, which is as far as a window reaches. So the work of one very active player is spread
+    over the days.
+    """
+    deps = deps.where(F.col("player_id").isNotNull() & F.col(AMOUNT).isNotNull())
+    days = F.explode(F.array("day", F.date_add("day", 1))).alias("_window_day")
+    rows = deps.select("transaction_id", "player_id", "transaction_date", F.col(AMOUNT).alias("amount"), "day", days)
+    frame = (
+        "over (partition by player_id, _window_day order by transaction_date"
+        " range between interval '23:59:59.999999' hour to second preceding and current row)"
+    )
+    return (
+        rows.withColumns(
+            {"window_total": F.expr(f"sum(amount) {frame}").cast("decimal(28,2)"), "window_deposits": F.expr(f"count(1) {frame}")}
+        )
+        .where((F.col("day") == F.col("_window_day")) & (F.col("window_total") > F.lit(limit).cast("decimal(28,2)")))
+        .drop("day", "_window_day")
+    )
+
+
+def deposit_restatements(transactions: DataFrame, close_days: int = 1) -> DataFrame:
+    """Each day's deposits as first reported against today's, with the reasons for the difference.
+
+    A day closes ``close_days`` days after it ends, at midnight UTC. ``reported`` counts what was
+    loaded before that, ``late`` deposits of which nothing was, and ``corrected`` all other changes:
+    reported + late + corrected = current.
+
+    All versions of a transaction come together in one small list, from which both states follow:
+    a version was reported for its day if it was the latest one when that day closed.
+    """
+    day_micros = 86_400_000_000
+    is_deposit = F.coalesce(normalized_label("transaction_type") == "deposit", F.lit(False))
+    version = F.struct(
+        F.unix_micros("loaded_at").alias("loaded"), day_of("transaction_date").alias("day"), is_deposit.alias("deposit"), F.col(AMOUNT).alias("amount")
+    )
+    versions = transactions.groupBy("transaction_id").agg(F.sort_array(F.collect_set(version)).alias("all"))
+    each = versions.select(F.col("all")[0]["loaded"].alias("first"), "all", F.posexplode("all").alias("n", "v")).select(
+        "first", "v.*", F.try_element_at("all", F.col("n") + 2)["loaded"].alias("next")
+    )
+    closes = (F.datediff("day", F.lit("1970-01-01").cast("date")).cast("long") + 1 + close_days) * day_micros
+    current = F.col("next").isNull()
+    reported = (F.col("loaded") < closes) & (current | (F.col("next") >= closes))
+
+    def total(condition: Column, name: str) -> Column:
+        amount = F.sum(F.when(condition, F.col("amount"))).cast("decimal(28,2)")
+        return F.coalesce(amount, F.lit(0).cast("decimal(28,2)")).alias(name)
+
+    sums = each.where(F.col("deposit") & (current | reported)).groupBy(F.col("day").alias("transaction_date")).agg(
+        total(reported, "reported"), total(current & (F.col("first") >= closes), "late"), total(current, "current")
+    )
+    corrected = (F.col("current") - F.col("reported") - F.col("late")).cast("decimal(28,2)")
+    return sums.select("transaction_date", "reported", "late", corrected.alias("corrected"), "current")

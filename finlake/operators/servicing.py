@@ -7,7 +7,9 @@ installment id before they meet the installments, so the join moves one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.amounts import MONEY_TYPE, parse_amount
@@ -39,6 +41,15 @@ def current_installments(current_loans: DataFrame) -> DataFrame:
     )
 
 
+def installments_due(current_loans: DataFrame) -> DataFrame:
+    """One row per (loan, installment): borrower, earliest due date and the sum of its amounts."""
+    return (
+        current_installments(current_loans)
+        .groupBy("originationId", "clientId", "installmentId")
+        .agg(F.min("dueDate").alias("dueDate"), F.sum("amount").cast(MONEY_TYPE).alias("amountDue"))
+    )
+
+
 def paid_per_installment(payments_latest: DataFrame, as_of: DateLike) -> DataFrame:
     """Sum of parsed payment amounts per installment id, payments dated on or before ``as_of``."""
     amount = parse_amount("paymentValue")
@@ -60,15 +71,7 @@ def installment_status(
     something was paid, 'overdue' when due on or before ``as_of``, else 'not_due'.
     """
     d = as_date(as_of)
-    inst = (
-        current_installments(current_loans)
-        .groupBy("originationId", "installmentId")
-        .agg(
-            F.first("clientId").alias("clientId"),
-            F.min("dueDate").alias("dueDate"),
-            F.sum("amount").cast(MONEY_TYPE).alias("amountDue"),
-        )
-    )
+    inst = installments_due(current_loans)
     paid = paid_per_installment(payments_latest, d)
     due, got = F.col("amountDue"), F.col("amountPaid")
     status = (
@@ -105,28 +108,28 @@ def outstanding_balance(status_rows: DataFrame, as_of: DateLike) -> DataFrame:
     return agg.withColumn("balance", money_diff(F.col("scheduled"), F.col("paidToDate")))
 
 
+def past_due_bucket(as_of: dt.date, oldest: F.Column) -> F.Column:
+    """Bucket of the days from a loan's earliest unpaid due date to ``as_of``; 'current' without one."""
+    days = F.coalesce(F.datediff(F.lit(as_of), oldest), F.lit(0))
+    return (
+        F.when(days <= 0, "current").when(days <= 30, "1-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("91+")
+    )
+
+
 def delinquency_buckets(status_rows: DataFrame, as_of: DateLike) -> DataFrame:
     """Loans and their unpaid due amounts by days past due as of ``as_of``.
 
-    A loan's days past due count from its earliest overdue or partially paid installment.
-    Zero or fewer days, or none such, is 'current'.
+    A loan's days past due count from its earliest overdue or partially paid installment that is
+    due by then. Zero days, or none such, is 'current'.
     """
     d = as_date(as_of)
-    late = F.col("status").isin("overdue", "partial")
+    late = F.col("status").isin("overdue", "partial") & (F.col("dueDate") <= F.lit(d))
     per_loan = status_rows.groupBy("originationId").agg(
         F.min(F.when(late, F.col("dueDate"))).alias("_oldest"),
         F.sum(F.when(late, money_diff(F.col("amountDue"), F.col("amountPaid")))).alias("_unpaid"),
     )
-    dpd = F.coalesce(F.datediff(F.lit(d), F.col("_oldest")), F.lit(0))
-    bucket = (
-        F.when(dpd <= 0, "current")
-        .when(dpd <= 30, "1-30")
-        .when(dpd <= 60, "31-60")
-        .when(dpd <= 90, "61-90")
-        .otherwise("91+")
-    )
     return (
-        per_loan.groupBy(bucket.alias("bucket"))
+        per_loan.groupBy(past_due_bucket(d, F.col("_oldest")).alias("bucket"))
         .agg(
             F.count(F.lit(1)).alias("loans"),
             F.coalesce(F.sum("_unpaid").cast(MONEY_TYPE), zero()).alias("unpaid"),
@@ -248,3 +251,41 @@ def vintage_delinquency(current_loans: DataFrame, payments_latest: DataFrame, as
         )
         .withColumn("late_rate", F.col("late_installments") / F.col("installments_due"))
     )
+
+
+def delinquency_roll_rates(
+    current_loans: DataFrame, payments_latest: DataFrame, first: DateLike, last: DateLike
+) -> DataFrame:
+    """Per month end from ``first`` to ``last``: loans by past-due bucket a month earlier and now.
+
+    ``rate`` is the share of the loans of the earlier bucket. Loans count from their first month
+    end on. All month ends come from one pass over installments and payments: an installment
+    carries what had been paid by each of them, and a loan its earliest unpaid due date at each.
+    """
+    s, e = as_date(first), as_date(last)
+    # The day before each first of a month, from the month end before ``first``.
+    months = range(s.year * 12 + s.month - 1, e.year * 12 + e.month + 1)
+    dates = [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
+    amount = parse_amount("paymentValue")
+    paid = payments_latest.select("installmentId", "paymentDate", amount.alias("_paid")).groupBy("installmentId").agg(
+        *[F.sum(F.when(F.col("paymentDate") <= F.lit(d), F.col("_paid"))).alias(f"_paid{i}") for i, d in enumerate(dates)]
+    )
+    registered = current_loans.where("registerDate is not null").select("originationId", "registerDate")
+
+    def past_due(i: int, d: dt.date) -> F.Column:
+        return (F.col("dueDate") <= F.lit(d)) & (F.coalesce(f"_paid{i}", zero()) < F.col("amountDue"))
+
+    oldest = installments_due(current_loans).join(paid, "installmentId", "left").groupBy("originationId").agg(
+        *[F.min(F.when(past_due(i, d), F.col("dueDate"))).alias(f"_oldest{i}") for i, d in enumerate(dates)]
+    )
+    moves = [
+        F.struct(
+            F.lit(d).alias("month_end"), F.lit(dates[i]).alias("_before"),
+            past_due_bucket(dates[i], F.col(f"_oldest{i}")).alias("from_bucket"), past_due_bucket(d, F.col(f"_oldest{i + 1}")).alias("to_bucket"),
+        )
+        for i, d in enumerate(dates[1:])
+    ]
+    rows = oldest.join(registered, "originationId").select("registerDate", F.inline(F.array(*moves))).where("registerDate <= _before")
+    counts = rows.groupBy("month_end", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    total = F.sum("loans").over(Window.partitionBy("month_end", "from_bucket"))
+    return counts.withColumn("rate", F.col("loans") / total)

@@ -119,3 +119,13 @@ def player_money_summary(spark: SparkSession, root: str) -> DataFrame:
 def player_balance_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per player and active day: movements, net movement and running balance."""
     return deposits.player_balance_daily(transactions(spark, root))
+
+
+def deposit_limit_breaches(spark: SparkSession, root: str, limit: str = "300.00") -> DataFrame:
+    """Deposits that bring their player's total over the preceding 24 hours above ``limit``."""
+    return deposits.limit_breaches(current_deposits(spark, root), limit)
+
+
+def daily_deposit_restatements(spark: SparkSession, root: str, close_days: int = 1) -> DataFrame:
+    """Each day's deposits as first reported against today's, split into late loads and corrections."""
+    return deposits.deposit_restatements(transactions(spark, root), close_days)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import DateLike
-from finlake.operators import servicing, upserts
+from finlake.operators import allocation, servicing, upserts
 from finlake.plans.loans import loan_payments, originations
+from finlake.session import work_dir
+from finlake.sources.scratch import ScratchTables
+from finlake.sources.tables import read_table
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -80,3 +83,37 @@ def loan_vintage_delinquency(spark: SparkSession, root: str, as_of: DateLike = A
     """Late share of settled installments per loan register month, as of ``as_of``."""
     loans, pays = _inputs(spark, root)
     return servicing.vintage_delinquency(loans, pays, as_of)
+
+
+def delinquency_roll_rates(
+    spark: SparkSession, root: str, first: DateLike = dt.date(2024, 1, 31), last: DateLike = AS_OF
+) -> DataFrame:
+    """Month by month, how many loans moved from each past-due bucket to each other."""
+    loans, pays = _inputs(spark, root)
+    return servicing.delinquency_roll_rates(loans, pays, first, last)
+
+
+def _all_payments(spark: SparkSession, root: str) -> DataFrame:
+    collections = read_table(spark, root, "collection_payments")
+    return allocation.all_payments(loan_payments=loan_payments(spark, root), collection_payments=collections)
+
+
+def payments_by_installment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Payment events per installment in order of arrival, with what it had received by then."""
+    return allocation.payment_history(_all_payments(spark, root))
+
+
+def payment_allocation(spark: SparkSession, root: str, rest_path: str | None = None) -> DataFrame:
+    """What each installment receives when payments beyond its amount go to the loan's others.
+
+    The rest of payments that no installment of their loan can take is written to ``rest_path``
+    (by default a new folder under the session's work folder) as originationId, tableName,
+    paymentId and unallocated.
+    """
+    loans = upserts.current_originations(originations(spark, root))
+    done = ScratchTables(spark, "allocation").save(allocation.allocate_payments(loans, _all_payments(spark, root)))
+    rest = done.where("tableName is not null").select("originationId", "tableName", "paymentId", F.col("value").alias("unallocated"))
+    rest.write.parquet(rest_path or work_dir(spark, "unallocated-payments"))
+    return done.where("tableName is null").select(
+        "originationId", "installmentId", "dueDate", "amountDue", F.col("value").alias("allocated")
+    )

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "originations",
     "loan_payments",
+    "collection_payments",
     "loan_terms",
     "player_transactions",
     "players",

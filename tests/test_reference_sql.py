@@ -40,11 +40,15 @@ MODULES = {
     "deposit_retention_cohorts": "deposits",
     "masked_depositor_report": "deposits",
     "deposit_anomalies": "deposits",
+    "deposit_limit_breaches": "deposits",
+    "daily_deposit_restatements": "deposits",
     "player_money_summary": "deposits",
     "player_balance_daily": "deposits",
     "installment_payment_status": "servicing",
     "loan_outstanding_balance": "servicing",
     "delinquency_buckets": "servicing",
+    "delinquency_roll_rates": "servicing",
+    "payments_by_installment_history": "servicing",
     "client_exposure": "servicing",
     "payment_lateness": "servicing",
     "monthly_collections": "servicing",
