@@ -95,6 +95,20 @@ def _per_day_player(deps: DataFrame, day: str = "day") -> DataFrame:
     )
 
 
+def _daily_with_new_players(deps: DataFrame, *period: Column) -> DataFrame:
+    """Per day: amount sum, deposit rows, and players not seen before on it (or in its ``period``).
+
+    A player's first day is found among the rows per (day, player) that also give the sums, so
+    the deposits are read once. A player has at most one such row per day.
+    """
+    rows = _per_day_player(deps)
+    first = F.min("day").over(Window.partitionBy("player_id", *period))
+    is_new = F.col("player_id").isNotNull() & (F.col("day") == first)
+    return rows.withColumn("_first", is_new).groupBy("day").agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.count_if("_first").alias("_new")
+    )
+
+
 def mean_decimal(total: F.Column, n: F.Column, precision: int = 22, scale: int = 6) -> F.Column:
     """``total / n`` as a decimal rounded half-up; NULL when ``n`` is zero."""
     return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast(f"decimal({precision},{scale})"))
@@ -153,22 +167,13 @@ def rolling_deposits(deps: DataFrame, start: DateLike, end: DateLike) -> DataFra
     A distinct running count is the running sum of first-seen players per day. Rows come in
     ascending day order.
     """
-    per_day_player = _per_day_player(in_day_range(deps, "transaction_date", start, end))
-    daily = per_day_player.groupBy("day").agg(F.sum("_s").alias("_s"))
-    first_seen = (
-        per_day_player.where(F.col("player_id").isNotNull())
-        .groupBy("player_id")
-        .agg(F.min("day").alias("day"))
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("_new"))
-    )
+    daily = _daily_with_new_players(in_day_range(deps, "transaction_date", start, end))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        daily.join(first_seen, "day", "left")
-        .select(
+        daily.select(
             F.col("day").alias("transaction_date"),
             F.sum("_s").over(running).cast("decimal(38,2)").alias("rolling_total_deposits"),
-            F.sum(F.coalesce("_new", F.lit(0))).over(running).alias("rolling_unique_depositors"),
+            F.sum("_new").over(running).alias("rolling_unique_depositors"),
         )
         .orderBy("transaction_date")
     )
@@ -185,18 +190,8 @@ def month_to_date(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """
     s, e = as_date(start), as_date(end)
     month_start = s.replace(day=1)
-    per_day_player = _per_day_player(in_day_range(deps, "transaction_date", month_start, e))
-    daily = per_day_player.groupBy("day").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
-    )
-    first_seen = (
-        per_day_player.where(F.col("player_id").isNotNull())
-        .withColumn("_month", F.trunc("day", "month"))
-        .groupBy("_month", "player_id")
-        .agg(F.min("day").alias("day"))
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("_new"))
-    )
+    in_range = in_day_range(deps, "transaction_date", month_start, e)
+    daily = _daily_with_new_players(in_range, F.trunc("day", "month"))
     spine = F.broadcast(date_spine(deps.sparkSession, month_start, e, "day"))
     running = (
         Window.partitionBy(F.trunc("day", "month"))
@@ -205,7 +200,6 @@ def month_to_date(deps: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     )
     return (
         spine.join(daily, "day", "left")
-        .join(first_seen, "day", "left")
         .select(
             "day",
             F.sum("_s").over(running).alias("_total"),

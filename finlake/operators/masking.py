@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.text import sha256_hex
+from finlake.functions.text import sha256_hex, strip
 
 PII_TAG = "PII"
 MASKED_ROLE = "masked"
@@ -144,3 +144,70 @@ def catalog_problems(catalog: DataFrame, source_columns: DataFrame, tag: str = P
         "dataset_name", F.lit(None).cast("string").alias("field_name"), F.lit("no_permissions").alias("problem")
     )
     return missing.unionByName(no_source).unionByName(no_perms)
+
+
+EMAIL_PATTERN = r"^[^\s@]+@(?=[^\s@]*[^\s@]\.[^\s@])[^\s@]+$"
+PHONE_PATTERN = r"^[0-9 +()-]+$"
+
+
+def contact_counts(df: DataFrame) -> DataFrame:
+    """How many values of each text column look like contact data; all columns in one scan.
+
+    Values are taken without outer white space; null and empty ones don't count. Returns
+    column_name, filled, emails and phones (9 to 15 digits with usual separators).
+    """
+    columns = [name for name, kind in df.dtypes if kind == "string"]
+    spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame([], "column_name string, filled long, emails long, phones long")
+    counts = []
+    for name in columns:
+        value = strip(F.col(f"`{name}`"))
+        digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+        counts.append(
+            F.struct(
+                F.lit(name).alias("column_name"), F.count_if(value != "").alias("filled"),
+                F.count_if(F.regexp_like(value, F.lit(EMAIL_PATTERN))).alias("emails"),
+                F.count_if(F.regexp_like(value, F.lit(PHONE_PATTERN)) & digits.between(9, 15)).alias("phones"),
+            )
+        )
+    return df.agg(F.array(*counts).alias("_columns")).select(F.inline("_columns"))
+
+
+def untagged_contacts(catalog: DataFrame, counts: DataFrame, tag: str = PII_TAG) -> DataFrame:
+    """Contact data per catalogued dataset and text column, and whether the catalog leaves it unmasked.
+
+    ``counts`` is ``contact_counts`` of every source, with ``source``. A column is unmasked if it
+    isn't tagged and at least half of its values look like emails or phone numbers.
+    """
+    tagged = F.exists(
+        "fields", lambda f: (f["name"] == F.col("column_name")) & F.coalesce(F.array_contains(f["tags"], tag), F.lit(False))
+    )
+    contacts = (F.col("emails") * 2 >= F.col("filled")) | (F.col("phones") * 2 >= F.col("filled"))
+    return (
+        catalog.join(counts, "source")
+        .withColumn("tagged", F.coalesce(tagged, F.lit(False)))
+        .select(
+            "dataset_name", "column_name", "filled", "emails", "phones", "tagged",
+            (~F.col("tagged") & (F.col("filled") > 0) & contacts).alias("unmasked"),
+        )
+    )
+
+
+def last_activity(players: DataFrame, current_transactions: DataFrame) -> DataFrame:
+    """(playerId, last_activity): the later of a player's last update and last transaction, as UTC."""
+    moved = F.timestamp_micros(
+        F.datediff("transaction_date", F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
+        + F.hour("transaction_date") * F.lit(3_600_000_000).cast("long") + F.minute("transaction_date") * F.lit(60_000_000).cast("long")
+        + (F.extract(F.lit("SECOND"), "transaction_date") * 1_000_000).cast("long")
+    )
+    seen = current_transactions.select(F.col("player_id").alias("playerId"), moved.alias("at"))
+    return players.select("playerId", F.col("updatedAt").alias("at")).unionByName(seen).groupBy("playerId").agg(F.max("at").alias("last_activity"))
+
+
+def erase_columns(df: DataFrame, columns: list[str], erased: Column) -> DataFrame:
+    """``df`` with the named columns null where ``erased`` holds. Raises when one is missing."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise CatalogError(f"tagged columns missing from the data: {missing}")
+    return df.withColumns({c: F.when(~erased, F.col(c)) for c in columns})

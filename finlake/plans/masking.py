@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.operators import masking
+from finlake.functions.dates import DateLike, as_date
+from finlake.operators import masking, upserts
 from finlake.session import work_dir
 from finlake.sources.sinks import write_csv
 from finlake.sources.tables import folder_exists, read_csv_text, read_table
@@ -98,3 +101,50 @@ def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     ]
     source_columns = spark.createDataFrame(pairs, "source string, column_name string")
     return masking.catalog_problems(cat, source_columns)
+
+
+def untagged_pii_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Contact data in the text columns of every catalogued dataset, tagged in the catalog or not.
+
+    Each source table is scanned once, whatever its number of columns and datasets. The catalog
+    is configuration, so its list of sources is read on the driver.
+    """
+    cat = catalog(spark, root)
+    counts = spark.createDataFrame([], "source string, column_name string, filled long, emails long, phones long")
+    for (name,) in cat.select("source").distinct().collect():
+        if folder_exists(spark, f"{root.rstrip('/')}/{name}.parquet"):
+            counts = counts.unionByName(masking.contact_counts(read_table(spark, root, name)).withColumn("source", F.lit(name)))
+    return masking.untagged_contacts(cat, counts)
+
+
+def erase_inactive_players(
+    spark: SparkSession, root: str, out_root: str, as_of: DateLike = dt.date(2025, 10, 31), months: int = 12
+) -> tuple[str, str]:
+    """Write the players without the personal data of those inactive for ``months`` months.
+
+    A player is inactive if neither an update nor a current transaction is as late as midnight
+    UTC of ``as_of`` minus the months. In all stored versions of theirs, the columns that the
+    catalog tags PII become null. All rows stay, so reports count as before, and a second run over
+    the result changes nothing.
+
+    Returns the paths of two tables under ``out_root``: the players, and the log of erased ones
+    (playerId, last_activity). Rows without a playerId are left as they are.
+    """
+    entry = masking.catalog_entry(catalog(spark, root), PLAYERS)
+    players = read_table(spark, root, entry.source)
+    current = upserts.current_transactions(read_table(spark, root, "player_transactions").select("transaction_id", "player_id", "transaction_date", "loaded_at"))
+    cutoff = F.unix_date(F.add_months(F.lit(as_date(as_of)), -months)).cast("long") * 86_400_000_000
+    inactive = masking.last_activity(players, current).where(F.col("playerId").isNotNull() & (F.unix_micros("last_activity") < cutoff))
+    cleaned, log = f"{out_root.rstrip('/')}/{PLAYERS}", f"{out_root.rstrip('/')}/erased_players"
+    # A player who only has transactions has nothing to erase.
+    inactive.join(players.select("playerId"), "playerId", "left_semi").write.parquet(log)
+    erased = spark.read.parquet(log).select("playerId", F.lit(True).alias("_erased"))
+    marked = players.join(erased, "playerId", "left")
+    masking.erase_columns(marked, entry.tagged(), F.col("_erased").isNotNull()).select(*players.columns).write.parquet(cleaned)
+    return cleaned, log
+
+
+def inactive_player_erasure(spark: SparkSession, root: str, as_of: DateLike = dt.date(2025, 10, 31), months: int = 12) -> DataFrame:
+    """The players table after ``erase_inactive_players``, written to a fresh work folder."""
+    cleaned, _ = erase_inactive_players(spark, root, work_dir(spark, "erasure"), as_of, months)
+    return spark.read.parquet(cleaned)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from finlake.operators import deposits, upserts
+from finlake.plans import deposits as plans
 from tests.inputs import transactions
 
 
@@ -151,3 +152,10 @@ def test_quantiles_are_within_rank_tolerance(spark, data_dir):
             lo = values.index(got) + 1
             hi = n - values[::-1].index(got)
             assert lo - 0.01 * n <= rank + 0 and hi + 0.01 * n >= rank, (r.month, p)
+
+
+def test_running_reports_read_transactions_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for report in (plans.rolling_deposits, plans.month_to_date_deposits):
+        plan = report(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1

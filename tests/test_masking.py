@@ -106,3 +106,25 @@ def test_masked_dataset_job_fails_before_writing_for_missing_column(spark, data_
     with pytest.raises(masking.CatalogError):
         plans.mask_dataset(spark, f"{data_dir}/sf0.001", "players_legacy", str(tmp_path))
     assert not any(tmp_path.iterdir())
+
+
+def test_contact_data_is_recognised_by_its_form(spark):
+    # Made-up contact data.
+    values = [" a@b.c ", "a@b", "a@.c", "a@b.", "@b.c", "a@b@c.d", "a b@c.d", "a@x.b.c", "+49 (30) 123-4567", "12345678", "1234567890123456", "", "  ", None]
+    df = spark.createDataFrame([(v, 1, None) for v in values], "`odd.name` string, n int, empty string")
+    got = {r.column_name: tuple(r)[1:] for r in masking.contact_counts(df).collect()}
+    assert got == {"odd.name": (11, 2, 1), "empty": (0, 0, 0)}
+    assert masking.contact_counts(df.select("n")).count() == 0
+
+
+def test_erasing_again_changes_nothing(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    first, log = plans.erase_inactive_players(spark, root, f"file://{tmp_path}/one")
+    links = tmp_path / "again"
+    links.mkdir()
+    for name in ("player_transactions", "data_catalog"):
+        (links / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    (links / "players.parquet").symlink_to(tmp_path / "one" / "players")
+    second, again = plans.erase_inactive_players(spark, str(links), f"file://{tmp_path}/two")
+    rows = [sorted(map(repr, spark.read.parquet(p).collect())) for p in (first, second, log, again)]
+    assert rows[0] == rows[1] and rows[2] == rows[3] and rows[2]

@@ -56,6 +56,8 @@ MODULES = {
     "loan_vintage_delinquency": "servicing",
     "mask_pii": "masking",
     "role_view": "masking",
+    "untagged_pii_scan": "masking",
+    "inactive_player_erasure": "masking",
     "mask_dataset_csv": "masking",
     "mask_transactions": "masking",
     "catalog_pii_columns": "masking",
