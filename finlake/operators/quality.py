@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.amounts import MONEY_TYPE, is_amount, parse_amount
 from finlake.operators.loans import LOAN_KEYS
+from finlake.schemas import FACT_ORIGINATIONS, FACT_PAYMENTS
 
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -239,3 +240,22 @@ def validate_payments(payments: DataFrame, originations: DataFrame) -> DataFrame
             ),
         ).alias("rawRecord"),
     )
+
+
+def check_fact_tables(originations: DataFrame, installments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Findings of every check on stored fact tables: one row per check, also where it finds nothing.
+
+    Duplicate loans and payments, loan totals without installments of known amount, and totals
+    that differ from the sum of their installments.
+    """
+    checks = {
+        "duplicate_originations": duplicate_keys(originations, "originationId", FACT_ORIGINATIONS),
+        "duplicate_payments": duplicate_keys(payments, "paymentId", FACT_PAYMENTS),
+        "missing_installments": missing_installments(originations, installments),
+        "reconcile_totals": reconcile_totals(originations, installments),
+    }
+    out = None
+    for name, found in checks.items():
+        row = found.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("check"), "findings")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.sources.sinks import write_table
 from finlake.sources.tables import path_exists
 
 
 class SnapshotTable:
     """A Parquet table replaced whole by each commit, with a log of committed batch ids."""
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int = 2, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.keep = keep
+        self.partition_by = partition_by
         self.log_path = f"{self.path}/_log"
         self._written: list[int] = []
 
@@ -68,7 +70,7 @@ class SnapshotTable:
     def commit(self, df: DataFrame, batch_id: str) -> int:
         """Write ``df`` as the next version and log it under ``batch_id``; returns the version."""
         version = self.latest_version() + 1
-        df.write.format(self.fmt).mode("overwrite").save(self.version_path(version))
+        write_table(df, self.version_path(version), self.partition_by, "overwrite", self.fmt)
         self.spark.createDataFrame([(version, batch_id)], "version long, batchId string").write.format(
             self.fmt
         ).mode("append").save(self.log_path)

@@ -122,6 +122,8 @@ def start_snapshot(
     trigger: dict | None = None,
     output_mode: str = "complete",
     key: list[str] | None = None,
+    partition_by: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep a ``SnapshotTable`` at ``path`` equal to an aggregating stream.
 
@@ -129,7 +131,7 @@ def start_snapshot(
     mode the changed rows replace their keys (``key``, NULL-safe) in the latest version.
     A micro-batch replayed after a restart is recognised by its id and skipped.
     """
-    table = SnapshotTable(df.sparkSession, path)
+    table = SnapshotTable(df.sparkSession, path, fmt, partition_by=partition_by)
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"epoch-{epoch_id}"
@@ -186,11 +188,13 @@ def start_streaming_load(
     out_root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> list[StreamingQuery]:
     """Start the three fact-table streams: payments, installments and loan totals.
 
     ``originations`` and ``payments`` are streaming DataFrames of landed records. Each stream
-    reads its source independently, with its own checkpoint, and each is named.
+    reads its source independently, with its own checkpoint, and each is named. All tables are
+    partitioned by date and stored in the format ``fmt``, as the batch load does.
     """
     return [
         start_append(
@@ -200,6 +204,7 @@ def start_streaming_load(
             "paymentDate",
             FACT_PAYMENTS,
             trigger,
+            fmt,
         ),
         start_append(
             installments_stream(originations),
@@ -208,6 +213,7 @@ def start_streaming_load(
             "dueDate",
             FACT_INSTALLMENTS,
             trigger,
+            fmt,
         ),
         start_snapshot(
             origination_totals_stream(originations),
@@ -215,6 +221,8 @@ def start_streaming_load(
             f"{checkpoint_root}/{FACT_ORIGINATIONS}",
             FACT_ORIGINATIONS,
             trigger,
+            partition_by="registerDate",
+            fmt=fmt,
         ),
     ]
 
@@ -226,20 +234,23 @@ def run_streaming_load(
     out_root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Run the three streams together until they stop; one failing stops and fails all."""
-    await_all(start_streaming_load(spark, originations, payments, out_root, checkpoint_root, trigger))
+    await_all(start_streaming_load(spark, originations, payments, out_root, checkpoint_root, trigger, fmt))
+
+
+def streamed_tables(spark: SparkSession, out_root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The fact tables as they are now: file sinks through their logs, the totals' latest version."""
+    tables = {name: spark.read.format(fmt).load(f"{out_root}/{name}") for name in (FACT_PAYMENTS, FACT_INSTALLMENTS)}
+    totals = SnapshotTable(spark, f"{out_root}/{FACT_ORIGINATIONS}", fmt).read()
+    return tables if totals is None else tables | {FACT_ORIGINATIONS: totals}
 
 
 def fact_table_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows each fact table holds now: the file sinks through their logs, the totals' latest version."""
-    rows = []
-    for table in (FACT_PAYMENTS, FACT_INSTALLMENTS):
-        rows.append(spark.read.parquet(f"{out_root}/{table}").select(F.lit(table).alias("tableName")))
-    totals = SnapshotTable(spark, f"{out_root}/{FACT_ORIGINATIONS}").read()
-    if totals is not None:
-        rows.append(totals.select(F.lit(FACT_ORIGINATIONS).alias("tableName")))
-    out = rows[0]
-    for part in rows[1:]:
-        out = out.unionByName(part)
+    """Rows each fact table holds now."""
+    out = None
+    for name, table in streamed_tables(spark, out_root).items():
+        rows = table.select(F.lit(name).alias("tableName"))
+        out = rows if out is None else out.unionByName(rows)
     return out.groupBy("tableName").agg(F.count(F.lit(1)).alias("noOfRecords"))

@@ -194,3 +194,39 @@ def test_totals_grow_when_a_redelivery_arrives_after_a_restart(spark, tmp_path):
     assert run() == [Decimal("50")]
     spark.createDataFrame([recs[1]], ORIGINATIONS_LANDED).write.mode("append").parquet(landing)
     assert run() == [Decimal("100")]
+
+
+def test_dropped_and_counted_rows_are_all_rows(spark, tmp_path):
+    import datetime as dt
+
+    from finlake.streaming import late
+
+    recs = originations(spark).unionByName(originations(spark).withColumn("arrivalTs", F.expr("arrivalTs + interval 40 days")))
+    land(recs, str(tmp_path / "in"), "arrivalTs")
+    found = {}
+    for files in (1, 3):
+        src = loads.read_landing(spark, str(tmp_path / "in"), ORIGINATIONS_LANDED, "parquet", files)
+        out = str(tmp_path / f"out{files}")
+        loads.await_all([late.start_totals_with_drops(src, out, f"{out}/_checkpoint", dt.timedelta(days=2), trigger=loads.DRAIN)])
+        found[files] = norm(late.read_dropped(spark, out)), norm(late.read_totals(spark, out))
+    assert found[1] == found[3]
+    # In April, the latest register date known is 5 February, and rows until the 3rd are dropped.
+    late_rows = (F.col("arrivalTs") >= "2024-04-01") & (F.col("registerDate") <= "2024-02-03")
+    assert len(found[1][0]) == recs.where(late_rows).count() > 0
+    kept = recs.where(~F.coalesce(late_rows, F.lit(False)))
+    assert found[1][1] == norm(loans.origination_totals(loans.flatten_installments(kept)))
+
+
+def test_stream_command_loads_and_checks(spark, tmp_path, capsys):
+    from finlake.__main__ import main
+    from finlake.sources.sinks import write_json_records
+
+    recs, pays = originations(spark).where("corruptRecord is null"), payments(spark)
+    write_json_records(recs.drop("arrivalTs", "corruptRecord"), str(tmp_path / "landing/originations"))
+    write_json_records(pays.drop("arrivalTs", "corruptRecord"), str(tmp_path / "landing/loan_payments"))
+    main(["stream", "--root", str(tmp_path / "landing"), "--out", str(tmp_path / "out"), "--drain", "--check", "--table-format", "orc"])
+    shown = capsys.readouterr().out
+    assert "duplicate_payments" in shown and "reconcile_totals" in shown
+    stored = loads.streamed_tables(spark, str(tmp_path / "out"), "orc")
+    assert stored["fact_originations"].count() == loans.origination_totals(loans.flatten_installments(recs)).count()
+    assert any(p.name.startswith("registerDate=") for p in (tmp_path / "out/fact_originations").glob("v*/*"))
