@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +48,13 @@ class Segments:
     with another hash and more slack, until it has fewer. Two similar sets meet at the latest when one of them
     stops: then it has fewer small segments than the pair has equal ones.
 
-    At 85 % and more, segments are large enough on average to leave out those of one element,
-    which unlike documents often share.
+    From 80 %, segments have more than three elements on average. Then those of one element are
+    left out, which unlike documents with a passage in common often share.
     """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.least = 2 if percent >= 85 else 1
+        self.least = 2 if percent >= 80 else 1
         # Ranges must be wide enough that similar sets are in the same or in neighbouring ones.
         self.ends = [1]
         while self.ends[-1] < 1 << 50:
@@ -117,22 +118,35 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long")
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed. Bytes of equal weight stand together, since high ones are mostly equal."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1)
+
+
+def smallest_ids(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every key once with its smallest id, and links from there to the key's other ids."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
+    lowest = ids[new][np.cumsum(new) - 1]
+    return keys[new], ids[new], np.unique(np.stack((lowest, ids))[:, lowest != ids], axis=1)
+
+
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) links that connect all documents with an equal segment.
 
     Documents of one Arrow batch are linked there and post each segment once, so a segment that
-    very many documents share costs at most one row per batch in the shuffle.
+    very many documents share costs at most one entry per batch in the shuffle. Segments are dealt
+    out by ranges of their keys, several for each shuffle partition, and a batch packs those of a
+    range together.
     """
     cut = Segments(percent)
-
-    def linked(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Keys once each with their smallest id, and links from there to their other ids."""
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        new = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
-        lowest = ids[new][np.cumsum(new) - 1]
-        links = np.unique(np.stack((lowest, ids))[:, lowest != ids], axis=1)
-        return keys[new], ids[new], links[0], links[1]
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,36 +156,38 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     own = np.concatenate(list(cut.keys(elements)))
                     keys.append(own)
                     ids.append(np.full(len(own), doc))
-            keys, ids, a, b = linked(np.concatenate(keys), np.concatenate(ids))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate((keys, mix(a.astype(np.uint64) ^ mix(b.astype(np.uint64))))).view(np.int64)),
-                    pa.array(np.concatenate((ids, a))),
-                    pa.array(np.concatenate((np.zeros(len(ids), np.int64), b)), mask=np.arange(len(ids) + len(a)) < len(ids)),
-                ],
-                names=["key", "a", "b"],
-            )
+            keys, ids, links = smallest_ids(np.concatenate(keys), np.concatenate(ids))
+            place = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            at = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(place) else np.zeros(1, int)
+            parts = [slice(i, j) for i, j in zip(at[:-1], at[1:], strict=True)]
+            rows = [(int(place[p.start]), pack(np.diff(keys[p], prepend=np.uint64(0))), pack(ids[p])) for p in parts]
+            rows.append((int(links.sum()) % ranges, None, pack(links.reshape(-1))))
+            columns = zip((pa.int64(), pa.binary(), pa.binary()), zip(*rows, strict=True), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for t, c in columns], names=["part", "keys", "ids"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Batches come sorted by key; the last key of one may go on in the next."""
-        last_key, last_id = None, 0
+        """Batches come sorted by range; memory holds one range."""
+        part, keys, ids = None, [], []
+
+        def found(links: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
+
         for batch in batches:
-            a, keys = batch["a"].to_numpy(), batch["key"].to_numpy()
-            is_link = ~np.asarray(batch["b"].is_null())
-            links = [np.stack((a[is_link], batch["b"].filter(pa.array(is_link)).to_numpy()))]
-            keys, ids = keys[~is_link], a[~is_link]
-            if len(keys):
-                new = np.append(keys[0] != last_key, keys[1:] != keys[:-1])
-                if not new[0]:
-                    ids, keys, new = np.append(last_id, ids), np.append(last_key, keys), np.append(True, new)
-                first = ids[new][np.cumsum(new) - 1]
-                links.append(np.stack((first, ids))[:, first != ids])
-                last_key, last_id = keys[-1], first[-1]
-            found = np.unique(np.concatenate(links, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-
-    posted = docs.select("doc_id", "text").mapInArrow(post, "key long, a long, b long")
-    return posted.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long").distinct()
+            for number, packed, docs in zip(*(batch[c].to_pylist() for c in ("part", "keys", "ids")), strict=True):
+                if packed is None:
+                    yield found(unpack(docs).view(np.int64).reshape(2, -1))
+                    continue
+                if number != part and keys:
+                    yield found(smallest_ids(np.concatenate(keys), np.concatenate(ids))[2])
+                    keys, ids = [], []
+                part = number
+                keys.append(np.cumsum(unpack(packed), dtype=np.uint64))
+                ids.append(unpack(docs).view(np.int64))
+        if keys:
+            yield found(smallest_ids(np.concatenate(keys), np.concatenate(ids))[2])
+
+    posted = docs.select("doc_id", "text").mapInArrow(post, "part long, keys binary, ids binary")
+    return posted.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long").distinct()
 
 
 class Groups:
