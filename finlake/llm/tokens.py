@@ -45,7 +45,7 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    rules = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+    rules = json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"]
     pieces_of = regex.compile(next(r["pattern"]["Regex"] for r in rules if r["type"] == "Split")).findall
     spelling, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), tokenizer.model
     letters: dict[int, str] = {}
