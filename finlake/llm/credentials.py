@@ -45,7 +45,8 @@ def candidates(docs: DataFrame, keys: list[str]) -> DataFrame:
     kinds = F.concat(*[matches(F.col("text"), kind) for kind in PATTERNS])
     each = docs.select(*keys, F.explode(kinds).alias("m")).select(*keys, "m.*").where(F.col("size").isNotNull())
     so_far = Window.partitionBy(*keys, "kind").orderBy("nth")
-    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
+    # Repeated rows give each match again, which would move the later ones.
+    placed = each.distinct().withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
     long_enough = F.lit(False)
     for kind, (_, _, least) in PATTERNS.items():
         long_enough |= (F.col("kind") == kind) & (F.length("value") >= least)

@@ -206,7 +206,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
         return f"{same_format(name, stream)}{more}@{host}.example.com"  # a domain that belongs to nobody
     if kind == "ip":
         lows = ((1, 9), (10, 90), (100, 155))
-        return ".".join(str(low + next(stream) % span) for low, span in (lows[len(p) - 1] for p in value.split(".")))
+        sizes = [min(3, len(p) + attempt // 6) for p in value.split(".")]
+        if attempt >= 24:  # hardly any address is left; there are always enough in the range kept for examples
+            return "2001:db8::" + ":".join(f"{next(stream) * 256 + next(stream):x}" for _ in range(4))
+        return ".".join(str(low + next(stream) % span) for low, span in (lows[n - 1] for n in sizes))
     if kind == "phone" and value.startswith("+"):
         code = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
         return code + same_format(value[len(code) :], stream) + more

@@ -126,3 +126,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows["<urn:page:3>"].refers_to == "<urn:page:0>" and rows["<urn:page:3>"].payload is None
     assert all(hashlib.sha256((b or "").encode()).hexdigest() == rows[f"<urn:page:{i}>"].payload_digest for i, b in enumerate(bodies))
     assert [r.record_id for r in read.where("record_type = 'revisit'").collect()] == ["<urn:page:3>"]
+
+
+def test_repeated_rows_have_the_same_secrets(spark):
+    docs = frame(spark, ["token=abcdef123456 and password: qwerty99"])  # made up
+    once, *both = [[(s.start, s.end) for s in r.secrets] for d in (docs, docs.unionAll(docs)) for r in credentials.scan(d, "doc_id", "source").collect()]
+    assert once == both[0] == both[1] and len(once) == 2 and len(both) == 2
+
+
+def test_short_addresses_never_run_out():
+    drawn = [surrogates.surrogate("ip", "1.2.3.4", b"key", attempt) for attempt in range(200)]
+    assert all(len(a) == 7 for a in drawn[:6]) and max(map(len, drawn[6:18])) > 11
+    assert len(set(drawn[24:])) == 176
