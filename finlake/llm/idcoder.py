@@ -1,12 +1,12 @@
 """Compressing token ids by context mixing and range coding, in blocks that stand alone.
 
-The next id is predicted by what came last after the same two ids (order 2) and after the same
-id (order 1) in the block. One adaptive distribution, chosen by which predictions there are,
-covers "order 2 was right", "order 1 was right" and the magnitude of any other id (order 0).
-It drives a carryless range coder.
+Three predictions are mixed for the next id. Order 0 gives every id its share of the segment,
+listed at the segment's front. Order 1 and order 2 name the id that last followed the same one or
+two ids in the block. An id's chance is the weighted sum of the three, and the weights adapt to
+how often each order was right when it was as sure as it is now. The mix drives a range coder.
 
-A block starts without knowledge and depends on no other, so many blocks are coded side by side:
-each step codes one id of every block with numpy. A checksum of each block's ids is kept with it.
+A block starts from the listed shares and depends on no other block, so many are coded side by
+side: each step codes one id of every block with numpy. A checksum of each block's ids is kept.
 """
 
 from __future__ import annotations
@@ -16,172 +16,192 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
-SLOT_BITS = 10
-MAGNITUDES = 33
-SYMBOLS = 2 + MAGNITUDES
-SCALE = 16
-REFRESH = 64
-# Number of blocks, ids per block, ids in all, and whether there are ids beyond 16 bits. Those
-# are coded in two steps of the range coder, others in one.
-HEAD = struct.Struct("<III?")
+BLOCK_IDS = 2048
+SLOT_BITS = 9
+# Weights have 16 bits, of which the mix uses the upper 8. They move by 1/32 of the way each time.
+WEIGHT_BITS, MIX_BITS, RATE = 16, 8, 5
+LEVELS = 4
+# Smaller ids are counted in an array, others by sorting.
+DIRECT_IDS = 1 << 20
+# Number of blocks, ids per block, ids in all, length of the packed shares.
+HEAD = struct.Struct("<IIII")
 U64 = np.uint64
-SETTLED, SMALL = U64(1 << 48), U64(1 << 32)
-# A step of the coder settles no more words than this; damaged data could seem to go on forever.
-MOST_WORDS = 8
-MAGNITUDE = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.int64)
-
-
-class Model:
-    """Predictions and distributions of all blocks."""
+WORD = U64(32)
+LOW_WORD = U64((1 << 32) - 1)
+
+
+class Shares:
+    """Order 0: how much of the segment each id makes up, in parts of ``1 << bits``."""
+
+    def __init__(self, known: np.ndarray, parts: np.ndarray):
+        self.known = known
+        self.bits = max(0, int(parts.sum()).bit_length() - 1)
+        self.ends = np.concatenate(([0], np.cumsum(parts, dtype=np.int64)))
+        self.parts = parts
+
+    @classmethod
+    def count(cls, ids: np.ndarray) -> tuple[Shares, np.ndarray]:
+        """The shares of all ids, and each id's rank among the different ones."""
+        if ids.max() < DIRECT_IDS:
+            counts = np.bincount(ids)
+            known = np.flatnonzero(counts)
+            counts = counts[known]
+            place = np.zeros(known[-1] + 1, np.int32)
+            place[known] = np.arange(len(known))
+            ranks = place[ids]
+        else:
+            known, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        whole = 1 << min(24, len(known).bit_length() + 6)
+        parts = counts * (whole - len(known)) // len(ids) + 1
+        parts[np.argmax(parts)] += whole - parts.sum()
+        return cls(known, parts), ranks
+
+    def pack(self) -> bytes:
+        return zlib.compress(np.stack((np.diff(self.known, prepend=0), self.parts)).astype("<u4").tobytes())
+
+    @classmethod
+    def unpack(cls, data: bytes) -> Shares:
+        try:
+            table = np.frombuffer(zlib.decompress(data), "<u4")
+        except zlib.error as error:
+            raise ValueError("the shares of the segment are damaged") from error
+        steps, parts = table.reshape(2, -1).astype(np.int64)
+        return cls(np.cumsum(steps), parts)
+
+
+class Contexts:
+    """Orders 1 and 2 of all blocks: which id followed a context, how surely, and the weights.
+
+    A slot holds 4 * (rank + 1) + level, where the level says how often in a row it was right.
+    """
 
     def __init__(self, blocks: int):
-        self.block = np.arange(blocks)
-        self.seen = np.zeros((2, blocks << SLOT_BITS), np.uint32)  # id + 1 that followed a context
-        self.last = np.zeros((2, blocks), np.uint32)
-        self.counts = np.ones((blocks * 4, SYMBOLS), np.float32)
-        self.sums = np.zeros((blocks * 4, SYMBOLS + 1), np.uint32)
-        self.step = 0
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Distributions from counts, scaled so that every symbol keeps a chance."""
-        total = self.counts.sum(axis=1, keepdims=True)
-        share = self.counts * (np.float32((1 << SCALE) - SYMBOLS) / total)
-        np.cumsum(share.astype(np.uint32) + np.uint32(1), axis=1, out=self.sums[:, 1:])
-        self.sums[:, -1] = 1 << SCALE
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(order-2 id + 1, order-1 id + 1, row of the distribution); 0 is no prediction."""
-        one = self.last[0] * np.uint32(0x9E3779B1)
-        two = (one ^ (self.last[1] * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)
-        base = self.block << SLOT_BITS
-        self.slots = base + (two >> np.uint32(32 - SLOT_BITS)), base + (one >> np.uint32(32 - SLOT_BITS))
-        second, first = self.seen[0].take(self.slots[0]), self.seen[1].take(self.slots[1])
-        self.row = self.block * 4 + (second > 0) * 2 + (first > 0)
-        return second, first, self.row
-
-    def span(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the symbol's share of the distribution begins, and its length."""
-        at = self.row * (SYMBOLS + 1) + symbol
-        begin = self.sums.take(at)
-        return begin.astype(U64), (self.sums.take(at + 1) - begin).astype(U64)
-
-    def learn(self, symbol: np.ndarray, ids: np.ndarray) -> None:
-        self.counts.reshape(-1)[self.row * SYMBOLS + symbol] += 24
-        self.seen[0][self.slots[0]] = self.seen[1][self.slots[1]] = ids + np.uint32(1)
-        self.last[1], self.last[0] = self.last[0], ids
-        self.step += 1
-        if self.step % REFRESH == 0 or self.step in (8, 16, 32):
-            self.refresh()
-
-
-def free_bits(symbol: np.ndarray) -> np.ndarray:
-    """Bits of an id that its magnitude leaves open."""
-    return np.maximum(symbol - 3, 0).astype(U64)
-
-
-def narrow(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks whose leading 16 bits are settled, after cutting intervals that got too narrow."""
-    open_top = (low ^ (low + width)) >= SETTLED
-    small = width < SMALL
-    ready = np.flatnonzero(~open_top | small)
-    cut = ready[open_top[ready]]
-    width[cut] = (~low[cut] + U64(1)) & (SMALL - U64(1))
-    return ready, low[ready] >> U64(48)
+        self.base = np.arange(blocks) << SLOT_BITS
+        self.rows = np.arange(blocks) * (LEVELS * LEVELS * 2)
+        self.slots = np.zeros((2, blocks << SLOT_BITS), np.int32)
+        self.weights = np.zeros((2, blocks * LEVELS * LEVELS * 2), np.int32)
+        self.before = np.zeros((2, blocks), np.uint32)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(order-2 rank, order-1 rank, weight of order 2, weight of order 1); rank -1 is none."""
+        one = self.before[0] * np.uint32(0x9E3779B1)
+        two = (one ^ self.before[1]) * np.uint32(0xC2B2AE35)
+        self.at = self.base + (two >> np.uint32(32 - SLOT_BITS)), self.base + (one >> np.uint32(32 - SLOT_BITS))
+        self.held = self.slots[0].take(self.at[0]), self.slots[1].take(self.at[1])
+        second, first = self.held[0] >> 2, self.held[1] >> 2
+        self.row = self.rows + ((self.held[0] & 3) * 8 + (self.held[1] & 3) * 2 + (second == first))
+        self.now = self.weights[0].take(self.row), self.weights[1].take(self.row)
+        drop = WEIGHT_BITS - MIX_BITS
+        return second - 1, first - 1, self.now[0] >> drop, self.now[1] >> drop
+
+    def learn(self, ranks: np.ndarray, right2: np.ndarray, right1: np.ndarray) -> None:
+        """Remember what followed. If both orders were right, order 2 gets the credit."""
+        fresh = ranks * 4 + 5
+        full = (1 << WEIGHT_BITS) - 1
+        for k, (right, credit) in enumerate(((right2, right2), (right1, right1 > right2))):
+            held, weight = self.held[k], self.now[k]
+            self.slots[k][self.at[k]] = np.where(right, np.minimum(held + 1, held | 3), fresh)
+            self.weights[k][self.row] = weight + ((credit * np.int32(full) - weight) >> RATE)
+        self.before[1], self.before[0] = self.before[0], ranks
+
+
+def cut(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Blocks whose interval is so narrow that a word has to leave; its upper half is settled.
+
+    An interval that lies across two upper halves keeps the longer side.
+    """
+    ready = np.flatnonzero(width <= LOW_WORD)
+    start, size = low[ready], width[ready]
+    across = np.flatnonzero((start ^ (start + size - U64(1))) > LOW_WORD)
+    if len(across):
+        where, left = ready[across], (~start[across] + U64(1)) & LOW_WORD
+        right = size[across] - left
+        width[where] = np.maximum(left, right)
+        low[where] += np.where(right > left, left, U64(0))
+    return ready
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """Code ids below 2**32 - 1 as one segment of blocks."""
-    count = max(1, -(-len(ids) // BLOCK_IDS))
+    """Code ids below 2**32 as one segment of blocks."""
+    if not len(ids):
+        return HEAD.pack(0, 0, 0, 0)
+    count = -(-len(ids) // BLOCK_IDS)
     size = -(-len(ids) // count)
-    rows = np.zeros(count * size, np.uint32)
+    rows = np.full(count * size, ids[-1], np.uint32)
     rows[: len(ids)] = ids
-    steps = np.ascontiguousarray(rows.reshape(count, size).T)
-    wide = bool(len(ids)) and int(ids.max()) >> 16 > 0
-    model = Model(count)
+    shares, ranks = Shares.count(rows)
+    steps = np.ascontiguousarray(ranks.reshape(count, size).T.astype(np.int32))
+    contexts = Contexts(count)
     low, width = np.zeros(count, U64), np.full(count, ~U64(0))
-    out, filled = np.zeros((count, size * 3 + 8), "<u2"), np.zeros(count, np.int64)
-
-    def settle() -> None:
-        for _ in range(MOST_WORDS):
-            ready, words = narrow(low, width)
-            if not len(ready):
-                return
-            out[ready, filled[ready]] = words
-            filled[ready] += 1
-            low[ready] <<= U64(16)
-            width[ready] <<= U64(16)
-
+    blocks, words = [], []
     for now in steps:
-        second, first, _ = model.predict()
-        wanted = now + np.uint32(1)
-        magnitude = np.frexp(now.astype(np.float64))[1] if wide else MAGNITUDE.take(now)
-        symbol = np.where(wanted == second, 0, np.where(wanted == first, 1, magnitude + 2))
-        begin, share = model.span(symbol)
-        width >>= U64(SCALE)
-        low += width * begin
-        width *= share
-        if wide:
-            settle()
-        bits = free_bits(symbol)
-        width >>= bits
-        low += width * (now & ((U64(1) << bits) - U64(1)))
-        settle()
-        model.learn(symbol, now)
-    for shift in (48, 32, 16, 0):
-        out[model.block, filled] = (low >> U64(shift)) & U64(0xFFFF)
-        filled += 1
-    sums = [zlib.crc32(row.astype("<u4").tobytes()) for row in rows.reshape(count, size)]
-    index = np.stack((filled, sums), axis=1).astype("<u4").tobytes()
-    return HEAD.pack(count, size, len(ids), wide) + index + b"".join(row[:n].tobytes() for row, n in zip(out, filled, strict=True))
+        second, first, weight2, weight1 = contexts.predict()
+        right2, right1 = now == second, now == first
+        rest = (1 << MIX_BITS) - weight2 - weight1
+        begin = shares.ends.take(now) * rest + (((now > second) * weight2 + (now > first) * weight1).astype(np.int64) << shares.bits)
+        part = shares.parts.take(now) * rest + ((right2 * weight2 + right1 * weight1).astype(np.int64) << shares.bits)
+        width >>= U64(shares.bits + MIX_BITS)
+        low += width * begin.view(U64)
+        width *= part.view(U64)
+        ready = cut(low, width)
+        blocks.append(ready)
+        words.append(low[ready] >> WORD)
+        low[ready] <<= WORD
+        width[ready] <<= WORD
+        contexts.learn(now, right2, right1)
+    every = np.arange(count)
+    block = np.concatenate((*blocks, every, every))
+    word = np.concatenate((*words, low >> WORD, low & LOW_WORD)).astype("<u4")
+    sums = [zlib.crc32(row.tobytes()) for row in rows.astype("<u4").reshape(count, size)]
+    index = np.stack((np.bincount(block), sums), axis=1).astype("<u4").tobytes()
+    table = shares.pack()
+    return HEAD.pack(count, size, len(ids), len(table)) + table + index + word[np.argsort(block, kind="stable")].tobytes()
 
 
 def decode(data: bytes) -> np.ndarray:
-    """The ids of a segment. Raises ValueError if a block doesn't match its checksum."""
-    count, size, total, wide = HEAD.unpack_from(data)
-    lengths, sums = np.frombuffer(data, "<u4", count * 2, HEAD.size).reshape(count, 2).astype(np.int64).T
-    words = np.append(np.frombuffer(data, "<u2", offset=HEAD.size + count * 8), np.zeros(4, "<u2")).astype(U64)
-    at = np.cumsum(lengths) - lengths
-    model = Model(count)
-    low, width, code = np.zeros(count, U64), np.full(count, ~U64(0)), np.zeros(count, U64)
-    for _ in range(4):
-        code = code << U64(16) | words[at]
-        at += 1
-
-    def settle() -> None:
-        for _ in range(MOST_WORDS):
-            ready, _ = narrow(low, width)
-            if not len(ready):
-                return
-            code[ready] = code[ready] << U64(16) | words[np.minimum(at[ready], len(words) - 1)]
-            at[ready] += 1
-            low[ready] <<= U64(16)
-            width[ready] <<= U64(16)
-
-    steps = np.zeros((size, count), np.uint32)
+    """The ids of a segment. Raises ValueError if a block or the list of shares is damaged."""
+    count, size, total, packed = HEAD.unpack_from(data)
+    if not total:
+        return np.zeros(0, np.uint32)
+    at = HEAD.size + packed
+    shares = Shares.unpack(data[HEAD.size : at])
+    rank_at = np.repeat(np.arange(len(shares.parts), dtype=np.int32), shares.parts)
+    lengths, sums = np.frombuffer(data, "<u4", count * 2, at).reshape(count, 2).astype(np.int64).T
+    words = np.frombuffer(data, "<u4", offset=at + count * 8).astype(U64)
+    next_word = np.cumsum(lengths) - lengths + 2
+    code = words[next_word - 2] << WORD | words[next_word - 1]
+    contexts = Contexts(count)
+    low, width = np.zeros(count, U64), np.full(count, ~U64(0))
+    last, whole = len(words) - 1, (1 << (shares.bits + MIX_BITS)) - 1
+    steps = np.zeros((size, count), np.int32)
     for k in range(size):
-        second, first, row = model.predict()
-        width >>= U64(SCALE)
-        place = np.minimum((code - low) // np.maximum(width, U64(1)), U64((1 << SCALE) - 1)).astype(np.uint32)
-        symbol = (model.sums[row] <= place[:, None]).sum(axis=1) - 1
-        symbol = np.minimum(symbol, SYMBOLS - 1)
-        begin, share = model.span(symbol)
-        low += width * begin
-        width *= share
-        if wide:
-            settle()
-        bits = free_bits(symbol)
-        width >>= bits
-        rest = (code - low) // np.maximum(width, U64(1)) & ((U64(1) << bits) - U64(1))
-        low += width * rest
-        settle()
-        other = np.where(symbol > 2, rest | U64(1) << bits, U64(0)).astype(np.uint32)
-        ids = np.where(symbol == 0, second - np.uint32(1), np.where(symbol == 1, first - np.uint32(1), other))
-        steps[k] = ids
-        model.learn(symbol, ids)
-    rows = np.ascontiguousarray(steps.T)
+        second, first, weight2, weight1 = contexts.predict()
+        rest = (1 << MIX_BITS) - weight2 - weight1
+        width >>= U64(shares.bits + MIX_BITS)
+        place = np.minimum((code - low) // width, U64(whole)).view(np.int64)
+        # Take out what orders 1 and 2 add behind the shares of the ids they name, lower id first.
+        swap = second > first
+        extra2, extra1 = weight2.astype(np.int64) << shares.bits, weight1.astype(np.int64) << shares.bits
+        for named, extra in (
+            (np.minimum(second, first), np.where(swap, extra1, extra2)),
+            (np.maximum(second, first), np.where(swap, extra2, extra1)),
+        ):
+            place = np.minimum(place, np.maximum(shares.ends.take(named + 1) * rest - 1, place - extra))
+        now = rank_at.take((place / rest).astype(np.int64))
+        right2, right1 = now == second, now == first
+        begin = shares.ends.take(now) * rest + (((now > second) * weight2 + (now > first) * weight1).astype(np.int64) << shares.bits)
+        part = shares.parts.take(now) * rest + ((right2 * weight2 + right1 * weight1).astype(np.int64) << shares.bits)
+        low += width * begin.view(U64)
+        width *= part.view(U64)
+        ready = cut(low, width)
+        code[ready] = code[ready] << WORD | words[np.minimum(next_word[ready], last)]
+        next_word[ready] += 1
+        low[ready] <<= WORD
+        width[ready] <<= WORD
+        steps[k] = now
+        contexts.learn(now, right2, right1)
+    rows = shares.known[np.ascontiguousarray(steps.T)].astype("<u4")
     for k, row in enumerate(rows):
-        if zlib.crc32(row.astype("<u4").tobytes()) != sums[k]:
+        if zlib.crc32(row.tobytes()) != sums[k]:
             raise ValueError(f"block {k} of the segment is damaged")
     return rows.reshape(-1)[:total]

@@ -22,7 +22,7 @@ from finlake.llm.idcoder import BLOCK_IDS, decode, encode
 from finlake.llm.ordering import expand, ranges_of_ids, real_id
 from finlake.llm.tokens import text_encoder, vocabulary_path
 
-SEGMENT_IDS = 1536 * BLOCK_IDS
+SEGMENT_IDS = 3072 * BLOCK_IDS
 TAIL = struct.Struct("<Q8s")
 MAGIC = b"TOKENIDS"
 

@@ -2,7 +2,8 @@
 
 The vocabulary's own rules split a text into pieces (runs of letters, digits, runs of marks)
 that are encoded one by one. The same words and pieces come again and again, so their ids are
-remembered, up to a fixed number, and only new pieces go through the library.
+remembered, up to a fixed number, and only new pieces go through the library. So do whole words
+with characters that versions of Unicode take for different things.
 """
 
 from __future__ import annotations
@@ -32,6 +33,15 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def is_settled(word: str) -> bool:
+    """Whether every version of Unicode since 3.2 agrees on what the word's characters are.
+
+    Pictographs were added later, but no version takes them for letters or digits.
+    """
+    known = unicodedata.ucd_3_2_0.category
+    return word.isascii() or all(c < "\x80" or known(c) != "Cn" or "\U0001f000" <= c < "\U0001fb00" for c in word)
+
+
 def text_encoder(path: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
@@ -62,8 +72,9 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
     def learn_piece(piece: str) -> None:
         """The vocabulary's merges, without splitting and folding again what is split and folded."""
         if not (piece.isascii() and piece.isprintable()):
-            for c in set(piece).difference(map(chr, letters)):
-                letters[ord(c)] = byte_letters(c)
+            for c in set(piece):
+                if ord(c) not in letters:
+                    letters[ord(c)] = byte_letters(c)
             piece_letters = piece.translate(letters)
         else:
             piece_letters = piece
@@ -71,7 +82,8 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
 
     def ids_of(words: list[str]) -> dict[str, bytes]:
         """Ids of words that are not remembered, from those of their pieces."""
-        split = []
+        split, found = [], {word: whole(word) for word in words if not is_settled(word)}
+        words = [word for word in words if word not in found] if found else words
         for word in words:
             stem = word.rstrip(CLOSING_MARKS)
             if stem.isalpha():
@@ -82,7 +94,8 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
             pieces_known.clear()
         for piece in set(chain.from_iterable(split)).difference(pieces_known):
             learn_piece(piece)
-        return {w: b"".join(map(pieces_known.__getitem__, p)) for w, p in zip(words, split, strict=True)}
+        found.update((w, b"".join(map(pieces_known.__getitem__, p))) for w, p in zip(words, split, strict=True))
+        return found
 
     def encode(text: str | None) -> bytes:
         if not text:

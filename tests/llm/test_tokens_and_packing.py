@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +38,15 @@ def test_encoder_equals_library(ids, monkeypatch):
             assert {i: np.frombuffer(encode(t), "<u4").tolist() for i, t in TEXTS.items()} == ids
 
 
+def test_characters_of_all_unicode_versions():
+    """Letters and marks that were added late, or that libraries class in different ways."""
+    tokenizer = Tokenizer.from_file(tokens.vocabulary_path())
+    encode = tokens.text_encoder(tokens.vocabulary_path())
+    for c in map(chr, [0x558, 0x88F, 0x1C89, 0xA7CB, 0x10D50, 0x1F600, 0x1E9E, 0x3B1, *range(0x530, 0x5F0)]):
+        text = f"a{c}b {c} 1{c}. it's {c}x"
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
 def test_packed_sequences_hold_every_id_once(spark, ids):
     packed = packing.pack(packing.cut_documents(documents(spark))).collect()
     for i, own in ids.items():
@@ -75,8 +85,19 @@ def test_coder_compresses_and_finds_damage():
     ids = np.tile(np.random.default_rng(1).integers(0, 49_000, 50), 100).astype(np.uint32)
     data = idcoder.encode(ids)
     assert len(data) < len(ids)
-    with pytest.raises(ValueError, match="damaged"):
-        idcoder.decode(data[:60] + bytes([data[60] ^ 1]) + data[61:])
+    for at in (60, len(data) - 300, len(data) - 100):
+        with pytest.raises(ValueError, match="damaged"):
+            idcoder.decode(data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :])
+
+
+def test_coder_needs_fewer_bits_than_zlib_and_single_frequencies(data_dir):
+    encode = tokens.text_encoder(tokens.vocabulary_path())
+    texts = ds.dataset(f"{data_dir}/sf0.01/documents.parquet").to_table(["text"])["text"].to_pylist()
+    ids = np.frombuffer(b"".join(map(encode, texts)), "<u4")
+    size = len(idcoder.encode(ids))
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert size < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+    assert size * 8 < -(shares * np.log2(shares)).sum() * len(ids)
 
 
 def test_files_come_back_in_order(spark, ids, tmp_path, monkeypatch):
