@@ -1,10 +1,15 @@
 """Dropping boilerplate: records whose log template recurs across documents.
 
 A record is a line or, within a line, a sentence. Records go down a tree of fixed depth: first
-by their number of tokens, then by their first two tokens. At the leaf, fields that hold digits
-are variable, and so is whatever differs between records that otherwise agree: a record shares a
-template with another if the first half of its tokens agrees, or the last half. One differing
-field, wherever it is, leaves one of the two the same.
+by their number of tokens, then by their first two tokens. At a leaf, these fields are variable:
+
+* fields that hold digits;
+* positions where a record has a token that few others at the leaf have there, if most tokens
+  of the record are ones that its neighbours share ("Posted by alice in the local news section");
+* in long records, whatever differs in one half of the tokens while the other half agrees.
+
+A word that varies among the first two tokens parts records into different leaves. There only the
+last of these rules applies, by the last half.
 
 Copies of a document share all their records, which doesn't make these boilerplate. So a template
 counts only where it stands beside other text, in documents that have a passage of their own.
@@ -28,6 +33,9 @@ MARK = "\x01"
 VARIABLE_FIELD = r"\S*\d\S*"
 FIELD = "\x02"
 FIELDS = "[ \x02]*\x02[ \x02]*"
+# What a template with varying words must have fixed: a share of its tokens, and characters.
+FIXED_SHARE = 0.75
+FIXED_CHARS = 24
 
 
 def records(text: Column) -> Column:
@@ -41,8 +49,19 @@ def records(text: Column) -> Column:
     return F.when(text.contains(MARK), F.split(text, r"(?<=\n)")).otherwise(F.split(marked, MARK))
 
 
+def without_digits(record: Column) -> Column:
+    """The record with one mark for each run of fields that hold digits."""
+    masked = F.regexp_replace(F.regexp_replace(record, VARIABLE_FIELD, FIELD), FIELDS, FIELD)
+    return F.rtrim(F.when(record.rlike(r"\d"), masked).otherwise(record))
+
+
+def row_keys() -> dict[str, Column]:
+    """Two hashes that tell a document's row from others."""
+    return {"_row": F.xxhash64("doc_id", "text"), "_check": F.crc32(F.col("text").cast("binary"))}
+
+
 def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
-    """Per record: its place, its length, and up to three leaf templates as hashes.
+    """Per record: its place, its length, its leaf, and up to three templates there, as hashes.
 
     The templates are the whole record, if it has ``min_chars``, and each half of its tokens
     that has ``min_half``; shorter phrases recur by chance. Each step maps the one before, so
@@ -50,8 +69,7 @@ def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
     """
 
     def fields(record: Column) -> Column:
-        masked = F.when(record.rlike(r"\d"), F.regexp_replace(F.regexp_replace(record, VARIABLE_FIELD, FIELD), FIELDS, FIELD)).otherwise(record)
-        return F.struct(F.length(record).alias("size"), F.rtrim(masked).alias("text"))
+        return F.struct(F.length(record).alias("size"), without_digits(record).alias("text"))
 
     def halves(r: Column) -> Column:
         count = F.length(r["text"]) - F.length(F.replace(r["text"], F.lit(" "), F.lit(""))) + 1
@@ -67,6 +85,7 @@ def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
         ])
         return F.struct(
             place.alias("place"), r["size"].alias("size"),
+            F.when(F.length(r["text"]) >= min_chars, F.xxhash64(*path)).alias("leaf"),
             F.transform(
                 F.filter(parts, lambda part: F.length(part["text"]) >= part["least"]),
                 lambda part: F.xxhash64(*path, part["part"], part["text"]),
@@ -76,6 +95,39 @@ def keyed_records(text: Column, min_chars: int, min_half: int) -> Column:
     return F.transform(F.transform(F.transform(records(text), fields), halves), keys)
 
 
+def varying_templates(docs: DataFrame, at_leaves: DataFrame, min_docs: int, tables: ScratchTables) -> DataFrame:
+    """Templates of records that differ from others at their leaf in a few words.
+
+    ``at_leaves`` has the records at leaves with several of them: the row's hashes, _chars, place,
+    size and _key, the leaf. Returns the same columns; there _key is the template. A token is fixed if
+    ``min_docs`` records at the leaf have it in that position. A template needs ``FIXED_SHARE`` of
+    its tokens and ``FIXED_CHARS`` characters fixed; others would be alike by chance.
+    """
+    row = ["_row", "_check"]
+    wanted = at_leaves.groupBy(*row, "_chars").agg(
+        F.map_from_entries(F.collect_set(F.struct("place", F.struct("size", "_key")))).alias("_leaves")
+    )
+    texts = docs.select(F.col("text"), *(c.alias(name) for name, c in row_keys().items())).dropDuplicates(row)
+    each = (
+        texts.join(wanted, row)
+        .select(*row, "_chars", "_leaves", F.posexplode(records(F.col("text"))).alias("place", "_record"))
+        .withColumn("_leaf", F.try_element_at("_leaves", "place")).where(F.col("_leaf").isNotNull())
+        .select(*row, "_chars", "place", "_leaf.size", F.col("_leaf._key").alias("_leaf"), F.split(without_digits(F.col("_record")), " ").alias("_tokens"))
+        .select(*row, "_chars", "place", "size", "_leaf", F.size("_tokens").alias("_count"), F.posexplode("_tokens").alias("_position", "_token"))
+        .withColumns({"_length": F.length("_token"), "_token": F.xxhash64("_leaf", "_position", "_token")})
+        .drop("_position")
+    )
+    each = tables.save(each)
+    fixed = tables.save(each.groupBy("_token").count().where(F.col("count") >= min_docs).select("_token"))
+    templates = (
+        each.join(fixed, "_token")
+        .groupBy(*row, "_chars", "place", "size", "_leaf", "_count")
+        .agg(F.bit_xor("_token").alias("_fixed"), F.count("*").alias("_n"), F.sum("_length").alias("_length"))
+        .where((F.col("_n") >= F.col("_count") * FIXED_SHARE) & (F.col("_length") >= FIXED_CHARS))
+    )
+    return templates.select(*row, "_chars", "place", "size", F.xxhash64("_leaf", "_fixed", "_n").alias("_key"))
+
+
 def drop_recurring(
     docs: DataFrame, min_docs: int = 3, min_chars: int = 16, min_half: int = 48, copy_share: float = 0.5, own_share: float = 0.15
 ) -> DataFrame:
@@ -90,8 +142,7 @@ def drop_recurring(
     tables = ScratchTables(docs.sparkSession, "templates")
     row = ["_row", "_check"]
     found = docs.where(F.length("text") >= min_chars).select(
-        F.xxhash64("doc_id", "text").alias("_row"),
-        F.crc32(F.col("text").cast("binary")).alias("_check"),
+        *(c.alias(name) for name, c in row_keys().items()),
         F.length("text").alias("_chars"),
         keyed_records(F.col("text"), min_chars, min_half).alias("_records"),
     )
@@ -101,10 +152,20 @@ def drop_recurring(
         each = rows.select(F.explode(F.array_distinct(keys)).alias("_key"))
         return tables.save(each.groupBy("_key").count().where(F.col("count") >= min_docs).select("_key"))
 
-    shared = (
+    def marked_keys(record: Column) -> Column:
+        leaf = F.array(F.struct(record["leaf"].alias("_key"), F.lit(True).alias("_is_leaf")))
+        return F.concat(F.transform(record["keys"], lambda key: F.struct(key.alias("_key"), F.lit(False).alias("_is_leaf"))), leaf)
+
+    every_key = F.filter(F.concat(F.flatten("_records.keys"), F.col("_records.leaf")), lambda key: key.isNotNull())
+    matched = tables.save(
         found.select(*row, "_chars", F.explode("_records").alias("_r"))
-        .select(*row, "_chars", "_r.place", "_r.size", F.explode("_r.keys").alias("_key"))
-        .join(frequent(F.flatten("_records.keys"), found), "_key")
+        .select(*row, "_chars", "_r.place", "_r.size", F.inline(marked_keys(F.col("_r"))))
+        .join(frequent(every_key, found), "_key")
+    )
+    varying = tables.save(varying_templates(docs, matched.where("_is_leaf").drop("_is_leaf"), min_docs, tables))
+    shared = (
+        matched.where("not _is_leaf").drop("_is_leaf")
+        .unionByName(varying.join(frequent(F.array("_key"), varying.dropDuplicates([*row, "_key"])), "_key"))
         .groupBy(*row, "_chars")
         .agg(F.collect_set(F.struct("place", "size")).alias("_hits"), F.collect_set(F.struct("place", "_key")).alias("_keys"))
         .withColumn("_size", F.aggregate("_hits.size", F.lit(0), lambda a, b: a + b))
@@ -125,9 +186,7 @@ def drop_recurring(
         .join(frequent(F.col("_keys._key"), hosts), "_key")
         .groupBy(*row).agg(F.collect_set("place").alias("_places"))
     )
-    marked = docs.withColumns(
-        {"_row": F.xxhash64("doc_id", "text"), "_check": F.crc32(F.col("text").cast("binary"))}
-    ).join(tables.save(hits), row, "left")
+    marked = docs.withColumns(row_keys()).join(tables.save(hits), row, "left")
     rest = F.concat_ws("", F.filter(records(F.col("text")), lambda _, i: ~F.array_contains("_places", i)))
     changed = F.col("_places").isNotNull()
     out = marked.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
