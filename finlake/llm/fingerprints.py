@@ -2,10 +2,13 @@
 
 A run of ``K`` bytes is an anchor if, of the runs of ``S`` bytes inside it, the one with the
 smallest hash is its first or its last. That depends on nothing around the run, so an edit only
-changes the anchors it touches, and copied passages keep theirs. A fingerprint samples the
-anchors of the whole text: in each of ``BUCKETS`` classes of hashes, the smallest one and where
-it stands. An anchor that comes again counts as another one, so a text that repeats itself is
-sampled over its whole length. Two fingerprints are alike as far as they have the same anchors in the same order.
+changes the anchors it touches, and copied passages keep theirs.
+
+A fingerprint holds a share of the anchors of the whole text, those with the smallest hashes, and
+where they stand. Short texts keep all; the share halves as a text gets longer, but not beyond a
+sixteenth, so from there on a fingerprint grows with its text and a copied passage of some hundred
+characters is found in a text of any length. An anchor that comes again counts as another one.
+Two fingerprints are alike as far as they have the same anchors in the same order.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from pyspark.sql import DataFrame
 from finlake.llm.ordering import expand, ranges_of_ids, real_id
 from finlake.llm.words import WINDOW_BYTES, byte_values, mix
 
-K, S, BUCKETS = 10, 4, 64
+K, S = 10, 4
+# A share is halved while this many anchors are left, and at most ``HALVINGS`` times.
+ENOUGH, HALVINGS = 64, 4
 SPAN = K - S + 1
 ANCHOR = np.dtype([("hash", ">u4"), ("place", ">u4")])
 
@@ -46,9 +51,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    """The fingerprint of each text: for every bucket an anchor's hash and place, or zeros.
+    """The fingerprint of each text: how often its share was halved, then anchors by hash.
 
-    A text without anchors counts as one anchor. An empty or null one has none.
+    The first entry's hash is the number of halvings. A text without anchors counts as one anchor.
+    An empty or null one has none.
     """
     data, offsets = byte_values(texts)
     places, hashes = anchors(data)
@@ -59,33 +65,40 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
     places, hashes, doc = places[order], hashes[order], doc[order]
     new = np.flatnonzero((np.diff(hashes, prepend=hashes[:1] + np.uint64(1)) != 0) | (np.diff(doc, prepend=-1) > 0))
     turn = np.arange(len(hashes)) - np.repeat(new, np.diff(new, append=len(hashes)))
-    hashes = np.where(turn > 0, mix(hashes + turn.astype(np.uint64)), hashes)
-    bucket = doc * BUCKETS + (hashes >> np.uint64(58)).astype(np.int64)
-    order = np.lexsort((places, hashes, bucket))
-    first = order[np.flatnonzero(np.diff(bucket[order], prepend=-1))]
-    out = np.zeros(len(texts) * BUCKETS, ANCHOR)
-    out["hash"][bucket[first]] = (hashes[first] & np.uint64(0xFFFFFFFF)) | np.uint64(1)
-    out["place"][bucket[first]] = (places[first] - offsets[doc[first]]).astype(np.uint32)
-    rows = list(out.reshape(-1, BUCKETS))
-    for i in np.flatnonzero(np.bincount(doc, minlength=len(texts)) == 0):
+    hashes = np.where(turn > 0, mix(hashes + turn.astype(np.uint64)), hashes) & np.uint64(0xFFFFFFFF)
+    counts = np.bincount(doc, minlength=len(texts))
+    halved = np.clip(np.log2(np.maximum(counts, 1) / ENOUGH).astype(np.int64), 0, HALVINGS)
+    kept = np.flatnonzero(hashes < (1 << (32 - halved[doc])).astype(np.uint64))
+    kept = kept[np.lexsort((places[kept], hashes[kept], doc[kept]))]
+    found = np.zeros(len(kept), ANCHOR)
+    found["hash"], found["place"] = hashes[kept], places[kept] - offsets[doc[kept]]
+    ends = np.searchsorted(doc[kept], np.arange(len(texts) + 1))
+    rows = []
+    for i, level in enumerate(halved.tolist()):
+        own = found[ends[i] : ends[i + 1]]
         whole = data[offsets[i] : offsets[i + 1] - 1].astype(np.uint64)
-        if len(whole):
+        if not counts[i] and len(whole):
             total = mix(np.array([np.sum(mix(whole + (np.arange(len(whole), dtype=np.uint64) << np.uint64(8))))]))
-            rows[i]["hash"][0] = total[0] & np.uint64(0xFFFFFFFF) | np.uint64(1)
+            own = np.array([(int(total[0]) & 0xFFFFFFFF, 0)], ANCHOR)
+        rows.append(np.concatenate((np.array([(level, 0)], ANCHOR), own)))
     return rows
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of two texts that they have in common, 0 to 1, by anchors that keep their order."""
-    used = np.count_nonzero(a["hash"] | b["hash"])
-    if not used:
+    """Share of two texts that they have in common, 0 to 1, by anchors that keep their order.
+
+    Only hashes that are small enough for both fingerprints count.
+    """
+    if len(a) == len(b) == 1:
         return 1.0
-    same = np.flatnonzero((a["hash"] == b["hash"]) & (a["hash"] > 0))
+    limit = 1 << (32 - int(max(a["hash"][0], b["hash"][0])))
+    a, b = (x[1 : 1 + np.searchsorted(x["hash"][1:].astype(np.int64), limit)] for x in (a, b))
+    _, in_a, in_b = np.intersect1d(a["hash"], b["hash"], return_indices=True)
     rising: list[int] = []
-    for place in b["place"][same[np.argsort(a["place"][same], kind="stable")]].tolist():
+    for place in b["place"][in_b[np.argsort(a["place"][in_a], kind="stable")]].tolist():
         k = bisect_left(rising, place)
         rising[k : k + 1] = [place]
-    return 2 * len(rising) / (used + len(rising))
+    return 2 * len(rising) / max(1, len(a) + len(b))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -117,7 +130,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 def compare_texts(pairs: DataFrame, text: str, others: list[str]) -> DataFrame:
     """Replace text columns by fingerprints, and add ``near_<other>``: likeness to ``text``.
 
-    A fingerprint is a hexadecimal string of fixed length, the same for equal texts.
+    A fingerprint is a hexadecimal string, the same for equal texts.
     """
     kept = [c for c in pairs.columns if c not in (text, *others)]
 

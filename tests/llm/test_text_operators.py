@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from finlake.llm import credentials, decontamination, fingerprints, quality, surrogates, templates, warc
@@ -125,6 +127,21 @@ def test_fingerprints_follow_the_next_document(spark):
     assert got[1].near_next_text == 0 and got[2].near_next_text < 0.3
 
 
+def test_fingerprints_of_long_texts_find_short_passages():
+    draw = random.Random(3)
+    long, other, passage = (" ".join(f"{draw.getrandbits(40):x}" for _ in range(n)) for n in (60_000, 60_000, 150))
+    texts = [long + passage, passage + other, long, other, "", None, "tiny"]
+    a, b, c, d, *small = fingerprints.fingerprints(pa.array(texts))
+    assert fingerprints.likeness(a, b) > fingerprints.likeness(c, d) == 0
+    assert fingerprints.likeness(a, c) > 0.99 and len(a) > 5000
+    assert [fingerprints.likeness(small[0], x) for x in (*small, a)] == [1, 1, 0, 0]
+    for share in (0.25, 0.5, 0.75):
+        start = other[: 3000]
+        cut = int(3000 * share)
+        x, y = fingerprints.fingerprints(pa.array([start, start[:cut] + long[: 3000 - cut]]))
+        assert abs(fingerprints.likeness(x, y) - share) < 0.12
+
+
 def test_archives_round_trip(spark, tmp_path):
     warc.register(spark)
     bodies = ["<p>" + "é" * 90, "tiny", "tiny", "<p>" + "é" * 90, None]
