@@ -27,7 +27,8 @@ K, S = 10, 4
 # A share is halved while this many anchors are left, and at most ``HALVINGS`` times.
 ENOUGH, HALVINGS = 64, 4
 SPAN = K - S + 1
-ANCHOR = np.dtype([("hash", ">u4"), ("place", ">u4")])
+HASH_BITS = 60
+ANCHOR = np.dtype([("hash", ">i8"), ("place", ">u4")])
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +66,10 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
     places, hashes, doc = places[order], hashes[order], doc[order]
     new = np.flatnonzero((np.diff(hashes, prepend=hashes[:1] + np.uint64(1)) != 0) | (np.diff(doc, prepend=-1) > 0))
     turn = np.arange(len(hashes)) - np.repeat(new, np.diff(new, append=len(hashes)))
-    hashes = np.where(turn > 0, mix(hashes + turn.astype(np.uint64)), hashes) & np.uint64(0xFFFFFFFF)
+    hashes = np.where(turn > 0, mix(hashes + turn.astype(np.uint64)), hashes) >> np.uint64(64 - HASH_BITS)
     counts = np.bincount(doc, minlength=len(texts))
     halved = np.clip(np.log2(np.maximum(counts, 1) / ENOUGH).astype(np.int64), 0, HALVINGS)
-    kept = np.flatnonzero(hashes < (1 << (32 - halved[doc])).astype(np.uint64))
+    kept = np.flatnonzero(hashes < (1 << (HASH_BITS - halved[doc])).astype(np.uint64))
     kept = kept[np.lexsort((places[kept], hashes[kept], doc[kept]))]
     found = np.zeros(len(kept), ANCHOR)
     found["hash"], found["place"] = hashes[kept], places[kept] - offsets[doc[kept]]
@@ -79,7 +80,7 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
         whole = data[offsets[i] : offsets[i + 1] - 1].astype(np.uint64)
         if not counts[i] and len(whole):
             total = mix(np.array([np.sum(mix(whole + (np.arange(len(whole), dtype=np.uint64) << np.uint64(8))))]))
-            own = np.array([(int(total[0]) & 0xFFFFFFFF, 0)], ANCHOR)
+            own = np.array([(int(total[0]) >> (64 - HASH_BITS), 0)], ANCHOR)
         rows.append(np.concatenate((np.array([(level, 0)], ANCHOR), own)))
     return rows
 
@@ -91,7 +92,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """
     if len(a) == len(b) == 1:
         return 1.0
-    limit = 1 << (32 - int(max(a["hash"][0], b["hash"][0])))
+    limit = 1 << (HASH_BITS - int(max(a["hash"][0], b["hash"][0])))
     a, b = (x[1 : 1 + np.searchsorted(x["hash"][1:].astype(np.int64), limit)] for x in (a, b))
     _, in_a, in_b = np.intersect1d(a["hash"], b["hash"], return_indices=True)
     rising: list[int] = []
