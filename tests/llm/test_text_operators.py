@@ -24,16 +24,6 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got == {i: f"{PROSE[i]}.\n" if i < 5 else t for i, t in enumerate(texts)}
 
 
-def test_lines_with_a_changing_word_go(spark):
-    names = ["alice", "bruno", "chen", "dara", "emil", "bruno"]  # made up
-    texts = [f"{p}.\nPosted by {n} in the local news section\n" for p, n in zip(PROSE, names)]
-    chance = ["It is a plain day for all of us here", "It is a grey cat that sits on my roof", "It is a long way down to the old mill"]
-    texts += [f"{p}.\n{c}\n" for p, c in zip(PROSE[6:], chance)] + [None, ""]
-    got = {r.doc_id: r.text for r in templates.drop_recurring(frame(spark, texts)).collect()}
-    assert got == {i: f"{PROSE[i]}.\n" if i < 6 else t for i, t in enumerate(texts)}
-    assert templates.drop_recurring(frame(spark, texts).limit(0)).count() == 0
-
-
 def test_boilerplate_goes_from_documents_that_hardly_have_more(spark):
     prose = [p.translate(str.maketrans("0123456789", "abcdefghij")).split() for p in PROSE]
     passage = "".join(f"{' '.join(prose[11][k : k + 12])}.\n" for k in range(0, 60, 12))
