@@ -27,7 +27,7 @@ from finlake.functions.amounts import parse_amount
 from finlake.functions.dates import day_of
 from finlake.operators import deposits, upserts
 from finlake.schemas import PLAYER_TRANSACTIONS
-from finlake.sources.partitioned import PartitionedState, touched_values
+from finlake.sources.partitioned import EPOCH, PartitionedState, touched_values
 from finlake.streaming.loads import DEFAULT_TRIGGER
 
 TX_KEY = ["transaction_id"]
@@ -123,9 +123,12 @@ def start_transactions_upsert(
     return _start(transactions, handle, checkpoint, name, trigger)
 
 
-def _start(df: DataFrame, handler, checkpoint: str, name: str | None, trigger: dict | None) -> StreamingQuery:
+def _start(
+    df: DataFrame, handler, checkpoint: str, name: str | None, trigger: dict | None, output_mode: str = "append"
+) -> StreamingQuery:
     writer = (
-        df.writeStream.foreachBatch(handler)
+        df.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
@@ -280,49 +283,28 @@ def start_deposit_report(
     return _start(transactions, handle, checkpoint, name, trigger)
 
 
-DEDUP_ROW = T.StructType(
-    [
-        T.StructField("paymentId", T.StringType()),
-        T.StructField("installmentId", T.StringType()),
-        T.StructField("paymentDate", T.DateType()),
-        T.StructField("paymentValue", T.StringType()),
-        T.StructField("arrivalTs", T.TimestampType()),
-    ]
-)
-SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
 def first_arrivals(payments: DataFrame) -> DataFrame:
-    """Streaming first arrival of every payment id; seen ids are kept in the state store.
+    """Streaming first arrival of every payment id, as an update-mode aggregate.
 
-    Within a micro-batch the earliest arrival of an id wins; an id seen in an earlier
-    micro-batch emits nothing again. The state holds one flag per id, spread over the
-    cluster by id, and each micro-batch costs only its own rows.
+    State holds one row per id, spread over the cluster by id: its earliest record, and the times
+    of the first and the last micro-batch that brought the id. They are equal only in the
+    micro-batch in which the id is new, so later arrivals emit nothing, and each micro-batch costs
+    only its own rows.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that it is shipped to the Python workers by value, with no import of
-    # this package needed on the executors.
-    def first_arrival(key, batches, state):
-        """Emit the earliest arrival of a payment id the first time the id is seen, then nothing."""
-        if state.exists:
-            return
-        import pandas as pd
-
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows["arrivalTs"].idxmin()]]
-
-    keyed = payments.where(F.col("paymentId").isNotNull()).select(*DEDUP_ROW.fieldNames())
-    firsts = keyed.groupBy("paymentId").applyInPandasWithState(
-        first_arrival, DEDUP_ROW, SEEN, "append", GroupStateTimeout.NoTimeout
+    c = F.col("arrivalTs")
+    record = F.struct(c.isNull().alias("undated"), "arrivalTs", "installmentId", "paymentDate", "paymentValue")
+    seen = (
+        payments.where(F.col("paymentId").isNotNull())
+        .select("paymentId", record.alias("record"), F.current_timestamp().alias("batch"))
+        .groupBy("paymentId")
+        .agg(F.min("record").alias("record"), F.min("batch").alias("since"), F.max("batch").alias("until"))
     )
-    return firsts.select(
+    return seen.where(F.col("since") == F.col("until")).select(
         "paymentId",
-        "installmentId",
-        "paymentDate",
-        parse_amount("paymentValue").alias("paymentValue"),
-        "arrivalTs",
+        "record.installmentId",
+        "record.paymentDate",
+        parse_amount("record.paymentValue").alias("paymentValue"),
+        "record.arrivalTs",
     )
 
 
@@ -333,18 +315,19 @@ def start_payments_dedup(
     name: str | None = "payments_dedup",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append the first arrival of each payment id to a deduplicated file table at ``path``.
+    """Append the first arrival of each payment id to a deduplicated table at ``path``.
 
-    The file sink's log and the checkpointed state make each micro-batch exactly-once, so no
-    duplicate is let through however late it arrives, also across restarts.
+    Every micro-batch writes a folder of its own, which its replay after a restart writes again.
+    With the checkpointed state this makes each micro-batch exactly-once, so no duplicate is let
+    through however late it arrives, also across restarts.
     """
-    writer = (
-        first_arrivals(payments)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start(path)
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+
+    return _start(first_arrivals(payments), append, checkpoint, name, trigger, "update")
+
+
+def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """The deduplicated payments: one row per payment id."""
+    return spark.read.parquet(path).drop(EPOCH)

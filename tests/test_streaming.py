@@ -168,6 +168,12 @@ def test_dedup_within_one_batch_and_across_restarts(spark, tmp_path):
     assert got == [("p8", "1.00000000"), ("p9", "2.00000000")]
 
 
+def test_deduplication_needs_no_call_per_payment(spark, tmp_path):
+    land(payments(spark), str(tmp_path / "in"), "arrivalTs")
+    firsts = merges.first_arrivals(loads.read_landing(spark, str(tmp_path / "in"), PAYMENTS_LANDED, "parquet", 1))
+    assert firsts.isStreaming and "InPandas" not in firsts._jdf.queryExecution().logical().toString()
+
+
 def test_snapshot_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "t"), keep=2)
     for i in range(4):
