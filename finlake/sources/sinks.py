@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,16 @@ def write_table(
     writer.save(path)
 
 
+def gather_folders(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Deal rows out by partition columns to as many tasks as there are shuffle partitions.
+
+    For updates that bring little to each of many folders. Every folder gets one file instead of
+    one from each task. Creating files takes most of the time then, and adaptive execution, which
+    goes by bytes, would leave them all to one task; a fixed number of tasks shares them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder that ``read_csv_text`` reads back exactly.
 

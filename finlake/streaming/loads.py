@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from finlake.operators import loans
 from finlake.schemas import FACT_INSTALLMENTS, FACT_ORIGINATIONS, FACT_PAYMENTS
+from finlake.sources.sinks import gather_folders
 from finlake.sources.snapshots import SnapshotTable
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -100,7 +101,12 @@ def start_append(
     trigger: dict | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Append a stateless stream to a file table; the sink's log makes each batch exactly-once."""
+    """Append a stateless stream to a file table; the sink's log makes each batch exactly-once.
+
+    With ``partition_by``, a micro-batch adds one file to each folder that it brings rows for.
+    """
+    if partition_by:
+        df = gather_folders(df, partition_by)
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")

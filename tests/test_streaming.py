@@ -174,6 +174,19 @@ def test_deduplication_needs_no_call_per_payment(spark, tmp_path):
     assert firsts.isStreaming and "InPandas" not in firsts._jdf.queryExecution().logical().toString()
 
 
+def test_appended_folders_get_one_file_per_micro_batch(spark, tmp_path):
+    recs = originations(spark)
+    for part in range(6):
+        recs.withColumn("clientId", F.lit(f"c{part}")).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    src = loads.read_landing(spark, str(tmp_path / "in"), ORIGINATIONS_LANDED, "parquet", 3)
+    q = loads.start_append(
+        loads.installments_stream(src.repartition(5, "clientId")), str(tmp_path / "out"), str(tmp_path / "ckpt"), "dueDate", trigger=loads.DRAIN
+    )
+    loads.await_all([q])
+    files = [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "out").glob("dueDate=*")]
+    assert len(files) == 6 and set(files) == {2}
+
+
 def test_snapshot_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "t"), keep=2)
     for i in range(4):
