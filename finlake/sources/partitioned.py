@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finlake.sources.sinks import gather_folders
 from finlake.sources.tables import folder_exists
 
 EPOCH = "_epoch"
@@ -26,8 +27,12 @@ EPOCH = "_epoch"
 class PartitionedState:
     """A Parquet table updated one partition at a time, with replay detection per partition."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType):
-        """``schema`` lists the data columns and ``column``; ``_epoch`` is added by the table."""
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType, share: Column | None = None):
+        """``schema`` lists the data columns and ``column``; ``_epoch`` is added by the table.
+
+        A partition is written as one file, or as one for each value of ``share``, if given.
+        """
+        self.deal = [column] if share is None else [column, share]
         self.spark = spark
         self.path = path.rstrip("/")
         self.column = column
@@ -64,7 +69,8 @@ class PartitionedState:
         """Replace the partitions present in ``rows`` with them, stamped with ``epoch``."""
         staged = rows.withColumn(EPOCH, F.lit(epoch).cast("long")).select(*self.schema.fieldNames())
         (
-            staged.write.mode("overwrite")
+            gather_folders(staged, *self.deal)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.column)
             .parquet(self.path)

@@ -33,6 +33,7 @@ from finlake.streaming.loads import DEFAULT_TRIGGER
 TX_KEY = ["transaction_id"]
 ID_RANGE = "id_range"
 DEFAULT_RANGE_WIDTH = 1_000_000
+RANGE_FILES = 8
 AMOUNT = deposits.AMOUNT
 
 CURRENT_SCHEMA = T.StructType(
@@ -52,8 +53,11 @@ REPORT_STATE_SCHEMA = T.StructType(
 
 
 def current_table(spark: SparkSession, path: str) -> PartitionedState:
-    """The current-transactions table at ``path``, partitioned by transaction-id range."""
-    return PartitionedState(spark, path, ID_RANGE, CURRENT_SCHEMA)
+    """The current-transactions table at ``path``, partitioned by transaction-id range.
+
+    Ranges are large, so several tasks share the writing, and later the reading, of each.
+    """
+    return PartitionedState(spark, path, ID_RANGE, CURRENT_SCHEMA, F.pmod("transaction_id", F.lit(RANGE_FILES)))
 
 
 def report_state(spark: SparkSession, path: str) -> PartitionedState:

@@ -187,6 +187,16 @@ def test_appended_folders_get_one_file_per_micro_batch(spark, tmp_path):
     assert len(files) == 6 and set(files) == {2}
 
 
+def test_replaced_partitions_get_one_file(spark, tmp_path):
+    state = merges.report_state(spark, str(tmp_path / "state"))
+    rows = spark.range(400).selectExpr(
+        "timestamp_ntz'2024-01-01' bucket", "id player_id", "1L n", "cast(1 as decimal(38,2)) s", "1L na", "date_add(date'2024-01-01', int(id % 3)) day"
+    )
+    state.replace(rows.repartition(8), 0)
+    assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "state").glob("day=*")] == [1, 1, 1]
+    assert state.read().count() == 400
+
+
 def test_snapshot_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "t"), keep=2)
     for i in range(4):
