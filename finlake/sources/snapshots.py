@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.sources.sinks import write_table
+from finlake.sources.sinks import gather_folders, write_table
 from finlake.sources.tables import path_exists
 
 
@@ -70,7 +70,11 @@ class SnapshotTable:
     def commit(self, df: DataFrame, batch_id: str) -> int:
         """Write ``df`` as the next version and log it under ``batch_id``; returns the version."""
         version = self.latest_version() + 1
-        write_table(df, self.version_path(version), self.partition_by, "overwrite", self.fmt)
+        if self.partition_by:
+            rows = gather_folders(df, self.partition_by)
+            rows.write.format(self.fmt).mode("overwrite").partitionBy(self.partition_by).save(self.version_path(version))
+        else:
+            write_table(df, self.version_path(version), None, "overwrite", self.fmt)
         self.spark.createDataFrame([(version, batch_id)], "version long, batchId string").write.format(
             self.fmt
         ).mode("append").save(self.log_path)
