@@ -5,7 +5,9 @@ Two steps find every link without comparing all pairs.
 1. **Blocks.** A document's set is cut into segments by hash, with more segments than two similar
    sets can differ in elements. So similar documents have a whole segment in common, and a
    segment that two unlike documents share is rare. Documents connected through equal segments
-   form a block; no link leaves a block.
+   form a block; no link leaves a block. Near copies share very many segments, so documents are
+   named by one of their segments first, which most near copies agree on, and only different
+   names are connected.
 2. **Signature trees.** Inside a block, documents are the leaves of a tree whose nodes hold the
    OR of their sets' bitmaps and the range of their sizes. The tree is traversed against itself.
    A pair of nodes is dropped if even the largest overlap that their bitmaps allow is too small,
@@ -36,6 +38,9 @@ from finlake.sources.scratch import ScratchTables
 # Documents of one block that are compared in one task, and children of a tree node.
 PART_DOCS = 500
 FANOUT = 8
+# Segments that are sorted and packed at once.
+POSTED_KEYS = 500_000
+NAME_SALT = np.uint64(0xA24BAED4963EE407)
 
 
 class Segments:
@@ -95,6 +100,20 @@ class Segments:
                 turn += 1
 
 
+def set_name(elements: np.ndarray) -> int:
+    """A 40-bit name that most near copies of a set have in common: the hash of one segment.
+
+    Segments have three elements on average here, and the first one with three or more is taken, so
+    an edit seldom changes it, and sets that are unlike seldom share it. A set without such a
+    segment is named by all its elements.
+    """
+    spread = np.sort(mix(elements ^ NAME_SALT))
+    place = spread >> np.uint64(66 - max(3, len(spread).bit_length()))
+    full = np.flatnonzero(place[2:] == place[:-2])
+    part = spread[place == place[full[0]]] if len(full) else spread
+    return int(np.sum(mix(part), dtype=np.uint64)) >> 24
+
+
 def document_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Distinct shingles of every text, sorted."""
     for at, count in portions(texts):
@@ -102,20 +121,20 @@ def document_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, and two hashes of the whole set) per row."""
+    """(doc_id, n_shingles, two hashes of the whole set, and the set's name) per row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for s in document_sets(batch["text"], words):
                 sums = [int(np.sum(mix(s + np.uint64(k)), dtype=np.uint64).view(np.int64)) for k in (1, 2)]
-                rows.append((len(s), *sums))
-            counts = np.array(rows, np.int64).reshape(-1, 3)
+                rows.append((len(s), *sums, set_name(s)))
+            counts = np.array(rows, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, counts.T)], names=["doc_id", "n_shingles", "h1", "h2"]
+                [batch["doc_id"], *map(pa.array, counts.T)], names=["doc_id", "n_shingles", "h1", "h2", "name"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, name long")
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -134,36 +153,48 @@ def smallest_ids(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     keys, ids = keys[order], ids[order]
     new = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
     lowest = ids[new][np.cumsum(new) - 1]
-    return keys[new], ids[new], np.unique(np.stack((lowest, ids))[:, lowest != ids], axis=1)
+    differ = lowest != ids
+    return keys[new], ids[new], np.unique(np.stack((lowest[differ], ids[differ])), axis=1)
 
 
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b) links that connect all documents with an equal segment.
+    """(a, b) links that connect the names of all documents with an equal segment.
 
-    Documents of one Arrow batch are linked there and post each segment once, so a segment that
-    very many documents share costs at most one entry per batch in the shuffle. Segments are dealt
-    out by ranges of their keys, several for each shuffle partition, and a batch packs those of a
-    range together.
+    Documents are taken in groups with about ``POSTED_KEYS`` segments, which bounds memory however
+    many rows an Arrow batch has. Those of one group are linked there and post each segment once, so
+    a segment that very many documents share costs at most one entry per group in the shuffle.
+    Segments are dealt out by ranges of their keys, several for each shuffle partition, and a group
+    packs those of a range together.
     """
     cut = Segments(percent)
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def packed(keys: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
+        ids = np.repeat(np.array(names, np.int64), [len(k) for k in keys])
+        every = np.concatenate([np.zeros(0, np.uint64), *keys])
+        keys.clear()
+        names.clear()
+        every, ids, links = smallest_ids(every, ids)
+        place = ((every >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        at = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(place) else np.zeros(1, int)
+        parts = [slice(i, j) for i, j in zip(at[:-1], at[1:], strict=True)]
+        rows = [(int(place[p.start]), pack(np.diff(every[p], prepend=np.uint64(0))), pack(ids[p])) for p in parts]
+        rows.append((int(links.sum()) % ranges, None, pack(links.reshape(-1))))
+        columns = zip((pa.int64(), pa.binary(), pa.binary()), zip(*rows, strict=True), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for t, c in columns], names=["part", "keys", "ids"])
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, names, held = [], [], 0
         for batch in batches:
-            keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for doc, elements in zip(batch["doc_id"].to_pylist(), document_sets(batch["text"], words), strict=True):
-                if doc is not None and len(elements):
-                    own = np.concatenate(list(cut.keys(elements)))
-                    keys.append(own)
-                    ids.append(np.full(len(own), doc))
-            keys, ids, links = smallest_ids(np.concatenate(keys), np.concatenate(ids))
-            place = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-            at = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(place) else np.zeros(1, int)
-            parts = [slice(i, j) for i, j in zip(at[:-1], at[1:], strict=True)]
-            rows = [(int(place[p.start]), pack(np.diff(keys[p], prepend=np.uint64(0))), pack(ids[p])) for p in parts]
-            rows.append((int(links.sum()) % ranges, None, pack(links.reshape(-1))))
-            columns = zip((pa.int64(), pa.binary(), pa.binary()), zip(*rows, strict=True), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for t, c in columns], names=["part", "keys", "ids"])
+            for elements in document_sets(batch["text"], words):
+                if len(elements):
+                    keys.append(np.concatenate(list(cut.keys(elements))))
+                    names.append(set_name(elements))
+                    held += len(keys[-1])
+                if held >= POSTED_KEYS:
+                    yield packed(keys, names)
+                    held = 0
+        yield packed(keys, names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Batches come sorted by range; memory holds one range."""
@@ -186,7 +217,7 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if keys:
             yield found(smallest_ids(np.concatenate(keys), np.concatenate(ids))[2])
 
-    posted = docs.select("doc_id", "text").mapInArrow(post, "part long, keys binary, ids binary")
+    posted = docs.where("doc_id is not null").select("text").mapInArrow(post, "part long, keys binary, ids binary")
     return posted.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -329,12 +360,12 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     tables = ScratchTables(docs.sparkSession, "similarity")
     sizes = tables.save(describe(docs, words))
     copies = sizes.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "h1", "h2")
-    first = copies.agg(F.min("doc_id").alias("first"))
-    to_first = tables.save(sizes.join(first, ["n_shingles", "h1", "h2"]).select("doc_id", "first").distinct())
+    first = tables.save(copies.agg(F.min("doc_id").alias("first"), F.min("name").alias("name")))
+    to_first = tables.save(sizes.drop("name").join(first, ["n_shingles", "h1", "h2"]).select("doc_id", "first").distinct())
 
-    blocks = linked_components(candidate_links(docs, words, percent), "a", "b")
-    blocks = blocks.join(to_first.where("doc_id = first"), F.col("node") == F.col("doc_id")).select("doc_id", F.col("component").alias("block"))
-    blocks = tables.save(blocks)
+    joined = linked_components(candidate_links(docs, words, percent), "a", "b")
+    blocks = first.join(joined, F.col("name") == F.col("node"), "left")
+    blocks = tables.save(blocks.select(F.col("first").alias("doc_id"), F.coalesce("component", "name").alias("block")).distinct())
     large = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
     parts = F.ceil(F.col("n") / PART_DOCS).cast("long")
     placed = blocks.join(large, "block").select("doc_id", "block", "pivot", parts.alias("parts"))

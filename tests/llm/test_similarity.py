@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from finlake.llm import similarity
@@ -63,3 +64,25 @@ def test_no_rows_no_ids_and_repeated_rows(spark):
     got = sorted(map(tuple, similarity.similar_components(docs).collect()), key=str)
     assert got == sorted([(None, 1, None), (4, 1, 2), (4, 1, 2), (2, 1, 2)], key=str)
     assert similarity.similar_components(docs.limit(0)).count() == 0
+
+
+def test_near_copies_share_few_links(spark):
+    """Copies and near copies are connected once, not for each of the many segments they share."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(600)]
+    texts = [" ".join(base)] * 100 + [edited(base, 1, rng) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    assert similarity.candidate_links(docs, 4, 85).count() < 100
+    assert {r.component_id for r in similarity.similar_components(docs, 4, 85).collect()} == {0}
+
+
+def test_names_of_sets():
+    rng = np.random.default_rng(2)
+    same = 0
+    for size in (1, 2, 3, 7, 40, 600):
+        whole = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        assert similarity.set_name(whole) == similarity.set_name(whole[::-1]) < 1 << 40
+    for _ in range(200):
+        whole = np.sort(rng.integers(0, 1 << 63, 600).astype(np.uint64))
+        same += similarity.set_name(whole) == similarity.set_name(whole[12:])
+    assert same > 150
