@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from finlake.llm.ordering import expand, ranges_of_ids, real_id
-from finlake.llm.words import WINDOW_BYTES, byte_values, mix
+from finlake.llm.words import PORTION_BYTES, WINDOW_BYTES, byte_values, mix, portions
 
 K, S = 10, 4
 # A share is halved while this many anchors are left, and at most ``HALVINGS`` times.
@@ -57,6 +57,10 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
     The first entry's hash is the number of halvings. A text without anchors counts as one anchor.
     An empty or null one has none.
     """
+    return [row for at, count in portions(texts) for row in _fingerprints(texts.slice(at, count))]
+
+
+def _fingerprints(texts: pa.Array) -> list[np.ndarray]:
     data, offsets = byte_values(texts)
     places, hashes = anchors(data)
     doc = np.searchsorted(offsets, places, "right") - 1
@@ -111,18 +115,25 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the row before, waiting for its next
+        rows, size = [], 0
         for batch in batches:
-            rows = []
-            for part, guest, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                text = expand(text)
+            for part, guest, doc, text in zip(*batch.columns, strict=True):
+                part, text = part.as_py(), expand(text.as_py())
                 if held and held[0] == part and not held[1]:
                     rows.append((held[2], held[3], text))
-                held = (part, guest, doc, text)
-            ids, texts, following = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(following, pa.string())],
-                names=["doc_id", "text", "next_text"],
-            )
+                    size += len(held[3]) + len(text)
+                held = (part, guest.as_py(), doc.as_py(), text)
+                if size >= PORTION_BYTES:
+                    yield as_batch(rows)
+                    rows, size = [], 0
+        yield as_batch(rows)
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        ids, texts, following = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(following, pa.string())],
+            names=["doc_id", "text", "next_text"],
+        )
 
     found = ranges_of_ids(docs, guests=True).mapInArrow(follow, "doc_id long, text string, next_text string")
     return found.withColumn("doc_id", real_id())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm import credentials, decontamination, fingerprints, idfiles, neighbours, packing, quality, similarity, surrogates, templates, warc
-from finlake.session import work_dir
+from finlake.session import hand_over_fewer_rows, work_dir
 from finlake.sources.tables import read_table
 
 
@@ -80,6 +80,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     The edit replaces the last quarter of the text by the beginning of the next document.
     """
+    hand_over_fewer_rows(spark)
     pairs = fingerprints.with_next(read_table(spark, root, "documents"))
     n, text = F.length("text"), F.col("text")
     quarter = F.floor(n / 4).cast("int")

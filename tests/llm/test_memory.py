@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from finlake.llm import decontamination, quality, similarity
+from finlake.llm import decontamination, fingerprints, quality, similarity
 from finlake.llm.words import portions, text_batches
 
 
@@ -34,6 +34,7 @@ def test_large_batches_take_little_memory():
     large = batch(8000, 500)
     assert peak_mb(lambda: sum(len(quality.text_features(b["text"])[1]) for b in text_batches([large]))) < 60
     assert peak_mb(lambda: sum(map(len, similarity.document_sets(large["text"], 4)))) < 60
+    assert peak_mb(lambda: fingerprints.fingerprints(large["text"])) < 60
 
 
 def test_long_passages_are_aligned_in_bounded_memory():
