@@ -155,7 +155,9 @@ def encode(ids: np.ndarray) -> bytes:
     sums = [zlib.crc32(row.tobytes()) for row in rows.astype("<u4").reshape(count, size)]
     index = np.stack((np.bincount(block), sums), axis=1).astype("<u4").tobytes()
     table = shares.pack()
-    return HEAD.pack(count, size, len(ids), len(table)) + table + index + word[np.argsort(block, kind="stable")].tobytes()
+    # Numpy sorts 16-bit numbers in linear time.
+    order = np.argsort(block.astype(np.uint16) if count <= 1 << 16 else block, kind="stable")
+    return HEAD.pack(count, size, len(ids), len(table)) + table + index + word[order].tobytes()
 
 
 def decode(data: bytes) -> np.ndarray:

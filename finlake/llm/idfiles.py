@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finlake.llm.idcoder import BLOCK_IDS, decode, encode
 from finlake.llm.ordering import expand, ranges_of_ids, real_id
-from finlake.llm.tokens import text_encoder, vocabulary_path
+from finlake.llm.tokens import shared_encoder, vocabulary_path
 
 SEGMENT_IDS = 3072 * BLOCK_IDS
 TAIL = struct.Struct("<Q8s")
@@ -79,7 +79,7 @@ def write_ids(docs: DataFrame, folder: str, end_id: int, vocabulary: str | None
     path = vocabulary or vocabulary_path()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = text_encoder(path), np.array([end_id], "<u4").tobytes()
+        encode_text, end = shared_encoder(path), np.array([end_id], "<u4").tobytes()
         done, open_part, file = [], None, None
         for batch in batches:
             for part, doc_id, text in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):

@@ -13,6 +13,7 @@ import os
 import struct
 import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 VOCABULARY = "word_bpe_49k.json"
@@ -38,8 +39,12 @@ def is_settled(word: str) -> bool:
 
     Pictographs were added later, but no version takes them for letters or digits.
     """
-    known = unicodedata.ucd_3_2_0.category
-    return word.isascii() or all(c < "\x80" or known(c) != "Cn" or "\U0001f000" <= c < "\U0001fb00" for c in word)
+    return word.isascii() or all(map(is_settled_character, word))
+
+
+@lru_cache(maxsize=1 << 16)
+def is_settled_character(c: str) -> bool:
+    return c < "\x80" or unicodedata.ucd_3_2_0.category(c) != "Cn" or "\U0001f000" <= c < "\U0001fb00"
 
 
 def text_encoder(path: str) -> Callable[[str | None], bytes]:
@@ -58,27 +63,28 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
     rules = json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"]
     pieces_of = regex.compile(next(r["pattern"]["Regex"] for r in rules if r["type"] == "Split")).findall
     spelling, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), tokenizer.model
-    letters: dict[int, str] = {}
     words_known: dict[str, bytes] = {}
     pieces_known: dict[str, bytes] = {}
 
     def whole(text: str) -> bytes:
         return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def byte_letters(character: str) -> str:
-        """A character as the vocabulary spells its bytes."""
-        return "".join(part for part, _ in spelling.pre_tokenize_str(character))
+    class Letters(dict):
+        """Characters as the vocabulary spells their bytes, found when first asked for."""
+
+        def __missing__(self, code: int) -> str:
+            self[code] = "".join(part for part, _ in spelling.pre_tokenize_str(chr(code)))
+            return self[code]
+
+    letters = Letters()
 
     def learn_piece(piece: str) -> None:
         """The vocabulary's merges, without splitting and folding again what is split and folded."""
         if not (piece.isascii() and piece.isprintable()):
-            for c in set(piece):
-                if ord(c) not in letters:
-                    letters[ord(c)] = byte_letters(c)
-            piece_letters = piece.translate(letters)
+            ids = [t.id for t in model.tokenize(piece.translate(letters))]
         else:
-            piece_letters = piece
-        pieces_known[piece] = pack_ids([t.id for t in model.tokenize(piece_letters)])
+            ids = [t.id for t in model.tokenize(piece)]
+        pieces_known[piece] = pack_ids(ids)
 
     def ids_of(words: list[str]) -> dict[str, bytes]:
         """Ids of words that are not remembered, from those of their pieces."""
@@ -94,7 +100,8 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
             pieces_known.clear()
         for piece in set(chain.from_iterable(split)).difference(pieces_known):
             learn_piece(piece)
-        found.update((w, b"".join(map(pieces_known.__getitem__, p))) for w, p in zip(words, split, strict=True))
+        for word, pieces in zip(words, split, strict=True):
+            found[word] = pieces_known[pieces[0]] if len(pieces) == 1 else b"".join(map(pieces_known.__getitem__, pieces))
         return found
 
     def encode(text: str | None) -> bytes:
@@ -112,3 +119,9 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
         return out
 
     return encode
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Callable[[str | None], bytes]:
+    """The ``text_encoder`` of this process: tasks that it runs one after the other share what was learnt."""
+    return text_encoder(path)

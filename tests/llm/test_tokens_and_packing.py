@@ -112,3 +112,10 @@ def test_files_come_back_in_order(spark, ids, tmp_path, monkeypatch):
     assert got == want
     none = idfiles.write_ids(documents(spark).limit(0), f"file://{tmp_path}/none", end_id=2)
     assert idfiles.read_ids(spark, none).count() == 0
+
+
+def test_tasks_of_one_process_share_an_encoder():
+    path = tokens.vocabulary_path()
+    encode = tokens.shared_encoder(path)
+    assert tokens.shared_encoder(path) is encode
+    assert encode("Shared words, naïve or not.") == tokens.text_encoder(path)("Shared words, naïve or not.")
