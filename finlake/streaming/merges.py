@@ -72,11 +72,23 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class Merge(NamedTuple):
-    """One micro-batch merged into the id ranges it touches (all lazy but ``incoming``)."""
+    """One micro-batch merged into the id ranges it touches.
+
+    ``replaced`` and ``merged`` are the old and new content of the ranges, ``before`` and ``after``
+    the old and new rows of just the ids that the micro-batch brings. ``incoming`` and ``before``
+    are persisted until ``release``.
+    """
 
     incoming: DataFrame
     replaced: DataFrame | None
     merged: DataFrame
+    before: DataFrame | None
+    after: DataFrame
+
+    def release(self) -> None:
+        for df in (self.incoming, self.before):
+            if df is not None:
+                df.unpersist()
 
 
 def merge_transactions(
@@ -84,9 +96,9 @@ def merge_transactions(
 ) -> Merge | None:
     """Merge raw transaction rows into the id ranges they touch.
 
-    Returns the batch reduced to one row per id (persisted, to be released by the caller),
-    the previous rows of the ranges still to update and their merged content; None when
-    every touched range was already written by this epoch.
+    Only rows whose id the batch brings are combined; the others pass a join with those ids and
+    are neither sorted nor aggregated. The caller releases the result. None when every touched
+    range was already written by this epoch.
     """
     incoming = (
         upserts.latest_by_key(batch.select(*PLAYER_TRANSACTIONS.fieldNames()), TX_KEY, "loaded_at", "versions")
@@ -99,12 +111,15 @@ def merge_transactions(
     if not todo:
         incoming.unpersist()
         return None
-    replaced = None
-    if previous is not None:
-        replaced = previous.where(F.col(ID_RANGE).isin(todo)).drop("_epoch")
     fresh = incoming.where(F.col(ID_RANGE).isin(todo))
-    merged = upserts.combine_latest(replaced, fresh, TX_KEY, "loaded_at", "versions")
-    return Merge(incoming, replaced, merged)
+    if previous is None:
+        return Merge(incoming, None, fresh, None, fresh)
+    replaced = previous.where(F.col(ID_RANGE).isin(todo)).drop(EPOCH)
+    changed = fresh.select(*TX_KEY).hint("shuffle_hash")
+    before = replaced.join(changed, TX_KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    after = upserts.combine_latest(before, fresh, TX_KEY, "loaded_at", "versions")
+    merged = replaced.join(changed, TX_KEY, "left_anti").unionByName(after)
+    return Merge(incoming, replaced, merged, before, after)
 
 
 def start_transactions_upsert(
@@ -122,7 +137,7 @@ def start_transactions_upsert(
         result = merge_transactions(table, batch, epoch_id, width)
         if result is not None:
             table.replace(result.merged, epoch_id)
-            result.incoming.unpersist()
+            result.release()
 
     return _start(transactions, handle, checkpoint, name, trigger)
 
@@ -273,16 +288,13 @@ def start_deposit_report(
         if result is None:
             return
         try:
-            changed = result.incoming.select(*TX_KEY)
-            delta = contributions(result.merged.join(changed, TX_KEY, "left_semi"), 1, bucket)
-            if result.replaced is not None:
-                delta = delta.unionByName(
-                    contributions(result.replaced.join(changed, TX_KEY, "left_semi"), -1, bucket)
-                )
+            delta = contributions(result.after, 1, bucket)
+            if result.before is not None:
+                delta = delta.unionByName(contributions(result.before, -1, bucket))
             apply_deltas(state, delta, epoch_id)
             current.replace(result.merged, epoch_id)
         finally:
-            result.incoming.unpersist()
+            result.release()
 
     return _start(transactions, handle, checkpoint, name, trigger)
 

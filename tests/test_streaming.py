@@ -78,6 +78,19 @@ def test_streamed_transactions_report_equals_batch(spark, tmp_path):
     assert norm(current) == norm(upserts.current_transactions(tx).select(*current.columns))
 
 
+def test_merge_combines_only_ids_of_the_micro_batch(spark, tmp_path):
+    tx = transactions(spark)
+    cur = merges.current_table(spark, str(tmp_path / "cur"))
+    cur.replace(merges.merge_transactions(cur, tx, 0, width=1000).merged, 0)
+    one = tx.orderBy("transaction_id").limit(1)
+    number = one.first().transaction_id
+    result = merges.merge_transactions(cur, one, 1, width=1000)
+    assert [r.transaction_id for r in result.before.collect()] == [number]
+    assert [r.transaction_id for r in result.after.collect()] == [number]
+    assert result.merged.count() == cur.read().count() == tx.select("transaction_id").distinct().count() > 1
+    result.release()
+
+
 def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     tx = transactions(spark)
     first, second = tx.where("loaded_at < '2024-04-03'"), tx.where("loaded_at >= '2024-04-03'")
