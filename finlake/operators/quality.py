@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from finlake.functions.amounts import MONEY_TYPE, is_amount, parse_amount
 from finlake.operators.loans import LOAN_KEYS
 from finlake.schemas import FACT_ORIGINATIONS, FACT_PAYMENTS
+from finlake.sources.scratch import ScratchTables
 
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -50,11 +51,20 @@ def missing_installments(parents: DataFrame, children: DataFrame, childless_only
         return parents.join(children.select("originationId"), "originationId", "left_anti").select(
             *parents.columns, F.lit(None).cast(MONEY_TYPE).alias("installmentValue")
         )
-    per_loan = children.groupBy("originationId").agg(
+    return _missing(parents, installments_per_loan(children))
+
+
+def installments_per_loan(installments: DataFrame) -> DataFrame:
+    """Per loan id: how many installments it has, how many of unknown amount, and the sum of the amounts."""
+    return installments.groupBy("originationId").agg(
         F.count(F.lit(1)).alias("_children"),
         F.count(F.when(F.col("installmentValue").isNull(), 1)).alias("_unknown"),
+        F.sum("installmentValue").cast(MONEY_TYPE).alias("_sum"),
     )
-    joined = parents.join(per_loan, "originationId", "left")
+
+
+def _missing(parents: DataFrame, per_loan: DataFrame) -> DataFrame:
+    joined = parents.join(per_loan.drop("_sum"), "originationId", "left")
     repeat = F.when(F.col("_children").isNull(), F.lit(1)).otherwise(F.col("_unknown"))
     return (
         joined.where(repeat > 0)
@@ -100,11 +110,12 @@ def reconcile_totals(parents: DataFrame, children: DataFrame) -> DataFrame:
     The children are summed per loan id before the join. Identical parent rows each add the
     sum once, as a join of every row would. NULL on either side is not reported.
     """
-    sums = children.groupBy("originationId").agg(
-        F.sum("installmentValue").cast(MONEY_TYPE).alias("_sum")
-    )
+    return _unreconciled(parents, installments_per_loan(children))
+
+
+def _unreconciled(parents: DataFrame, per_loan: DataFrame) -> DataFrame:
     return (
-        parents.join(sums, "originationId", "left")
+        parents.join(per_loan.select("originationId", "_sum"), "originationId", "left")
         .groupBy(*LOAN_KEYS, "value")
         .agg(F.sum("_sum").cast(MONEY_TYPE).alias("installmentValue"))
         .where(F.col("value") != F.col("installmentValue"))
@@ -247,12 +258,19 @@ def check_fact_tables(originations: DataFrame, installments: DataFrame, payments
 
     Duplicate loans and payments, loan totals without installments of known amount, and totals
     that differ from the sum of their installments.
+
+    Tables partitioned by date have a file for each date and load, and opening the files takes
+    most of the time. So each table is read once: loan totals and a summary of the installments
+    are written down in few files, which the checks share.
     """
+    tables = ScratchTables(originations.sparkSession, "fact-checks")
+    originations = tables.save(originations.select(*LOAN_KEYS, "value"))
+    per_loan = tables.save(installments_per_loan(installments))
     checks = {
         "duplicate_originations": duplicate_keys(originations, "originationId", FACT_ORIGINATIONS),
         "duplicate_payments": duplicate_keys(payments, "paymentId", FACT_PAYMENTS),
-        "missing_installments": missing_installments(originations, installments),
-        "reconcile_totals": reconcile_totals(originations, installments),
+        "missing_installments": _missing(originations, per_loan),
+        "reconcile_totals": _unreconciled(originations, per_loan),
     }
     out = None
     for name, found in checks.items():

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from finlake.sources.sinks import gather_folders, write_table
 from finlake.sources.tables import path_exists
 
+LOG_ROW = "version long, batchId string"
+
 
 class SnapshotTable:
     """A Parquet table replaced whole by each commit, with a log of committed batch ids."""
@@ -32,7 +34,7 @@ class SnapshotTable:
     def _log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log_path):
             return None
-        return self.spark.read.format(self.fmt).load(self.log_path)
+        return self.spark.read.format(self.fmt).schema(LOG_ROW).load(self.log_path)
 
     def latest_version(self) -> int:
         """Latest committed version; 0 when nothing was committed."""
@@ -75,9 +77,8 @@ class SnapshotTable:
             rows.write.format(self.fmt).mode("overwrite").partitionBy(self.partition_by).save(self.version_path(version))
         else:
             write_table(df, self.version_path(version), None, "overwrite", self.fmt)
-        self.spark.createDataFrame([(version, batch_id)], "version long, batchId string").write.format(
-            self.fmt
-        ).mode("append").save(self.log_path)
+        entry = self.spark.createDataFrame([(version, batch_id)], LOG_ROW).coalesce(1)
+        entry.write.format(self.fmt).mode("append").save(self.log_path)
         self._written.append(version)
         while len(self._written) > self.keep:
             self._remove(self.version_path(self._written.pop(0)))

@@ -92,6 +92,26 @@ def test_missing_installments_and_reconciliation(spark):
     assert off == {("o6", "c4"): (Decimal("10"), Decimal("30")), ("o6", "c5"): (Decimal("20"), Decimal("30"))}
 
 
+def test_checks_of_fact_tables_read_every_stored_row_once(spark):
+    flat = loans.flatten_installments(originations(spark))
+    totals = loans.origination_totals(flat).localCheckpoint()
+    counts = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    def watched(df, count):
+        def read(key):
+            count.add(1)
+            return key
+
+        return df.withColumn("originationId", F.udf(read, "string")("originationId"))
+
+    pays = loans.normalize_payments(payments(spark))
+    found = quality.check_fact_tables(watched(totals, counts[0]), watched(flat, counts[1]), pays)
+    assert {r.check: r.findings for r in found.collect()} == {
+        "duplicate_originations": 1, "duplicate_payments": 1, "missing_installments": 2, "reconcile_totals": 2
+    }
+    assert [c.value for c in counts] == [totals.count(), flat.count()]
+
+
 def test_childless_and_conflicting(spark):
     recs = originations(spark)
     child = {r.originationId: (r.deliveries, r.emptyLists, r.nullLists)
